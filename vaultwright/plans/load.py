@@ -16,7 +16,8 @@ one hub and link pass, and the satellites year by year in ascending order.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,20 +54,46 @@ def _staged(wh: Warehouse, feed: FeedSpec, years: Iterable[int]) -> DataFrame:
     return wh.hashed(feed).where(F.col(PARTITION).isin(sorted(set(years))))
 
 
-def load_keys(wh: Warehouse, feed_years: Mapping[str, Iterable[int]]) -> None:
-    """Append unseen keys to every hub and link the given feed-years carry."""
+def in_parallel(tasks: list[Callable[[], None]], workers: int = 8) -> None:
+    """Run independent jobs concurrently from driver threads; Spark schedules their tasks
+    side by side. The first failure is raised after all tasks have stopped."""
+    if len(tasks) <= 1 or workers <= 1:
+        for task in tasks:
+            task()
+        return
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        errors = [f.exception() for f in futures]
+    for err in errors:
+        if err is not None:
+            raise err
+
+
+def load_keys(wh: Warehouse, feed_years: Mapping[str, Iterable[int]], workers: int = 8) -> None:
+    """Append unseen keys to every hub and link the given feed-years carry. Hubs and
+    links are independent tables and load concurrently."""
     feed_years = {n: sorted(set(ys)) for n, ys in feed_years.items()}
     feeds = [telecom.FEEDS[n] for n in feed_years]
+    tasks: list[Callable[[], None]] = []
     for hub in telecom.HUBS:
         carriers = [f for f in feeds if hub in f.hubs]
         if not carriers:
             continue
-        staged = [_staged(wh, f, feed_years[f.name]) for f in carriers]
-        append_rows(new_hub_rows(staged, wh.hub(hub), hub), wh.hub_path(hub))
+
+        def hub_task(hub=hub, carriers=carriers):
+            staged = [_staged(wh, f, feed_years[f.name]) for f in carriers]
+            append_rows(new_hub_rows(staged, wh.hub(hub), hub), wh.hub_path(hub))
+
+        tasks.append(hub_task)
     for feed in feeds:
-        link = feed.link
-        rows = new_link_rows(_staged(wh, feed, feed_years[feed.name]), wh.link(link), link)
-        append_rows(rows, wh.link_path(link))
+
+        def link_task(feed=feed):
+            link = feed.link
+            rows = new_link_rows(_staged(wh, feed, feed_years[feed.name]), wh.link(link), link)
+            append_rows(rows, wh.link_path(link))
+
+        tasks.append(link_task)
+    in_parallel(tasks, workers)
 
 
 def load_satellite_year(wh: Warehouse, feed: FeedSpec, sat: SatSpec, year: int) -> None:
@@ -77,12 +104,11 @@ def load_satellite_year(wh: Warehouse, feed: FeedSpec, sat: SatSpec, year: int)
     replace_partitions(rows, wh.sat_path(sat), [year])
 
 
-def load_feed(wh: Warehouse, feed: FeedSpec, source: DataFrame, year: int) -> None:
+def load_feed(wh: Warehouse, feed: FeedSpec, source: DataFrame, year: int, workers: int = 8) -> None:
     """Load one year of one feed, from raw rows to its satellites."""
     stage_feed(wh, feed, source, [year])
-    load_keys(wh, {feed.name: [year]})
-    for sat in feed.satellites:
-        load_satellite_year(wh, feed, sat, year)
+    load_keys(wh, {feed.name: [year]}, workers)
+    in_parallel([lambda sat=sat: load_satellite_year(wh, feed, sat, year) for sat in feed.satellites], workers)
 
 
 def run_id_of(sources: Mapping[str, DataFrame], feed_years: Mapping[str, Iterable[int]]) -> str:
@@ -99,35 +125,58 @@ def backfill(
     sources: Mapping[str, DataFrame],
     feed_years: Mapping[str, Iterable[int]],
     run_id: str | None = None,
+    workers: int = 8,
+    stop_after: Callable[[str], None] | None = None,
 ) -> str:
     """Build the vault for each feed's years as the yearly loads would, oldest first.
 
-    Equal to running ``load_feed`` for every feed and year in ascending year order. Each
-    finished unit is recorded in the ledger under ``run_id``; starting the same backfill
-    again skips finished units and redoes a unit that stopped part-way. Returns the run id.
+    Equal to running ``load_feed`` for every feed and year in ascending year order:
+
+    * each feed's source is scanned once and its typed and hashed stores are replaced for
+      all its years in one write each;
+    * hubs and links take every feed-year's keys in one pass, each key dated by the
+      earliest year that carried it;
+    * each satellite is loaded year by year, oldest first, every year judged against
+      the earlier years only. The satellites do not depend on each other, so their
+      year chains run concurrently.
+
+    Each finished unit (a feed's stores, the keys, one satellite-year) is recorded in the
+    ledger under ``run_id``. Starting the same backfill again skips finished units and
+    redoes any unit that stopped part-way; every unit replaces or appends idempotently,
+    so no row is doubled. ``stop_after`` is called with each unit name once it is
+    recorded. Returns the run id.
     """
     feed_years = {n: sorted(set(int(y) for y in ys)) for n, ys in feed_years.items()}
     run_id = run_id or run_id_of(sources, feed_years)
     done = wh.ledger.done(run_id)
 
-    def step(unit: str, work) -> None:
+    def step(unit: str, work: Callable[[], None]) -> None:
         if unit in done:
             return
         work()
         wh.ledger.mark(run_id, unit)
-
-    for name, years in feed_years.items():
-        feed = telecom.FEEDS[name]
-        step(f"stage:{name}", lambda feed=feed, years=years: stage_feed(wh, feed, sources[feed.name], years))
-    step("keys", lambda: load_keys(wh, feed_years))
-    for year in sorted({y for ys in feed_years.values() for y in ys}):
-        def satellites(year=year):
-            for name, years in feed_years.items():
-                if year in years:
-                    feed = telecom.FEEDS[name]
-                    for sat in feed.satellites:
-                        load_satellite_year(wh, feed, sat, year)
-        step(f"satellites:{year}", satellites)
+        if stop_after is not None:
+            stop_after(unit)
+
+    stage_tasks = [
+        lambda name=name, years=years: step(
+            f"stage:{name}", lambda: stage_feed(wh, telecom.FEEDS[name], sources[name], years)
+        )
+        for name, years in feed_years.items()
+    ]
+    in_parallel(stage_tasks, workers)
+    step("keys", lambda: load_keys(wh, feed_years, workers))
+
+    def chain(feed: FeedSpec, sat: SatSpec, years: list[int]) -> None:
+        for year in years:
+            step(f"sat:{sat.name}:{year}", lambda year=year: load_satellite_year(wh, feed, sat, year))
+
+    chains = [
+        lambda feed=telecom.FEEDS[name], sat=sat, years=years: chain(feed, sat, years)
+        for name, years in feed_years.items()
+        for sat in telecom.FEEDS[name].satellites
+    ]
+    in_parallel(chains, workers)
     return run_id
 
 

@@ -93,11 +93,15 @@ class Ledger:
         self.spark = spark
         self.path = path
 
+    @staticmethod
+    def _folder(name: str) -> str:
+        return re.sub(r"[^A-Za-z0-9_.-]", "-", name)
+
     def done(self, run_id: str) -> set[str]:
         try:
             rows = (
                 self.spark.read.schema(_LEDGER_SCHEMA)
-                .json(self.path)
+                .json(f"{self.path}/run={self._folder(run_id)}")
                 .where(F.col("run_id") == run_id)
                 .select("unit")
                 .distinct()
@@ -110,5 +114,7 @@ class Ledger:
         return {r.unit for r in rows}
 
     def mark(self, run_id: str, unit: str) -> None:
+        # One folder per unit: concurrent writers never share a commit directory.
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame([(run_id, unit, now)], _LEDGER_SCHEMA).coalesce(1).write.mode("append").json(self.path)
+        target = f"{self.path}/run={self._folder(run_id)}/entry={self._folder(unit)}"
+        self.spark.createDataFrame([(run_id, unit, now)], _LEDGER_SCHEMA).coalesce(1).write.mode("overwrite").json(target)
