@@ -19,15 +19,16 @@ from vaultwright.specs import HubSpec, LinkSpec, SatSpec
 
 
 def _first_seen(candidates: DataFrame, group: list[str]) -> DataFrame:
-    """One row per ``group`` with the earliest load year and a source of that year.
+    """One row per ``group`` with the earliest load year and, of the feeds that carried
+    the key that year, the first by name.
 
     Aggregated with a map-side partial step, so a key carried by a third of the rows is
     combined before the shuffle.
     """
-    return candidates.groupBy(*group).agg(
-        F.min(PARTITION).alias("_first_year"),
-        F.min_by("record_source", PARTITION).alias("record_source"),
-    ).select(*group, load_date_from_year(F.col("_first_year")).alias("load_date"), "record_source")
+    first = F.min(F.struct(F.col(PARTITION).alias("year"), F.col("record_source").alias("source")))
+    return candidates.groupBy(*group).agg(first.alias("_first")).select(
+        *group, load_date_from_year(F.col("_first.year")).alias("load_date"), F.col("_first.source").alias("record_source")
+    )
 
 
 def new_hub_rows(staged: list[DataFrame], existing: DataFrame, hub: HubSpec) -> DataFrame:
