@@ -42,10 +42,20 @@ def typed_years(source: DataFrame, feed: FeedSpec, years: Iterable[int]) -> Data
     return typed.withColumn(PARTITION, year).where(F.col(PARTITION).isin(years))
 
 
+def reload_period(wh: Warehouse, feed: FeedSpec, source: DataFrame, years: Iterable[int]) -> None:
+    """Replace ``years`` of the feed's typed store with the source's rows of those years.
+
+    A year with no rows in ``source`` becomes empty; other years are untouched. Text
+    that does not cast fails the job before the store changes.
+    """
+    years = sorted(set(int(y) for y in years))
+    replace_partitions(typed_years(source, feed, years), wh.ods_path(feed), years)
+
+
 def stage_feed(wh: Warehouse, feed: FeedSpec, source: DataFrame, years: Iterable[int]) -> None:
     """Replace ``years`` of the feed's typed store, then of its hashed store."""
     years = sorted(set(int(y) for y in years))
-    replace_partitions(typed_years(source, feed, years), wh.ods_path(feed), years)
+    reload_period(wh, feed, source, years)
     ods = wh.ods(feed).where(F.col(PARTITION).isin(years))
     replace_partitions(hash_stage(ods, feed), wh.hashed_path(feed), years)
 
