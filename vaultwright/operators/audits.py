@@ -56,8 +56,9 @@ def superseded_bills(bills: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("versions"),
             F.min("created_at").alias("first_created"),
             F.max("created_at").alias("last_created"),
-            F.min_by("sum", "created_at").alias("first_sum"),
-            F.max_by("sum", "created_at").alias("last_sum"),
+            # At equal times a present amount wins, then the smaller (first) or larger (last).
+            F.min_by("sum", F.struct("created_at", F.col("sum").isNull(), "sum")).alias("first_sum"),
+            F.max_by("sum", F.struct("created_at", F.col("sum").isNotNull(), "sum")).alias("last_sum"),
         )
         .where(F.col("versions") >= 2)
     )
