@@ -30,37 +30,37 @@ def _bad_cast(raw: Column, typed: Column) -> Column:
     return raw.isNotNull() & typed.isNull()
 
 
-def _checks(feed: str) -> tuple[Column, Column]:
-    """(uncastable condition, typed year column) for a raw feed, without raising."""
+def _checks(feed: str) -> tuple[Column, Column, Column]:
+    """(uncastable condition, raw year column, typed year) for a raw feed, never raising."""
     c = F.col
     if feed == "billing":
         money = F.trim(c("sum")).try_cast("decimal(10,2)")
         created = c("created_at").try_cast("timestamp_ntz")
-        return _bad_cast(c("sum"), money) | _bad_cast(c("created_at"), created), F.year(created)
+        return _bad_cast(c("sum"), money) | _bad_cast(c("created_at"), created), c("created_at"), F.year(created)
     if feed == "payment":
         paid = c("pay_date").try_cast("date")
-        return _bad_cast(c("pay_date"), paid), F.year(paid)
+        return _bad_cast(c("pay_date"), paid), c("pay_date"), F.year(paid)
     if feed == "issue":
         trimmed = F.trim(c("user_id"))
         bad_user = trimmed.isNotNull() & ~(trimmed.rlike(r"^[+-]?[0-9]+$") & trimmed.try_cast("int").isNotNull())
-        return bad_user, F.year(c("start_time"))
+        return bad_user, c("start_time"), F.year(c("start_time"))
     if feed == "traffic":
-        return F.lit(False), F.year(epoch_millis_to_seconds_ntz(c("timestamp")))
+        return F.lit(False), c("timestamp"), F.year(epoch_millis_to_seconds_ntz(c("timestamp")))
     if feed == "mdm":
-        return F.lit(False), F.year(c("registered_at"))
+        return F.lit(False), c("registered_at"), F.year(c("registered_at"))
     raise ValueError(f"unknown feed {feed}")
 
 
 def flag_rows(raw: DataFrame, feed: str) -> DataFrame:
     """Raw rows with a ``problem`` column, one row per (row, problem) found."""
     first, last = LOADED_YEARS[feed]
-    uncastable, year = _checks(feed)
+    uncastable, raw_year, year = _checks(feed)
     tagged = raw.select(
         "*",
         F.array_compact(
             F.array(
                 F.when(uncastable, F.lit("uncastable")),
-                F.when(~uncastable & year.isNull(), F.lit("no_year")),
+                F.when(raw_year.isNull(), F.lit("no_year")),
                 F.when(year.isNotNull() & ((year < first) | (year > last)), F.lit("out_of_range")),
             )
         ).alias("_problems"),
