@@ -48,6 +48,21 @@ def new_link_rows(staged: DataFrame, existing: DataFrame, link: LinkSpec) -> Dat
     return first.join(existing.select(link.pk), link.pk, "left_anti").select(*link.columns)
 
 
+def current_fingerprints(history: DataFrame, sat: SatSpec, year: int) -> DataFrame:
+    """(parent key, fingerprint) pairs stored at each key's newest load before ``year``.
+
+    Built from history alone: one row per (key, fingerprint) with its newest load (a
+    partial aggregation), each key's newest load from those, and the pairs whose newest
+    load is the key's. The key-only join meets one row per key on its small side;
+    adaptive execution broadcasts it when it is small and splits a hot key otherwise.
+    """
+    pk, hd = sat.parent_pk, sat.hashdiff
+    earlier = history.where(F.col(PARTITION) < year)
+    pairs = earlier.groupBy(pk, hd).agg(F.max("load_date").alias("_pair_latest"))
+    latest = pairs.groupBy(pk).agg(F.max("_pair_latest").alias("_key_latest"))
+    return pairs.join(latest, pk).where(F.col("_pair_latest") == F.col("_key_latest")).select(pk, hd)
+
+
 def new_satellite_rows(batch: DataFrame, history: DataFrame, sat: SatSpec, year: int) -> DataFrame:
     """Rows load ``year`` adds to ``sat``.
 
@@ -56,16 +71,16 @@ def new_satellite_rows(batch: DataFrame, history: DataFrame, sat: SatSpec, year:
     key's newest earlier load date (ties all count). Each distinct batch row whose
     fingerprint is outside its key's current set is added; a key never stored before adds
     all of its distinct rows.
+
+    The batch meets the current set on (key, fingerprint), which spreads a hot key's rows
+    over many tasks; that partitioning also serves the final de-duplication, so the batch
+    is shuffled once.
     """
     pk, hd = sat.parent_pk, sat.hashdiff
-    earlier = history.where(F.col(PARTITION) < year)
-    latest = earlier.groupBy(pk).agg(F.max("load_date").alias("_latest"))
-    current = earlier.select(pk, hd, F.col("load_date").alias("_latest")).distinct()
-    rows = batch.select(*sat.columns)
+    current = current_fingerprints(history, sat, year)
     return (
-        rows.join(latest, pk, "left")
-        .join(current, [pk, hd, "_latest"], "left_anti")
-        .select(*sat.columns)
+        batch.select(*sat.columns)
+        .join(current, [pk, hd], "left_anti")
         .distinct()
         .withColumn(PARTITION, F.lit(int(year)))
     )
