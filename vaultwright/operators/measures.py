@@ -40,9 +40,10 @@ def payments_by_user_year(wh: Warehouse, years: Iterable[int] | None = None, as_
 
 
 def latest_bills(wh: Warehouse, as_of: int | None = None) -> DataFrame:
-    """The latest version of every bill: greatest ``effective_from``, ties broken by the
-    later load and then the greater fingerprint. One row per ``billing_pk``."""
-    order = F.struct("effective_from", "load_date", "billing_hashdiff")
+    """The latest version of every bill: greatest ``effective_from``; versions of equal
+    time go to the later load, then to a present amount, then to the larger amount. One
+    row per ``billing_pk``."""
+    order = F.struct("effective_from", "load_date", F.col("sum").isNotNull(), "sum")
     return wh.sat(telecom.SAT_BILLING, as_of).groupBy("billing_pk").agg(
         F.max_by("sum", order).alias("sum"),
         F.max("effective_from").alias("effective_from"),
