@@ -105,6 +105,10 @@ def conform_issue(spark: SparkSession, folder: str) -> DataFrame:
     return conform.conform_issue(feed(spark, folder, telecom.ISSUE))
 
 
+def conform_mdm(spark: SparkSession, folder: str) -> DataFrame:
+    return conform.conform_mdm(feed(spark, folder, telecom.MDM))
+
+
 def ods_mdm_year(spark: SparkSession, folder: str, year: int = LOAD_YEAR) -> DataFrame:
     """Replace one registration year of the typed master-data store; return that year."""
     wh = warehouse_for(spark, folder)
@@ -126,6 +130,27 @@ def hash_stage_issue(spark: SparkSession, folder: str, year: int = LOAD_YEAR) ->
     return _hash_stage(spark, folder, telecom.ISSUE, year)
 
 
+def hash_stage_billing(spark: SparkSession, folder: str, year: int = LOAD_YEAR) -> DataFrame:
+    return _hash_stage(spark, folder, telecom.BILLING, year)
+
+
+def hash_stage_traffic(spark: SparkSession, folder: str, year: int = LOAD_YEAR) -> DataFrame:
+    return _hash_stage(spark, folder, telecom.TRAFFIC, year)
+
+
+def hash_stage_mdm(spark: SparkSession, folder: str, year: int = LOAD_YEAR) -> DataFrame:
+    return _hash_stage(spark, folder, telecom.MDM, year)
+
+
+def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored customer profile (a link_mdm row with one of its versions), as the
+    yearly report attaches them."""
+    return measures.customer_profiles(vault(spark, folder)).select(
+        F.col("user_key").cast("int").alias("user_id"), "legal_type", "district", "billing_mode", "is_vip",
+        "registered_at", F.year("registered_at").cast("int").alias("registration_year"),
+    )
+
+
 # ---------------------------------------------------------------- vault tables
 
 # Business column names of hub keys where they differ from the hub name.
