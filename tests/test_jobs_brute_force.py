@@ -106,3 +106,23 @@ def test_current_phones_brute_force(spark, folder):
     rows = [(int(r.user_id), r.phone, r.load_date.to_pydatetime(), r.effective_from.to_pydatetime()) for r in expected.itertuples()]
     got = catalog.current_user_phones(spark, folder)
     assert_same_rows(got, rows, got.columns)
+
+
+def test_mart_backfill_equals_year_by_year_build(spark, tmp_path):
+    from vaultwright import telecom
+    from vaultwright.plans import load, mart
+    from vaultwright.plans.warehouse import Warehouse
+    from vaultwright.sources.feeds import read_feeds
+
+    feeds = read_feeds(spark, telecom.FEEDS, data_dir("sf0.001"))
+    at_once, one_by_one = Warehouse(spark, str(tmp_path / "a")), Warehouse(spark, str(tmp_path / "b"))
+    for wh in (at_once, one_by_one):
+        load.backfill(wh, feeds, catalog.VAULT_YEARS)
+    mart.backfill_mart(at_once, catalog.MART_YEARS)
+    for year in catalog.MART_YEARS:
+        mart.build_mart_year(one_by_one, year)
+    for column, _ in mart.DIMENSIONS:
+        a = sorted(map(tuple, mart.dimension(at_once, column).collect()), key=repr)
+        b = sorted(map(tuple, mart.dimension(one_by_one, column).collect()), key=repr)
+        assert a == b and a
+    assert sorted(map(tuple, mart.facts(at_once).collect()), key=repr) == sorted(map(tuple, mart.facts(one_by_one).collect()), key=repr)

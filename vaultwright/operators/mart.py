@@ -54,11 +54,30 @@ def new_dimension_rows(existing: DataFrame, report: DataFrame, column: str) -> D
     )
 
 
-def fact_rows(report: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+def new_dimension_rows_by_year(existing: DataFrame, reports: DataFrame, column: str) -> DataFrame:
+    """New members of a dimension from the reports of several years at once.
+
+    Members get ids in the order a year-by-year build would give them: by the first
+    report year holding the value, then by value.
+    """
+    key = f"{column}_key"
+    top = existing.agg(F.max("id")).first()[0] or 0
+    first = (
+        reports.where(F.col(column).isNotNull())
+        .groupBy(F.col(column).alias(key))
+        .agg(F.min("billing_year").alias("_first_year"))
+    )
+    fresh = first.join(existing.select(key), key, "left_anti")
+    order = Window.orderBy("_first_year", key)
+    return fresh.select((F.lit(int(top)) + F.row_number().over(order)).cast("long").alias("id"), key)
+
+
+def fact_rows(report: DataFrame, dimensions: dict[str, DataFrame], keep: tuple[str, ...] = ()) -> DataFrame:
     """Report rows with their five segment values swapped for dimension ids; rows with a
-    NULL segment value find no member and drop out."""
+    NULL segment value find no member and drop out. ``keep`` names report columns to
+    carry along."""
     out = report
     for column, _ in DIMENSIONS:
         dim = dimensions[column].select(F.col("id").alias(f"{column}_id"), F.col(f"{column}_key").alias(column))
         out = out.join(dim, column)
-    return out.select(*FACT_COLUMNS)
+    return out.select(*FACT_COLUMNS, *keep)

@@ -18,9 +18,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from vaultwright.functions.casts import epoch_millis_to_seconds_ntz
+from vaultwright.plans.concurrency import in_parallel
 
 # Loaded years per feed: the yearly schedule's range.
 LOADED_YEARS = {"mdm": (2010, 2017), "billing": (2013, 2017), "payment": (2013, 2017), "traffic": (2013, 2017), "issue": (2013, 2017)}
@@ -78,12 +79,17 @@ def flag_rows(raw: DataFrame, feed: str) -> DataFrame:
 def validate_feeds(spark: SparkSession, sources: Mapping[str, DataFrame], quarantine: str) -> DataFrame:
     """Quarantine offending rows of every feed under ``quarantine/<feed>`` and return
     (feed, problem, rows) for each problem found."""
+    paths = {feed: f"{quarantine.rstrip('/')}/{feed}" for feed in sources}
+
+    def quarantine_feed(feed: str) -> None:
+        flagged = flag_rows(sources[feed], feed).withColumn("feed", F.lit(feed))
+        flagged.write.mode("overwrite").partitionBy("problem").parquet(paths[feed])
+
+    in_parallel([lambda feed=feed: quarantine_feed(feed) for feed in sources])
     counts = []
     for feed, raw in sources.items():
-        path = f"{quarantine.rstrip('/')}/{feed}"
-        flag_rows(raw, feed).withColumn("feed", F.lit(feed)).write.mode("overwrite").partitionBy("problem").parquet(path)
-        schema = StructType([*raw.schema.fields, *spark.createDataFrame([], "feed string, problem string").schema.fields])
-        stored = spark.read.schema(schema).parquet(path)
+        schema = StructType([*raw.schema.fields, StructField("feed", StringType()), StructField("problem", StringType())])
+        stored = spark.read.schema(schema).parquet(paths[feed])
         counts.append(stored.groupBy("feed", "problem").agg(F.count(F.lit(1)).alias("rows")))
     return reduce(DataFrame.unionByName, counts)
 

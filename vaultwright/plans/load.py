@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from vaultwright import telecom
 from vaultwright.operators.stage import hash_stage
 from vaultwright.operators.vault import new_hub_rows, new_link_rows, new_satellite_rows
+from vaultwright.plans.concurrency import in_parallel
 from vaultwright.plans.warehouse import Warehouse
 from vaultwright.sources.store import PARTITION, append_rows, replace_partitions
 from vaultwright.specs import FeedSpec, SatSpec
@@ -64,21 +64,6 @@ def _staged(wh: Warehouse, feed: FeedSpec, years: Iterable[int]) -> DataFrame:
     return wh.hashed(feed).where(F.col(PARTITION).isin(sorted(set(years))))
 
 
-def in_parallel(tasks: list[Callable[[], None]], workers: int = 8) -> None:
-    """Run independent jobs concurrently from driver threads; Spark schedules their tasks
-    side by side. The first failure is raised after all tasks have stopped."""
-    if len(tasks) <= 1 or workers <= 1:
-        for task in tasks:
-            task()
-        return
-    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
-        futures = [pool.submit(t) for t in tasks]
-        errors = [f.exception() for f in futures]
-    for err in errors:
-        if err is not None:
-            raise err
-
-
 def load_keys(wh: Warehouse, feed_years: Mapping[str, Iterable[int]], workers: int = 8) -> None:
     """Append unseen keys to every hub and link the given feed-years carry. Hubs and
     links are independent tables and load concurrently."""

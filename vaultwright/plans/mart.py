@@ -9,9 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, LongType, StructField, StructType
 
-from vaultwright.operators.mart import DIMENSIONS, FACT_COLUMNS, dimension_schema, fact_rows, new_dimension_rows
-from vaultwright.operators.report import yearly_report
-from vaultwright.plans.load import in_parallel
+from vaultwright.operators.mart import (
+    DIMENSIONS,
+    FACT_COLUMNS,
+    dimension_schema,
+    fact_rows,
+    new_dimension_rows,
+    new_dimension_rows_by_year,
+)
+from vaultwright.operators.report import yearly_report, yearly_reports
+from vaultwright.plans.concurrency import in_parallel
 from vaultwright.plans.warehouse import Warehouse
 from vaultwright.sources.store import append_rows, read_table, replace_partitions, with_partition
 
@@ -56,15 +63,36 @@ def build_mart_year(wh: Warehouse, year: int, workers: int = 8) -> None:
 
 
 def backfill_mart(wh: Warehouse, years: Iterable[int], run_id: str = "mart", workers: int = 8) -> None:
-    """Build the mart for ``years`` in ascending order, skipping years the ledger
-    records as built under ``run_id``."""
+    """Build the mart for ``years`` as building them one by one in ascending order would,
+    skipping years the ledger records as built under ``run_id``.
+
+    The reports of all pending years are computed in one pass and kept for the rest of
+    the job; each dimension takes all their unseen values in one append, numbered by the
+    first year holding them and then by value (the ids a year-by-year build gives); the
+    facts of all pending years are written in one job.
+    """
     done = wh.ledger.done(run_id)
-    for year in sorted(set(int(y) for y in years)):
-        unit = f"mart:{year}"
-        if unit in done:
-            continue
-        build_mart_year(wh, year, workers)
-        wh.ledger.mark(run_id, unit)
+    pending = [y for y in sorted(set(int(y) for y in years)) if f"mart:{y}" not in done]
+    if not pending:
+        return
+    reports = yearly_reports(wh, pending).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        reports.count()
+        in_parallel(
+            [
+                lambda column=column: append_rows(
+                    new_dimension_rows_by_year(dimension(wh, column), reports, column), wh.mart_path(f"dim_{column}")
+                )
+                for column, _ in DIMENSIONS
+            ],
+            workers,
+        )
+        dims = {column: dimension(wh, column) for column, _ in DIMENSIONS}
+        rows = fact_rows(reports.withColumn(REPORT_YEAR, F.col("billing_year")), dims, keep=(REPORT_YEAR,))
+        replace_partitions(rows, wh.mart_path("fact"), pending, column=REPORT_YEAR)
+    finally:
+        reports.unpersist()
+    wh.ledger.mark_many(run_id, [f"mart:{year}" for year in pending])
 
 
 def resolved_facts(wh: Warehouse, years: Iterable[int] | None = None) -> DataFrame:

@@ -113,6 +113,16 @@ class Ledger:
             raise
         return {r.unit for r in rows}
 
+    def mark_many(self, run_id: str, units: list[str]) -> None:
+        """Record several finished units with one write."""
+        if not units:
+            return
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        name = self._folder(units[0]) + (f"-and-{len(units) - 1}-more" if len(units) > 1 else "")
+        target = f"{self.path}/run={self._folder(run_id)}/entry={name}"
+        rows = [(run_id, unit, now) for unit in units]
+        self.spark.createDataFrame(rows, _LEDGER_SCHEMA).coalesce(1).write.mode("overwrite").json(target)
+
     def mark(self, run_id: str, unit: str) -> None:
         # One folder per unit: concurrent writers never share a commit directory.
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
