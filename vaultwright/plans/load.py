@@ -136,10 +136,10 @@ def backfill(
       year chains run concurrently.
 
     Each finished unit (a feed's stores, the keys, one satellite-year) is recorded in the
-    ledger under ``run_id``. Starting the same backfill again skips finished units and
-    redoes any unit that stopped part-way; every unit replaces or appends idempotently,
-    so no row is doubled. ``stop_after`` is called with each unit name once it is
-    recorded. Returns the run id.
+    ledger under ``run_id`` (written in the background, in batches). Starting the same
+    backfill again skips recorded units and redoes any other, including one that stopped
+    part-way; every unit replaces or appends idempotently, so no row is doubled.
+    ``stop_after`` is called with each unit name once it is recorded. Returns the run id.
     """
     feed_years = {n: sorted(set(int(y) for y in ys)) for n, ys in feed_years.items()}
     run_id = run_id or run_id_of(sources, feed_years)
@@ -149,29 +149,29 @@ def backfill(
         if unit in done:
             return
         work()
-        wh.ledger.mark(run_id, unit)
+        wh.ledger.record(run_id, unit)
         if stop_after is not None:
             stop_after(unit)
 
-    stage_tasks = [
-        lambda name=name, years=years: step(
-            f"stage:{name}", lambda: stage_feed(wh, telecom.FEEDS[name], sources[name], years)
-        )
-        for name, years in feed_years.items()
-    ]
-    in_parallel(stage_tasks, workers)
-    step("keys", lambda: load_keys(wh, feed_years, workers))
-
     def chain(feed: FeedSpec, sat: SatSpec, years: list[int]) -> None:
         for year in years:
             step(f"sat:{sat.name}:{year}", lambda year=year: load_satellite_year(wh, feed, sat, year))
 
-    chains = [
-        lambda feed=telecom.FEEDS[name], sat=sat, years=years: chain(feed, sat, years)
-        for name, years in feed_years.items()
-        for sat in telecom.FEEDS[name].satellites
-    ]
-    in_parallel(chains, workers)
+    with wh.ledger.flushing():
+        stage_tasks = [
+            lambda name=name, years=years: step(
+                f"stage:{name}", lambda: stage_feed(wh, telecom.FEEDS[name], sources[name], years)
+            )
+            for name, years in feed_years.items()
+        ]
+        in_parallel(stage_tasks, workers)
+        step("keys", lambda: load_keys(wh, feed_years, workers))
+        chains = [
+            lambda feed=telecom.FEEDS[name], sat=sat, years=years: chain(feed, sat, years)
+            for name, years in feed_years.items()
+            for sat in telecom.FEEDS[name].satellites
+        ]
+        in_parallel(chains, workers)
     return run_id
 
 

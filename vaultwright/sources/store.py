@@ -9,8 +9,11 @@ backfill can resume without redoing or doubling anything.
 
 from __future__ import annotations
 
+import contextlib
+import hashlib
 import datetime as dt
 import re
+import threading
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -87,11 +90,49 @@ def append_rows(df: DataFrame, path: str) -> None:
 
 
 class Ledger:
-    """Finished units of work per run, kept as JSON rows beside the tables."""
+    """Finished units of work per run, kept as JSON rows beside the tables.
+
+    ``record`` queues a finished unit and ``flush`` writes the queue in one job. A unit
+    whose record is lost in a crash is simply redone on restart, which is safe because
+    every unit replaces or appends idempotently.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._pending: list[tuple[str, str]] = []
+        self._lock = threading.Lock()
+
+    def record(self, run_id: str, unit: str) -> None:
+        with self._lock:
+            self._pending.append((run_id, unit))
+
+    def flush(self) -> None:
+        with self._lock:
+            pending, self._pending = self._pending, []
+        by_run: dict[str, list[str]] = {}
+        for run_id, unit in pending:
+            by_run.setdefault(run_id, []).append(unit)
+        for run_id, units in by_run.items():
+            self.mark_many(run_id, units)
+
+    @contextlib.contextmanager
+    def flushing(self, every_seconds: float = 2.0):
+        """Flush queued records in the background while the block runs, and at its end."""
+        stop = threading.Event()
+
+        def loop() -> None:
+            while not stop.wait(every_seconds):
+                self.flush()
+
+        worker = threading.Thread(target=loop, daemon=True)
+        worker.start()
+        try:
+            yield self
+        finally:
+            stop.set()
+            worker.join()
+            self.flush()
 
     @staticmethod
     def _folder(name: str) -> str:
@@ -118,7 +159,8 @@ class Ledger:
         if not units:
             return
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        name = self._folder(units[0]) + (f"-and-{len(units) - 1}-more" if len(units) > 1 else "")
+        digest = hashlib.sha256("|".join(sorted(units)).encode()).hexdigest()[:12]
+        name = self._folder(units[0]) + (f"-and-{len(units) - 1}-more-{digest}" if len(units) > 1 else "")
         target = f"{self.path}/run={self._folder(run_id)}/entry={name}"
         rows = [(run_id, unit, now) for unit in units]
         self.spark.createDataFrame(rows, _LEDGER_SCHEMA).coalesce(1).write.mode("overwrite").json(target)
