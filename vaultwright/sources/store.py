@@ -46,13 +46,15 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         raise
 
 
-def _partition_files(spark: SparkSession, path: str, schema: StructType, column: str) -> dict[int, set[str]]:
+def _partition_files(spark: SparkSession, path: str, schema: StructType, column: str, values) -> dict[int, set[str]]:
+    """Data files of the listed partitions only, so the listing does not grow with the
+    table's other partitions."""
+    data_schema = StructType([f for f in schema.fields if f.name != column])
     files: dict[int, set[str]] = {}
-    pattern = re.compile(rf"/{re.escape(column)}=(-?\d+)/")
-    for f in read_table(spark, path, schema).inputFiles():
-        m = pattern.search(f)
-        if m:
-            files.setdefault(int(m.group(1)), set()).add(f)
+    for v in values:
+        found = set(read_table(spark, f"{path}/{column}={v}", data_schema).inputFiles())
+        if found:
+            files[int(v)] = found
     return files
 
 
@@ -67,7 +69,7 @@ def replace_partitions(
     """
     spark = df.sparkSession
     schema = df.schema
-    before = _partition_files(spark, path, schema, column)
+    before = _partition_files(spark, path, schema, column, values)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -77,7 +79,7 @@ def replace_partitions(
     stale = [v for v in values if v in before]
     if not stale:
         return
-    after = _partition_files(spark, path, schema, column)
+    after = _partition_files(spark, path, schema, column, stale)
     data_schema = StructType([f for f in schema.fields if f.name != column])
     for v in stale:
         if before[v] & after.get(v, set()):
