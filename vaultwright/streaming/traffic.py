@@ -25,12 +25,24 @@ LATENESS = "11 days"
 RECORD_KEY = ["user_id", "device_id", "time_stamp", "bytes_sent", "bytes_received"]
 
 
-def read_traffic_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The raw traffic feed of ``folder`` as a stream, with its declared schema."""
-    reader = spark.readStream.schema(telecom.TRAFFIC_SOURCE).option("pathGlobFilter", f"{telecom.TRAFFIC.source_table}.parquet")
+def read_feed_stream(spark: SparkSession, folder: str, spec, files_per_batch: int | None = None) -> DataFrame:
+    """The raw feed ``<folder>/<source table>.parquet`` as a stream with its declared
+    schema. The feed may be one file (the folder is watched for that file name) or a
+    folder of files (watched for new files)."""
+    target = f"{folder.rstrip('/')}/{spec.source_table}.parquet"
+    files = spark.read.schema(spec.source_schema).parquet(target).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{spec.source_table}.parquet")
+    reader = spark.readStream.schema(spec.source_schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    if single:
+        return reader.option("pathGlobFilter", f"{spec.source_table}.parquet").parquet(folder)
+    return reader.parquet(target)
+
+
+def read_traffic_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The raw traffic feed of ``folder`` as a stream."""
+    return read_feed_stream(spark, folder, telecom.TRAFFIC, files_per_batch)
 
 
 def _epoch_ntz() -> Column:
@@ -55,22 +67,30 @@ def _run(query: StreamingQuery) -> None:
         raise error
 
 
-def ingest_traffic(spark: SparkSession, folder: str, store: str, checkpoint: str) -> None:
-    """Stream the raw traffic feed into the typed store partitioned by year.
+def start_traffic_ingest(
+    spark: SparkSession, folder: str, store: str, checkpoint: str, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Start streaming the raw traffic feed into the typed store partitioned by year,
+    until the files present are consumed.
 
     The file sink commits each micro-batch in its metadata log, so a restart from
     ``checkpoint`` neither loses nor repeats a row. Text that does not cast fails the
     stream.
     """
-    typed = conform_traffic(read_traffic_stream(spark, folder)).withColumn(PARTITION, F.year("time_stamp").cast("int"))
-    query = (
+    raw = read_traffic_stream(spark, folder, files_per_batch)
+    typed = conform_traffic(raw).withColumn(PARTITION, F.year("time_stamp").cast("int"))
+    return (
         typed.writeStream.format("parquet")
         .partitionBy(PARTITION)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start(store)
     )
-    _run(query)
+
+
+def ingest_traffic(spark: SparkSession, folder: str, store: str, checkpoint: str) -> None:
+    """Stream the raw traffic feed into the typed store and wait until it is consumed."""
+    _run(start_traffic_ingest(spark, folder, store, checkpoint))
 
 
 def _versioned_sink(path: str):

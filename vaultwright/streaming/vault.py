@@ -15,10 +15,11 @@ from vaultwright.plans import load
 from vaultwright.plans.warehouse import Warehouse
 from vaultwright.sources.store import PARTITION, read_table
 from vaultwright.specs import FeedSpec
+from vaultwright.streaming.traffic import read_feed_stream
 
 
 def _feed_stream(spark: SparkSession, folder: str, feed: FeedSpec) -> DataFrame:
-    return spark.readStream.schema(feed.source_schema).option("pathGlobFilter", f"{feed.source_table}.parquet").parquet(folder)
+    return read_feed_stream(spark, folder, feed)
 
 
 def _micro_batch_load(wh: Warehouse, feed: FeedSpec, landing: str, years: list[int]):
