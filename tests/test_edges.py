@@ -150,3 +150,16 @@ def test_satellite_load_plan_has_no_python_or_cartesian_product(spark, tmp_path)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert not any(op in plan for op in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"))
     assert "PartitionFilters: [isnotnull(load_year" in plan
+
+
+def test_hot_repeated_row_yields_every_extra_copy(spark):
+    from vaultwright.operators.validation import flag_rows
+
+    # One invented bill delivered 5,000 times over eight partitions, plus one with NULLs twice.
+    hot = spark.range(5000).repartition(8).select(
+        F.lit(7).alias("user_id"), F.lit("2014-03").alias("billing_period"), F.lit("net").alias("service"),
+        F.lit("base").alias("tariff"), F.lit("1.00").alias("sum"), F.lit("2014-04-01 00:00:00").alias("created_at"),
+    )
+    nulls = spark.createDataFrame([(None, "2014-03", "net", "base", None, "2014-04-01 00:00:00")] * 2, telecom.BILLING_SOURCE)
+    flagged = flag_rows(hot.unionByName(nulls), "billing")
+    assert flagged.where("problem = 'repeated'").count() == 4999 + 1

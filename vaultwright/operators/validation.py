@@ -67,11 +67,27 @@ def flag_rows(raw: DataFrame, feed: str) -> DataFrame:
         ).alias("_problems"),
     )
     per_row = tagged.where(F.size("_problems") > 0).select(*raw.columns, F.explode("_problems").alias("problem"))
-    # Copies beyond the first of identical rows, generated from one count per distinct
-    # row, so a row repeated many times never gathers in one task.
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    repeated = copies.select(*raw.columns, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy")).select(
-        *raw.columns, F.lit("repeated").alias("problem")
+    # Copies beyond the first of identical rows. Copies are counted per (row, input
+    # partition); the first input partition holding a row keeps one copy back, and each
+    # (row, partition) count is spread to its own task before its copies are generated,
+    # so a row repeated a billion times never gathers in one task.
+    cols = raw.columns
+    per_part = raw.groupBy(*cols, F.spark_partition_id().alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    first = per_part.groupBy(*cols).agg(F.min("_part").alias("_first"), F.sum("_n").alias("_total"))
+    a, b = per_part.alias("a"), first.where(F.col("_total") > 1).alias("b")
+    same_row = reduce(lambda x, y: x & y, [F.col(f"a.`{c}`").eqNullSafe(F.col(f"b.`{c}`")) for c in cols])
+    shares = (
+        a.join(b, same_row)
+        .select(
+            *[F.col(f"a.`{c}`").alias(c) for c in cols],
+            "a._part",
+            (F.col("a._n") - F.when(F.col("a._part") == F.col("b._first"), 1).otherwise(0)).alias("_extra"),
+        )
+        .where(F.col("_extra") > 0)
+        .repartition(*cols, "_part")
+    )
+    repeated = shares.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_extra"))).alias("_copy")).select(
+        *cols, F.lit("repeated").alias("problem")
     )
     return per_row.unionByName(repeated)
 

@@ -72,15 +72,17 @@ def new_satellite_rows(batch: DataFrame, history: DataFrame, sat: SatSpec, year:
     fingerprint is outside its key's current set is added; a key never stored before adds
     all of its distinct rows.
 
-    The batch meets the current set on (key, fingerprint), which spreads a hot key's rows
-    over many tasks; that partitioning also serves the final de-duplication, so the batch
-    is shuffled once.
+    The batch is de-duplicated first (partitioned by whole rows, exact repeats combined
+    before the shuffle) and then meets the current set on (key, fingerprint). A hot pair,
+    such as a busy device keeping one address for months, makes one large join
+    partition; nothing after the join needs its partitioning, so adaptive execution can
+    split it.
     """
     pk, hd = sat.parent_pk, sat.hashdiff
     current = current_fingerprints(history, sat, year)
     return (
         batch.select(*sat.columns)
-        .join(current, [pk, hd], "left_anti")
         .distinct()
+        .join(current, [pk, hd], "left_anti")
         .withColumn(PARTITION, F.lit(int(year)))
     )
