@@ -65,30 +65,35 @@ def _staged(wh: Warehouse, feed: FeedSpec, years: Iterable[int]) -> DataFrame:
 
 
 def load_keys(wh: Warehouse, feed_years: Mapping[str, Iterable[int]], workers: int = 8) -> None:
-    """Append unseen keys to every hub and link the given feed-years carry. Hubs and
-    links are independent tables and load concurrently."""
+    """Append unseen key combinations to the links of the given feed-years, then unseen
+    keys to their hubs.
+
+    Links are built from the hashed stores. Hubs are built from the link tables, which
+    carry every member key with the first load of its combination: a key first appears
+    in the year of its earliest combination, so a hub never rescans the hashed stores.
+    Reading whole links (not only this load's new rows) also repairs a hub append that
+    stopped part-way. Tables of one wave are independent and load concurrently.
+    """
     feed_years = {n: sorted(set(ys)) for n, ys in feed_years.items()}
     feeds = [telecom.FEEDS[n] for n in feed_years]
-    tasks: list[Callable[[], None]] = []
-    for hub in telecom.HUBS:
-        carriers = [f for f in feeds if hub in f.hubs]
-        if not carriers:
-            continue
-
-        def hub_task(hub=hub, carriers=carriers):
-            staged = [_staged(wh, f, feed_years[f.name]) for f in carriers]
-            append_rows(new_hub_rows(staged, wh.hub(hub), hub), wh.hub_path(hub))
-
-        tasks.append(hub_task)
-    for feed in feeds:
-
-        def link_task(feed=feed):
-            link = feed.link
-            rows = new_link_rows(_staged(wh, feed, feed_years[feed.name]), wh.link(link), link)
-            append_rows(rows, wh.link_path(link))
-
-        tasks.append(link_task)
-    in_parallel(tasks, workers)
+
+    def link_task(feed: FeedSpec) -> None:
+        link = feed.link
+        rows = new_link_rows(_staged(wh, feed, feed_years[feed.name]), wh.link(link), link)
+        append_rows(rows, wh.link_path(link))
+
+    in_parallel([lambda feed=feed: link_task(feed) for feed in feeds], workers)
+
+    def hub_task(hub) -> None:
+        carriers = [link for link in telecom.LINKS if hub in link.hubs]
+        first_loads = [
+            wh.link(link).select(hub.pk, hub.key, F.year("load_date").cast("int").alias(PARTITION), "record_source")
+            for link in carriers
+        ]
+        append_rows(new_hub_rows(first_loads, wh.hub(hub), hub), wh.hub_path(hub))
+
+    hubs = [h for h in telecom.HUBS if any(h in f.hubs for f in feeds)]
+    in_parallel([lambda hub=hub: hub_task(hub) for hub in hubs], workers)
 
 
 def load_satellite_year(wh: Warehouse, feed: FeedSpec, sat: SatSpec, year: int) -> None:
