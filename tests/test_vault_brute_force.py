@@ -108,3 +108,88 @@ def test_bills_and_payments_by_user_year(spark, scale):
             paid.setdefault(k, None)
     got = catalog.payments_by_user_year(spark, folder)
     assert_same_rows(got, [(y, u, s) for (y, u), s in paid.items()], got.columns)
+
+
+def _replayed(folder: str, name: str) -> list[tuple]:
+    sql_name, year_col, first, parent, attrs, eff = SATELLITES[name]
+    return replay(typed_rows(folder, sql_name), year_col, first, parent, attrs, eff)
+
+
+def _add(total, value):
+    if value is None:
+        return total
+    return value if total is None else total + value
+
+
+def brute_force_measures(folder: str):
+    latest: dict[tuple, tuple] = {}
+    for user, period, service, tariff, amount, effective, loaded in _replayed(folder, "sat_billing_details"):
+        rank = (effective, loaded, amount is not None, amount or Decimal(0))
+        key = (user, period, service, tariff)
+        if key not in latest or rank > latest[key][0]:
+            latest[key] = (rank, amount)
+    bills: dict[tuple, object] = {}
+    for (user, period, _, _), (_, amount) in latest.items():
+        k = (int(period.split("-")[0]), user)
+        bills[k] = _add(bills.get(k), amount)
+    pays: dict[tuple, object] = {}
+    for user, period, _, _, _, amount, _, _ in _replayed(folder, "sat_payment_details"):
+        k = (int(period.split("-")[0]), user)
+        pays[k] = _add(pays.get(k), amount)
+    traffic: dict[tuple, object] = {}
+    for user, _, when, sent, received, _, _ in _replayed(folder, "sat_traffic_details"):
+        k = (when.year, user)
+        amount = None if sent is None or received is None else sent + received
+        traffic[k] = _add(traffic.get(k), amount) if k in traffic else amount
+    issues: dict[tuple, int] = defaultdict(int)
+    for user, _, start, *_ in _replayed(folder, "sat_issue_details"):
+        issues[(start.year, user)] += 1
+    profiles = defaultdict(list)
+    for user, legal, district, mode, vip, registered, _, _ in _replayed(folder, "sat_mdm_details"):
+        profiles[user].append((legal, district, mode, registered.year, vip))
+    return bills, pays, traffic, issues, profiles
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_yearly_report_and_customer_views(spark, scale):
+    folder = data_dir(scale)
+    bills, pays, traffic, issues, profiles = brute_force_measures(folder)
+    year = catalog.REPORT_YEAR
+    report: dict[tuple, list] = {}
+    for (y, user), billed in bills.items():
+        if y != year or user is None:
+            continue
+        for legal, district, mode, reg_year, vip in profiles.get(user, []):
+            k = (y, legal, district, mode, reg_year, vip)
+            row = report.setdefault(k, [Decimal("0.00"), None, 0, 0])
+            row[0] += pays.get((y, user)) or Decimal(0)
+            row[1] = _add(row[1], billed)
+            row[2] += issues.get((y, user), 0)
+            row[3] += traffic.get((y, user)) or 0
+    got = catalog.yearly_report(spark, folder)
+    assert_same_rows(got, [(*k, *v) for k, v in report.items()], got.columns)
+
+    keys = {k for k in set(bills) | set(pays) if k[1] is not None}
+    balance = []
+    for y, user in keys:
+        billed, paid = bills.get((y, user)) or Decimal(0), pays.get((y, user)) or Decimal(0)
+        balance.append((y, user, billed, paid, billed - paid))
+    got = catalog.billing_payment_balance(spark, folder)
+    assert_same_rows(got, balance, got.columns)
+
+    without = [(y, u, s) for (y, u), s in bills.items() if u is not None and u not in profiles]
+    got = catalog.billed_users_without_profile(spark, folder)
+    assert_same_rows(got, without, got.columns)
+
+    active = {k for k in set(pays) | set(traffic) | set(issues) if k[1] is not None} - set(bills)
+    unbilled = [(y, u, pays.get((y, u), Decimal(0)) if (y, u) in pays else Decimal(0),
+                 traffic[(y, u)] if (y, u) in traffic else 0, issues.get((y, u), 0)) for y, u in active]
+    got = catalog.unbilled_activity(spark, folder)
+    assert_same_rows(got, unbilled, got.columns)
+
+    multiple = []
+    for user, rows in profiles.items():
+        if user is not None and len(rows) >= 2:
+            multiple.append((user, len(rows), len({r[1] for r in rows if r[1] is not None}), len({r[4] for r in rows if r[4] is not None})))
+    got = catalog.users_with_multiple_profiles(spark, folder)
+    assert_same_rows(got, multiple, got.columns)
