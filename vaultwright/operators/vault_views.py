@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright import telecom
@@ -24,11 +24,13 @@ from vaultwright.specs import HubSpec, SatSpec
 def _current_values(wh: Warehouse, sat: SatSpec, hub: HubSpec, attribute: str) -> DataFrame:
     """Each parent's values stored by its latest load, with that load date and the
     latest ``effective_from`` per value. Rows are first reduced to one per
-    (parent, load, value), so the window only sees a few rows per parent."""
+    (parent, load, value) and each parent's newest load is a partial aggregation, so a
+    busy parent never gathers its rows in one task."""
     pk = sat.parent_pk
-    per_value = wh.sat(sat).groupBy(pk, "load_date", attribute).agg(F.max("effective_from").alias("effective_from"))
-    newest = F.max("load_date").over(Window.partitionBy(pk))
-    current = per_value.withColumn("_newest", newest).where(F.col("load_date") == F.col("_newest")).drop("_newest")
+    rows = wh.sat(sat)
+    per_value = rows.groupBy(pk, "load_date", attribute).agg(F.max("effective_from").alias("effective_from"))
+    newest = rows.groupBy(pk).agg(F.max("load_date").alias("load_date"))
+    current = per_value.join(newest, [pk, "load_date"])
     return current.join(wh.hub(hub).select(hub.pk, hub.key), pk)
 
 
