@@ -11,8 +11,10 @@ Year-parameterised jobs use the defaults below; the underlying operators take an
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,10 +60,23 @@ def warehouse_root(spark: SparkSession) -> str:
     return f"{checkpoint.rstrip('/')}/vaultwright"
 
 
+@functools.cache
+def code_fingerprint() -> str:
+    """A digest of this library's source, so a warehouse built by other code is never
+    mistaken for a finished one."""
+    h = hashlib.sha256()
+    package = Path(__file__).resolve().parent.parent
+    for path in sorted(package.rglob("*")):
+        if path.suffix in (".py", ".sql"):
+            h.update(path.relative_to(package).as_posix().encode())
+            h.update(path.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def warehouse_for(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse that holds the vault and mart built from ``folder``."""
+    """The warehouse that holds the vault and mart built from ``folder`` by this code."""
     apply_settings(spark)
-    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    name = hashlib.sha256(f"{folder.rstrip('/')}|{code_fingerprint()}".encode()).hexdigest()[:16]
     return Warehouse(spark, f"{warehouse_root(spark)}/wh-{name}")
 
 
