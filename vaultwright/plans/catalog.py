@@ -50,14 +50,20 @@ _ready: set[tuple[int, str]] = set()
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """Where the jobs keep their warehouses (a shared, cluster-visible folder)."""
+    """Where the jobs keep their warehouses: the ``spark.vaultwright.warehouse.root``
+    setting, else a folder in the checkpoint directory, else in Spark's warehouse
+    directory (all shared, cluster-visible folders)."""
     root = spark.conf.get("spark.vaultwright.warehouse.root", None)
     if root:
         return root.rstrip("/")
-    checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not checkpoint:
+    shared = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir", None)
+    )
+    if not shared:
         raise RuntimeError("set spark.checkpoint.dir or spark.vaultwright.warehouse.root to a shared folder")
-    return f"{checkpoint.rstrip('/')}/vaultwright"
+    return f"{shared.rstrip('/')}/vaultwright"
 
 
 @functools.cache
