@@ -193,3 +193,28 @@ def test_yearly_report_and_customer_views(spark, scale):
             multiple.append((user, len(rows), len({r[1] for r in rows if r[1] is not None}), len({r[4] for r in rows if r[4] is not None})))
     got = catalog.users_with_multiple_profiles(spark, folder)
     assert_same_rows(got, multiple, got.columns)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_device_address_changes(spark, scale):
+    folder = data_dir(scale)
+    per_year: dict[tuple, list] = defaultdict(list)
+    for device, address, effective, _ in _replayed(folder, "sat_device_details"):
+        per_year[(device, effective.year)].append(address)
+    expected = [(d, y, len(set(a)), len(a)) for (d, y), a in per_year.items() if len(set(a)) >= 2]
+    got = catalog.device_address_changes(spark, folder)
+    assert_same_rows(got, expected, got.columns)
+
+
+def test_vault_load_audit_adds_up(spark):
+    folder = data_dir("sf0.01")
+    audit = catalog.vault_load_audit(spark, folder).groupBy("table_name").sum("rows").collect()
+    counts = {r.table_name: r.row_count for r in catalog.backfill_vault(spark, folder).collect()}
+    assert {r[0]: r[1] for r in audit} == counts
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    hub = (SQL / "hub_user.sql").read_text()
+    expected = dict(con.execute(f"SELECT CAST(year(load_date) AS INTEGER), count(*) FROM ({hub}) GROUP BY 1").fetchall())
+    got = {r.load_year: r.rows for r in catalog.vault_load_audit(spark, folder).where("table_name = 'hub_user'").collect()}
+    assert got == expected

@@ -152,3 +152,37 @@ def vault_orphan_check(wh: Warehouse) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, checks)
+
+
+def vault_load_audit(wh: Warehouse) -> DataFrame:
+    """Rows each yearly load added to every hub, link and satellite: hubs and links by
+    the year of their first load, satellites by their load partition."""
+    parts = []
+    for table, df, year in (
+        [(h.table, wh.hub(h), F.year("load_date")) for h in telecom.HUBS]
+        + [(x.table, wh.link(x), F.year("load_date")) for x in telecom.LINKS]
+        + [(s.table, wh.sat(s), F.col("load_year")) for s in telecom.SATELLITES]
+    ):
+        parts.append(
+            df.groupBy(year.cast("int").alias("load_year"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(table).alias("table_name"), "load_year", "rows")
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def device_address_changes(wh: Warehouse) -> DataFrame:
+    """Devices that stored two or more IP addresses within one calendar year, with the
+    number of addresses and of stored address versions."""
+    per_address = (
+        wh.sat(telecom.SAT_DEVICE)
+        .groupBy("device_pk", F.year("effective_from").cast("int").alias("year"), "device_ip_addr")
+        .agg(F.count(F.lit(1)).alias("_versions"))
+    )
+    per_year = (
+        per_address.groupBy("device_pk", "year")
+        .agg(F.count(F.lit(1)).alias("addresses"), F.sum("_versions").cast("long").alias("versions"))
+        .where(F.col("addresses") >= 2)
+    )
+    devices = wh.hub(telecom.DEVICE).select("device_pk", F.col("device_key").alias("device_id"))
+    return per_year.join(devices, "device_pk").select("device_id", "year", "addresses", "versions")

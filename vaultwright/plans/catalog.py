@@ -417,6 +417,14 @@ def vault_orphan_check(spark: SparkSession, folder: str) -> DataFrame:
     return vault_views.vault_orphan_check(vault(spark, folder))
 
 
+def vault_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return vault_views.vault_load_audit(vault(spark, folder))
+
+
+def device_address_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return vault_views.device_address_changes(vault(spark, folder))
+
+
 def top_traffic_users(spark: SparkSession, folder: str) -> DataFrame:
     return audits.top_traffic_users(with_user_id(measures.traffic_by_user_year(vault(spark, folder))))
 
