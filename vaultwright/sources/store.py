@@ -47,14 +47,19 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def _partition_files(spark: SparkSession, path: str, schema: StructType, column: str, values) -> dict[int, set[str]]:
-    """Data files of the listed partitions only, so the listing does not grow with the
-    table's other partitions."""
+    """Data files of the listed partitions only, found with one glob over those partition
+    folders, so the listing does not grow with the table's other partitions."""
+    values = sorted({int(v) for v in values})
+    if not values:
+        return {}
     data_schema = StructType([f for f in schema.fields if f.name != column])
+    pattern = f"{path}/{column}={{{','.join(str(v) for v in values)}}}"
+    folder = re.compile(rf"/{re.escape(column)}=(-?\d+)/")
     files: dict[int, set[str]] = {}
-    for v in values:
-        found = set(read_table(spark, f"{path}/{column}={v}", data_schema).inputFiles())
-        if found:
-            files[int(v)] = found
+    for f in read_table(spark, pattern, data_schema).inputFiles():
+        m = folder.search(f)
+        if m:
+            files.setdefault(int(m.group(1)), set()).add(f)
     return files
 
 
