@@ -86,3 +86,14 @@ def new_satellite_rows(batch: DataFrame, history: DataFrame, sat: SatSpec, year:
         .join(current, [pk, hd], "left_anti")
         .withColumn(PARTITION, F.lit(int(year)))
     )
+
+
+def dated_satellite_rows(batch: DataFrame, sat: SatSpec) -> DataFrame:
+    """Rows loads add to a satellite whose attributes include the column that dates its
+    load (a session time, an opening time, a registration time).
+
+    An earlier load's fingerprints then carry an earlier date, so none can equal a batch
+    fingerprint, and each load stores exactly its distinct rows. No history is read and
+    any number of loads is done at once: ``batch`` carries each row's ``load_year``.
+    """
+    return batch.select(*sat.columns, PARTITION).distinct()

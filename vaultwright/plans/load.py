@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vaultwright import telecom
 from vaultwright.operators.stage import hash_stage
-from vaultwright.operators.vault import new_hub_rows, new_link_rows, new_satellite_rows
+from vaultwright.operators.vault import dated_satellite_rows, new_hub_rows, new_link_rows, new_satellite_rows
 from vaultwright.plans.concurrency import in_parallel
 from vaultwright.plans.warehouse import Warehouse
 from vaultwright.sources.store import PARTITION, append_rows, replace_partitions
@@ -96,14 +96,30 @@ def load_keys(wh: Warehouse, feed_years: Mapping[str, Iterable[int]], workers: i
     in_parallel([lambda hub=hub: hub_task(hub) for hub in hubs], workers)
 
 
+def dated_by_load(feed: FeedSpec, sat: SatSpec) -> bool:
+    """The satellite's attributes include the column that dates the feed's loads."""
+    return feed.year_column in sat.attributes
+
+
 def load_satellite_year(wh: Warehouse, feed: FeedSpec, sat: SatSpec, year: int) -> None:
     """Replace year ``year`` of ``sat`` with the rows load ``year`` adds."""
     batch = _staged(wh, feed, [year])
-    history = wh.sat(sat).select(sat.parent_pk, sat.hashdiff, "load_date", PARTITION)
-    rows = new_satellite_rows(batch, history, sat, year)
+    if dated_by_load(feed, sat):
+        rows = dated_satellite_rows(batch, sat)
+    else:
+        history = wh.sat(sat).select(sat.parent_pk, sat.hashdiff, "load_date", PARTITION)
+        rows = new_satellite_rows(batch, history, sat, year)
     replace_partitions(rows, wh.sat_path(sat), [year])
 
 
+def load_dated_satellite_years(wh: Warehouse, feed: FeedSpec, sat: SatSpec, years: Iterable[int]) -> None:
+    """Replace ``years`` of a satellite dated by its load in one job (see
+    ``dated_satellite_rows``); equal to loading the years one by one."""
+    years = sorted(set(int(y) for y in years))
+    rows = dated_satellite_rows(_staged(wh, feed, years), sat)
+    replace_partitions(rows, wh.sat_path(sat), years)
+
+
 def load_feed(wh: Warehouse, feed: FeedSpec, source: DataFrame, year: int, workers: int = 8) -> None:
     """Load one year of one feed, from raw rows to its satellites."""
     stage_feed(wh, feed, source, [year])
@@ -138,7 +154,8 @@ def backfill(
       earliest year that carried it;
     * each satellite is loaded year by year, oldest first, every year judged against
       the earlier years only. The satellites do not depend on each other, so their
-      year chains run concurrently.
+      year chains run concurrently. A satellite whose attributes include the column
+      that dates the load cannot match an earlier load, so all its years load in one job.
 
     Each finished unit (a feed's stores, the keys, one satellite-year) is recorded in the
     ledger under ``run_id`` (written in the background, in batches). Starting the same
@@ -159,6 +176,13 @@ def backfill(
             stop_after(unit)
 
     def chain(feed: FeedSpec, sat: SatSpec, years: list[int]) -> None:
+        if dated_by_load(feed, sat):
+            pending = [y for y in years if f"sat:{sat.name}:{y}" not in done]
+            if pending:
+                load_dated_satellite_years(wh, feed, sat, pending)
+                for year in pending:
+                    step(f"sat:{sat.name}:{year}", lambda: None)
+            return
         for year in years:
             step(f"sat:{sat.name}:{year}", lambda year=year: load_satellite_year(wh, feed, sat, year))
 
