@@ -87,6 +87,8 @@ def warehouse_for(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def feed(spark: SparkSession, folder: str, spec) -> DataFrame:
+    """One raw feed of ``folder``, read under the warehouse settings (strict casts)."""
+    apply_settings(spark)
     return read_feed(spark, spec, f"{folder.rstrip('/')}/{spec.source_table}.parquet")
 
 
