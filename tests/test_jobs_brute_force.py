@@ -126,3 +126,10 @@ def test_mart_backfill_equals_year_by_year_build(spark, tmp_path):
         b = sorted(map(tuple, mart.dimension(one_by_one, column).collect()), key=repr)
         assert a == b and a
     assert sorted(map(tuple, mart.facts(at_once).collect()), key=repr) == sorted(map(tuple, mart.facts(one_by_one).collect()), key=repr)
+
+
+def test_streamed_vault_equals_backfill(spark):
+    folder = data_dir("sf0.001")
+    streamed = {r.table_name: r.row_count for r in streaming.stream_vault_load(spark, folder).collect()}
+    batch = {r.table_name: r.row_count for r in catalog.backfill_vault(spark, folder).collect()}
+    assert streamed == batch
