@@ -133,3 +133,13 @@ def test_streamed_vault_equals_backfill(spark):
     streamed = {r.table_name: r.row_count for r in streaming.stream_vault_load(spark, folder).collect()}
     batch = {r.table_name: r.row_count for r in catalog.backfill_vault(spark, folder).collect()}
     assert streamed == batch
+
+
+def test_final_hours_are_emitted_once_and_agree(spark, folder):
+    result = {(r.device_id, r.hour_start): tuple(r)[2:] for r in streaming.stream_traffic_hourly(spark, folder).collect()}
+    final = streaming.final_traffic_hours(spark, folder).collect()
+    keys = [(r.device_id, r.hour_start) for r in final]
+    assert len(keys) == len(set(keys)) and 0 < len(keys) < len(result)
+    assert all(result[(r.device_id, r.hour_start)] == tuple(r)[2:] for r in final)
+    newest = max(h for _, h in result)
+    assert all(h < newest for _, h in keys)

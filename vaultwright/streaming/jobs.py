@@ -40,13 +40,21 @@ def stream_traffic_user_year(spark: SparkSession, folder: str) -> DataFrame:
 def stream_traffic_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly records and bytes per device from a stream of session records."""
     base = f"{_streams(spark, folder)}/traffic_hourly"
-    traffic.stream_hourly_device_bytes(spark, folder, f"{base}/result", f"{base}/checkpoint")
+    traffic.stream_hourly_device_bytes(spark, folder, f"{base}/result", f"{base}/checkpoint", f"{base}/final")
     return traffic.latest_versions(
         spark, f"{base}/result", ["device_id", "hour_start"], ["records", "sent", "received"],
         "device_id string, hour_start timestamp_ntz, records long, sent long, received long",
     )
 
 
+def final_traffic_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours the hourly stream has closed: each written once, when it could no longer
+    change (run ``stream_traffic_hourly`` first)."""
+    return spark.read.schema(
+        "device_id string, hour_start timestamp_ntz, records long, sent long, received long"
+    ).parquet(f"{_streams(spark, folder)}/traffic_hourly/final")
+
+
 def stream_vault_load(spark: SparkSession, folder: str) -> DataFrame:
     """The vault loaded from streamed feeds, one load per micro-batch; returns each vault
     table's row count."""

@@ -125,9 +125,16 @@ def stream_user_year_totals(spark: SparkSession, folder: str, sink: str, checkpo
     _run(query)
 
 
-def stream_hourly_device_bytes(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> None:
-    """Hourly records and bytes per device from distinct streamed records; an hour's row
-    is rewritten while late records can still reach it."""
+def stream_hourly_device_bytes(
+    spark: SparkSession, folder: str, sink: str, checkpoint: str, final_sink: str | None = None
+) -> None:
+    """Hourly records and bytes per device from distinct streamed records.
+
+    ``sink`` holds every hour, rewritten while late records can still reach it.
+    ``final_sink`` (when given) receives each hour exactly once, as soon as the watermark
+    has passed its end and it can no longer change; a replay that ends keeps its last
+    hours open there, and ``sink`` still has them.
+    """
     records = conform_traffic(read_traffic_stream(spark, folder)).withColumn("_event", event_time(F.col("time_stamp")))
     columns = telecom.TRAFFIC_TYPED.fieldNames()
     distinct = records.withWatermark("_event", LATENESS).dropDuplicates([*columns, "_event"])
@@ -137,11 +144,20 @@ def stream_hourly_device_bytes(spark: SparkSession, folder: str, sink: str, chec
         F.sum("bytes_received").cast("long").alias("received"),
     )
     out = hourly.select("device_id", wall_clock(F.col("_hour.start")).alias("hour_start"), "records", "sent", "received")
-    query = (
+    queries = [
         out.writeStream.outputMode("update")
         .foreachBatch(_versioned_sink(sink))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
-    )
-    _run(query)
+    ]
+    if final_sink is not None:
+        queries.append(
+            out.writeStream.outputMode("append")
+            .format("parquet")
+            .option("checkpointLocation", f"{checkpoint}-final")
+            .trigger(availableNow=True)
+            .start(final_sink)
+        )
+    for query in queries:
+        _run(query)
