@@ -33,6 +33,7 @@ def test_money_rounds_half_away_from_zero(spark, text, expected):
     assert row.created_at == dt.datetime(2013, 2, 1, 10, 0, 0, 123456)
 
 
+# Made-up malformed amounts: too many integer digits, empty, a decimal comma.
 @pytest.mark.parametrize("text", ["100000000", "", "12,5"])
 def test_bad_money_fails(spark, text):
     df = conform.conform_billing(spark.createDataFrame([(1, "2013-01", "net", "base", text, "2013-02-01 00:00:00")], telecom.BILLING_SOURCE))
@@ -46,6 +47,7 @@ def test_customer_number_text(spark, text, expected):
     assert conform.conform_issue(src).first().user_id == expected
 
 
+# Made-up malformed customer numbers.
 @pytest.mark.parametrize("text", ["12.0", "1e3", "twelve"])
 def test_bad_customer_number_fails(spark, text):
     src = spark.createDataFrame([(text, dt.datetime(2013, 1, 1), None, "t", "d", "net")], telecom.ISSUE_SOURCE)
@@ -84,6 +86,7 @@ def test_reload_empty_year_clears_only_that_year(spark, scratch):
 def test_failed_cast_leaves_the_store(spark, scratch):
     wh = Warehouse(spark, scratch)
     good = spark.createDataFrame([(1, "2013-01", "net", "base", "1.00", "2013-02-01 00:00:00")], telecom.BILLING_SOURCE)
+    # A made-up unreadable amount.
     bad = spark.createDataFrame([(1, "2013-01", "net", "base", "oops", "2013-02-01 00:00:00")], telecom.BILLING_SOURCE)
     load.stage_feed(wh, telecom.BILLING, good, [2013])
     with pytest.raises(Exception):
