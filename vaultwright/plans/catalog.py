@@ -2,9 +2,8 @@
 
 Every function takes ``(spark, folder)``: the folder holds the five raw feeds as
 ``<source table>.parquet``. Jobs that read the vault or the mart build them first, once
-per folder, under the warehouse root (the ``spark.vaultwright.warehouse.root`` setting, or a
-``vaultwright`` folder in the session's checkpoint directory); later jobs on the same
-folder find the finished units in the ledger and reuse them.
+per folder and version of this code, under the warehouse root (see ``warehouse_root``);
+later jobs on the same folder find the finished units in the ledger and reuse them.
 
 Year-parameterised jobs use the defaults below; the underlying operators take any year.
 """
