@@ -166,3 +166,12 @@ def test_hot_repeated_row_yields_every_extra_copy(spark):
     nulls = spark.createDataFrame([(None, "2014-03", "net", "base", None, "2014-04-01 00:00:00")] * 2, telecom.BILLING_SOURCE)
     flagged = flag_rows(hot.unionByName(nulls), "billing")
     assert flagged.where("problem = 'repeated'").count() == 4999 + 1
+
+
+def test_ticket_year_filter_reaches_the_scan(spark, tmp_path):
+    path = str(tmp_path / "issue")
+    spark.createDataFrame([("1", dt.datetime(2015, 3, 1), None, "t", "d", "net")], telecom.ISSUE_SOURCE).write.parquet(path)
+    typed = load.typed_years(spark.read.schema(telecom.ISSUE_SOURCE).parquet(path), telecom.ISSUE, [2015])
+    plan = _plan(typed).replace("\n", " ")
+    assert "GreaterThanOrEqual(start_time,2015-01-01T00:00)" in plan and "LessThan(start_time,2016-01-01T00:00)" in plan
+    assert [r.user_id for r in typed.collect()] == [1]

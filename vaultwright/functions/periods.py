@@ -14,11 +14,12 @@ def period_year(col: Column) -> Column:
     return F.year(F.to_date(col, "yyyy-M")).cast("int")
 
 
-def year_range(col: Column, year: int) -> Column:
-    """``col`` lies in calendar ``year``, written as a half-open range so that a filter on a
-    stored timestamp or date column reaches the Parquet scan."""
-    start = dt.datetime(int(year), 1, 1)
-    end = dt.datetime(int(year) + 1, 1, 1)
+def year_range(col: Column, first: int, last: int | None = None) -> Column:
+    """``col`` lies in calendar years ``first`` to ``last`` (default: ``first`` only),
+    written as a half-open range so that a filter on a stored timestamp column reaches
+    the Parquet scan (``year(col) = Y`` does not)."""
+    start = dt.datetime(int(first), 1, 1)
+    end = dt.datetime(int(first if last is None else last) + 1, 1, 1)
     return (col >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")) & (
         col < F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")
     )

@@ -26,6 +26,7 @@ REPORT_YEAR = "report_year"
 
 
 def dimension(wh: Warehouse, column: str) -> DataFrame:
+    """The stored dimension of segment column ``column``: ``id`` and ``<column>_key``."""
     value_type = dict(DIMENSIONS)[column]
     return read_table(wh.spark, wh.mart_path(f"dim_{column}"), dimension_schema(column, value_type))
 

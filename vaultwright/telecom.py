@@ -24,6 +24,7 @@ from vaultwright.operators.conform import (
     conform_payment,
     conform_traffic,
 )
+from vaultwright.functions.periods import year_range
 from vaultwright.specs import FeedSpec, HubSpec, LinkSpec, SatSpec
 
 
@@ -90,12 +91,7 @@ SATELLITES = (SAT_BILLING, SAT_PAYMENT, SAT_USER, SAT_TRAFFIC, SAT_DEVICE, SAT_I
 
 
 def _timestamp_years(column: str):
-    def keep(first: int, last: int):
-        start = F.lit(f"{first:04d}-01-01 00:00:00").cast("timestamp_ntz")
-        end = F.lit(f"{last + 1:04d}-01-01 00:00:00").cast("timestamp_ntz")
-        return (F.col(column) >= start) & (F.col(column) < end)
-
-    return keep
+    return lambda first, last: year_range(F.col(column), first, last)
 
 
 def _epoch_millis_years(column: str):
