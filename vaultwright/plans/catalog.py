@@ -112,22 +112,27 @@ def mart(spark: SparkSession, folder: str, years: list[int] | None = None) -> Wa
 
 
 def conform_billing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw bill typed: amounts as money (halves away from zero), issue times as timestamps."""
     return conform.conform_billing(feed(spark, folder, telecom.BILLING))
 
 
 def conform_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw payment typed: payment days as dates, any time part dropped."""
     return conform.conform_payment(feed(spark, folder, telecom.PAYMENT))
 
 
 def conform_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw session typed: epoch milliseconds as whole-second UTC times."""
     return conform.conform_traffic(feed(spark, folder, telecom.TRAFFIC))
 
 
 def conform_issue(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw ticket typed: text customer numbers as integers."""
     return conform.conform_issue(feed(spark, folder, telecom.ISSUE))
 
 
 def conform_mdm(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer master data in the typed store's column order."""
     return conform.conform_mdm(feed(spark, folder, telecom.MDM))
 
 
@@ -145,22 +150,27 @@ def _hash_stage(spark: SparkSession, folder: str, spec, year: int) -> DataFrame:
 
 
 def hash_stage_payment(spark: SparkSession, folder: str, year: int = LOAD_YEAR) -> DataFrame:
+    """One year of typed payments with hub keys, link key, fingerprints and load metadata."""
     return _hash_stage(spark, folder, telecom.PAYMENT, year)
 
 
 def hash_stage_issue(spark: SparkSession, folder: str, year: int = LOAD_YEAR) -> DataFrame:
+    """One year of typed tickets with user and service keys, the issue link key and fingerprint."""
     return _hash_stage(spark, folder, telecom.ISSUE, year)
 
 
 def hash_stage_billing(spark: SparkSession, folder: str, year: int = LOAD_YEAR) -> DataFrame:
+    """One year of typed bills with hub keys, the bill link key and the amount fingerprint."""
     return _hash_stage(spark, folder, telecom.BILLING, year)
 
 
 def hash_stage_traffic(spark: SparkSession, folder: str, year: int = LOAD_YEAR) -> DataFrame:
+    """One year of typed sessions with user and device keys, link key and fingerprints."""
     return _hash_stage(spark, folder, telecom.TRAFFIC, year)
 
 
 def hash_stage_mdm(spark: SparkSession, folder: str, year: int = LOAD_YEAR) -> DataFrame:
+    """One registration year of master data with its four hub keys, link key and fingerprint."""
     return _hash_stage(spark, folder, telecom.MDM, year)
 
 
@@ -299,22 +309,27 @@ def backfill_vault(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payments_by_user_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored payment summed per customer and year of the billing period it pays."""
     return with_user_id(measures.payments_by_user_year(vault(spark, folder)))
 
 
 def bills_by_user_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest version of every bill summed per customer and year of its billing period."""
     return with_user_id(measures.bills_by_user_year(vault(spark, folder)))
 
 
 def traffic_by_user_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes sent plus received per customer and calendar year of the session."""
     return with_user_id(measures.traffic_by_user_year(vault(spark, folder)))
 
 
 def issues_by_user_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored ticket versions counted per customer and calendar year of opening."""
     return with_user_id(measures.issues_by_user_year(vault(spark, folder)))
 
 
 def yearly_report(spark: SparkSession, folder: str, year: int = REPORT_YEAR) -> DataFrame:
+    """The segment report of one billing year: billed customers' payments, bills, tickets and traffic."""
     return report_ops.yearly_report(vault(spark, folder), year)
 
 
@@ -387,50 +402,62 @@ def report_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_user_phones(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's phones stored by the customer's latest phone load."""
     return vault_views.current_user_phones(vault(spark, folder))
 
 
 def current_device_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's addresses stored by the device's latest address load."""
     return vault_views.current_device_addresses(vault(spark, folder))
 
 
 def latest_bill_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bill with its current amount, when it took effect and how many versions it had."""
     return vault_views.latest_bill_versions(vault(spark, folder))
 
 
 def users_with_multiple_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with two or more stored profiles, whom the report counts once per profile."""
     return vault_views.users_with_multiple_profiles(vault(spark, folder))
 
 
 def billing_payment_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed, paid and outstanding amounts per customer and billing year."""
     return vault_views.billing_payment_balance(vault(spark, folder))
 
 
 def unbilled_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer activity the report drops because the customer has no bill that year."""
     return vault_views.unbilled_activity(vault(spark, folder))
 
 
 def billed_users_without_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed customers the report drops because no profile of theirs is stored."""
     return vault_views.billed_users_without_profile(vault(spark, folder))
 
 
 def vault_orphan_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per link and satellite: rows whose hub or parent key is missing, and repeated link keys."""
     return vault_views.vault_orphan_check(vault(spark, folder))
 
 
 def vault_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows each yearly load added to every vault table, to watch load volumes."""
     return vault_views.vault_load_audit(vault(spark, folder))
 
 
 def device_address_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices that stored two or more addresses within a calendar year."""
     return vault_views.device_address_changes(vault(spark, folder))
 
 
 def top_traffic_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customers with the most traffic per year."""
     return audits.top_traffic_users(with_user_id(measures.traffic_by_user_year(vault(spark, folder))))
 
 
 def approx_traffic_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile of yearly traffic per customer (1e-4 rank error)."""
     return approx.approx_traffic_quantiles(with_user_id(measures.traffic_by_user_year(vault(spark, folder))))
 
 
@@ -438,42 +465,52 @@ def approx_traffic_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_bills(spark: SparkSession, folder: str) -> DataFrame:
+    """Bills issued in a later calendar year than their billing period, which loads see a year late."""
     return audits.late_bills(conform_billing(spark, folder))
 
 
 def payments_outside_period_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments made in another calendar year than the period they pay."""
     return audits.payments_outside_period_year(conform_payment(spark, folder))
 
 
 def superseded_bills(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-issued bills with their first and last amounts, to audit billing corrections."""
     return audits.superseded_bills(conform_billing(spark, folder))
 
 
 def corrected_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment documents delivered more than once with different amounts."""
     return audits.corrected_payments(conform_payment(spark, folder))
 
 
 def phones_per_user_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who paid with two or more phone numbers within one calendar year."""
     return audits.phones_per_user_year(conform_payment(spark, folder))
 
 
 def shared_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices whose sessions belong to more than one customer."""
     return audits.shared_devices(conform_traffic(spark, folder))
 
 
 def issue_resolution_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets per service and year, how many stay open and how long closed ones took."""
     return audits.issue_resolution_times(conform_issue(spark, folder))
 
 
 def monthly_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers and devices, and records, per calendar month of traffic."""
     return audits.monthly_active_users(conform_traffic(spark, folder))
 
 
 def approx_monthly_active(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers and devices per month (HyperLogLog++, 1% deviation)."""
     return approx.approx_monthly_active(conform_traffic(spark, folder))
 
 
 def approx_top_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices sending at least half a percent of a year's traffic records, with counts."""
     return approx.approx_top_devices(conform_traffic(spark, folder))
 
 
