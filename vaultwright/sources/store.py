@@ -68,15 +68,17 @@ def replace_partitions(
 ) -> None:
     """Make partitions ``values`` of the table at ``path`` hold exactly the rows of ``df``.
 
-    ``df`` must only hold rows of those partitions. Partitions that receive rows are
+    Rows of other partitions in ``df`` are ignored. Partitions that receive rows are
     swapped in by one dynamic-overwrite job; listed partitions that receive none are then
     emptied. Other partitions are left alone.
     """
     spark = df.sparkSession
     schema = df.schema
+    values = sorted({int(v) for v in values})
     before = _partition_files(spark, path, schema, column, values)
     (
-        df.write.mode("overwrite")
+        df.where(F.col(column).isin(values))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
