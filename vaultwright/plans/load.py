@@ -123,8 +123,13 @@ def load_dated_satellite_years(wh: Warehouse, feed: FeedSpec, sat: SatSpec, year
 def load_feed(wh: Warehouse, feed: FeedSpec, source: DataFrame, year: int, workers: int = 8) -> None:
     """Load one year of one feed, from raw rows to its satellites."""
     stage_feed(wh, feed, source, [year])
-    load_keys(wh, {feed.name: [year]}, workers)
-    in_parallel([lambda sat=sat: load_satellite_year(wh, feed, sat, year) for sat in feed.satellites], workers)
+    in_parallel(
+        [
+            lambda: load_keys(wh, {feed.name: [year]}, workers),
+            *[lambda sat=sat: load_satellite_year(wh, feed, sat, year) for sat in feed.satellites],
+        ],
+        workers,
+    )
 
 
 def run_id_of(sources: Mapping[str, DataFrame], feed_years: Mapping[str, Iterable[int]]) -> str:
@@ -151,7 +156,8 @@ def backfill(
     * each feed's source is scanned once and its typed and hashed stores are replaced for
       all its years in one write each;
     * hubs and links take every feed-year's keys in one pass, each key dated by the
-      earliest year that carried it;
+      earliest year that carried it, while the satellites load (they read only the
+      hashed stores);
     * each satellite is loaded year by year, oldest first, every year judged against
       the earlier years only. The satellites do not depend on each other, so their
       year chains run concurrently. A satellite whose attributes include the column
@@ -194,13 +200,13 @@ def backfill(
             for name, years in feed_years.items()
         ]
         in_parallel(stage_tasks, workers)
-        step("keys", lambda: load_keys(wh, feed_years, workers))
+        # Satellites read only the hashed stores, so they load alongside hubs and links.
         chains = [
             lambda feed=telecom.FEEDS[name], sat=sat, years=years: chain(feed, sat, years)
             for name, years in feed_years.items()
             for sat in telecom.FEEDS[name].satellites
         ]
-        in_parallel(chains, workers)
+        in_parallel([lambda: step("keys", lambda: load_keys(wh, feed_years, workers)), *chains], workers + 1)
     return run_id
 
 
