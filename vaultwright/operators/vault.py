@@ -63,14 +63,18 @@ def current_fingerprints(history: DataFrame, sat: SatSpec, year: int) -> DataFra
     return pairs.join(latest, pk).where(F.col("_pair_latest") == F.col("_key_latest")).select(pk, hd)
 
 
-def new_satellite_rows(batch: DataFrame, history: DataFrame, sat: SatSpec, year: int) -> DataFrame:
-    """Rows load ``year`` adds to ``sat``.
+def next_fingerprints(current: DataFrame, added: DataFrame, sat: SatSpec) -> DataFrame:
+    """Current fingerprints after a load: a key the load added rows to now holds the
+    fingerprints of those rows; every other key keeps its set."""
+    pk, hd = sat.parent_pk, sat.hashdiff
+    touched = added.select(pk).distinct()
+    kept = current.select(pk, hd).join(touched, pk, "left_anti")
+    return kept.unionByName(added.select(pk, hd)).distinct()
 
-    ``batch`` holds the load's hashed rows; ``history`` the satellite's stored rows of
-    earlier loads. For each parent key the current set is every fingerprint stored at the
-    key's newest earlier load date (ties all count). Each distinct batch row whose
-    fingerprint is outside its key's current set is added; a key never stored before adds
-    all of its distinct rows.
+
+def rows_outside(batch: DataFrame, current: DataFrame, sat: SatSpec, year: int) -> DataFrame:
+    """Distinct batch rows whose fingerprint is not among their key's current
+    fingerprints, as the rows of load ``year``.
 
     The batch is de-duplicated first (partitioned by whole rows, exact repeats combined
     before the shuffle) and then meets the current set on (key, fingerprint). A hot pair,
@@ -79,15 +83,26 @@ def new_satellite_rows(batch: DataFrame, history: DataFrame, sat: SatSpec, year:
     split it.
     """
     pk, hd = sat.parent_pk, sat.hashdiff
-    current = current_fingerprints(history, sat, year)
     return (
         batch.select(*sat.columns)
         .distinct()
-        .join(current, [pk, hd], "left_anti")
+        .join(current.select(pk, hd), [pk, hd], "left_anti")
         .withColumn(PARTITION, F.lit(int(year)))
     )
 
 
+def new_satellite_rows(batch: DataFrame, history: DataFrame, sat: SatSpec, year: int) -> DataFrame:
+    """Rows load ``year`` adds to ``sat``.
+
+    ``batch`` holds the load's hashed rows; ``history`` the satellite's stored rows of
+    earlier loads. For each parent key the current set is every fingerprint stored at the
+    key's newest earlier load date (ties all count). Each distinct batch row whose
+    fingerprint is outside its key's current set is added; a key never stored before adds
+    all of its distinct rows (see ``rows_outside``).
+    """
+    return rows_outside(batch, current_fingerprints(history, sat, year), sat, year)
+
+
 def dated_satellite_rows(batch: DataFrame, sat: SatSpec) -> DataFrame:
     """Rows loads add to a satellite whose attributes include the column that dates its
     load (a session time, an opening time, a registration time).

@@ -23,10 +23,17 @@ from pyspark.sql import functions as F
 
 from vaultwright import telecom
 from vaultwright.operators.stage import hash_stage
-from vaultwright.operators.vault import dated_satellite_rows, new_hub_rows, new_link_rows, new_satellite_rows
+from vaultwright.operators.vault import (
+    current_fingerprints,
+    dated_satellite_rows,
+    new_hub_rows,
+    new_link_rows,
+    next_fingerprints,
+    rows_outside,
+)
 from vaultwright.plans.concurrency import in_parallel
 from vaultwright.plans.warehouse import Warehouse
-from vaultwright.sources.store import PARTITION, append_rows, replace_partitions
+from vaultwright.sources.store import PARTITION, append_rows, newest_partition_below, replace_partitions
 from vaultwright.specs import FeedSpec, SatSpec
 
 
@@ -101,15 +108,34 @@ def dated_by_load(feed: FeedSpec, sat: SatSpec) -> bool:
     return feed.year_column in sat.attributes
 
 
+def current_before(wh: Warehouse, sat: SatSpec, year: int) -> DataFrame:
+    """Each key's current fingerprints before load ``year``.
+
+    Read from the state the newest earlier load wrote (one row per key and current
+    fingerprint), so a load never rescans the satellite's history; computed from the
+    history only when no earlier state exists.
+    """
+    newest = newest_partition_below(wh.spark, wh.state_path(sat), wh.state_schema(sat), year)
+    if newest is not None:
+        return wh.state(sat).where(F.col(PARTITION) == newest).select(sat.parent_pk, sat.hashdiff)
+    history = wh.sat(sat).select(sat.parent_pk, sat.hashdiff, "load_date", PARTITION)
+    return current_fingerprints(history, sat, year)
+
+
 def load_satellite_year(wh: Warehouse, feed: FeedSpec, sat: SatSpec, year: int) -> None:
-    """Replace year ``year`` of ``sat`` with the rows load ``year`` adds."""
+    """Replace year ``year`` of ``sat`` with the rows load ``year`` adds.
+
+    A satellite judged against earlier loads also writes its state after the load: each
+    key's current fingerprints, which the next load reads instead of the history.
+    """
     batch = _staged(wh, feed, [year])
     if dated_by_load(feed, sat):
-        rows = dated_satellite_rows(batch, sat)
-    else:
-        history = wh.sat(sat).select(sat.parent_pk, sat.hashdiff, "load_date", PARTITION)
-        rows = new_satellite_rows(batch, history, sat, year)
-    replace_partitions(rows, wh.sat_path(sat), [year])
+        replace_partitions(dated_satellite_rows(batch, sat), wh.sat_path(sat), [year])
+        return
+    replace_partitions(rows_outside(batch, current_before(wh, sat, year), sat, year), wh.sat_path(sat), [year])
+    added = wh.sat(sat).where(F.col(PARTITION) == year)
+    state = next_fingerprints(current_before(wh, sat, year), added, sat).withColumn(PARTITION, F.lit(int(year)))
+    replace_partitions(state, wh.state_path(sat), [year])
 
 
 def load_dated_satellite_years(wh: Warehouse, feed: FeedSpec, sat: SatSpec, years: Iterable[int]) -> None:
