@@ -126,3 +126,20 @@ def with_user_id(df: DataFrame) -> DataFrame:
     """Swap the text ``user_key`` for the integer ``user_id``."""
     cols = [F.col("user_key").cast("int").alias("user_id") if c == "user_key" else F.col(c) for c in df.columns]
     return df.select(*cols)
+
+
+def revenue_by_service_month(wh: Warehouse, as_of: int | None = None) -> DataFrame:
+    """Latest bill versions per billing month and service: how many bills and their
+    total (NULL amounts skipped; NULL if all are). Periods written ``YYYY-M`` and
+    ``YYYY-MM`` fall in the same month."""
+    link = wh.link(telecom.LINK_BILLING, as_of).select(
+        "billing_pk",
+        F.to_date(F.col("billing_period_key"), "yyyy-M").alias("month"),
+        F.col("service_key").alias("service"),
+    )
+    latest = latest_bills(wh, as_of).select("billing_pk", "sum")
+    return (
+        link.join(latest, "billing_pk")
+        .groupBy("month", "service")
+        .agg(F.count(F.lit(1)).alias("bills"), F.sum("sum").cast(MONEY_TOTAL).alias("billed"))
+    )

@@ -318,6 +318,11 @@ def bills_by_user_year(spark: SparkSession, folder: str) -> DataFrame:
     return with_user_id(measures.bills_by_user_year(vault(spark, folder)))
 
 
+def revenue_by_service_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Bills and billed amount per billing month and service, from the latest versions."""
+    return measures.revenue_by_service_month(vault(spark, folder))
+
+
 def traffic_by_user_year(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes sent plus received per customer and calendar year of the session."""
     return with_user_id(measures.traffic_by_user_year(vault(spark, folder)))
