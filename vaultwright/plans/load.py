@@ -71,25 +71,21 @@ def _staged(wh: Warehouse, feed: FeedSpec, years: Iterable[int]) -> DataFrame:
     return wh.hashed(feed).where(F.col(PARTITION).isin(sorted(set(years))))
 
 
-def load_keys(wh: Warehouse, feed_years: Mapping[str, Iterable[int]], workers: int = 8) -> None:
-    """Append unseen key combinations to the links of the given feed-years, then unseen
-    keys to their hubs.
-
-    Links are built from the hashed stores. Hubs are built from the link tables, which
-    carry every member key with the first load of its combination: a key first appears
-    in the year of its earliest combination, so a hub never rescans the hashed stores.
-    Reading whole links (not only this load's new rows) also repairs a hub append that
-    stopped part-way. Tables of one wave are independent and load concurrently.
-    """
-    feed_years = {n: sorted(set(ys)) for n, ys in feed_years.items()}
-    feeds = [telecom.FEEDS[n] for n in feed_years]
+def load_link(wh: Warehouse, feed: FeedSpec, years: Iterable[int]) -> None:
+    """Append the feed's unseen key combinations of ``years`` to its link."""
+    link = feed.link
+    rows = new_link_rows(_staged(wh, feed, years), wh.link(link), link)
+    append_rows(rows, wh.link_path(link))
 
-    def link_task(feed: FeedSpec) -> None:
-        link = feed.link
-        rows = new_link_rows(_staged(wh, feed, feed_years[feed.name]), wh.link(link), link)
-        append_rows(rows, wh.link_path(link))
 
-    in_parallel([lambda feed=feed: link_task(feed) for feed in feeds], workers)
+def load_hubs(wh: Warehouse, hubs, workers: int = 8) -> None:
+    """Append unseen keys to ``hubs`` from the link tables.
+
+    Links carry every member key with the first load of its combination: a key first
+    appears in the year of its earliest combination, so a hub never rescans the hashed
+    stores. Reading whole links (not only one load's new rows) also repairs a hub append
+    that stopped part-way. Hubs are independent and load concurrently.
+    """
 
     def hub_task(hub) -> None:
         carriers = [link for link in telecom.LINKS if hub in link.hubs]
@@ -99,10 +95,18 @@ def load_keys(wh: Warehouse, feed_years: Mapping[str, Iterable[int]], workers: i
         ]
         append_rows(new_hub_rows(first_loads, wh.hub(hub), hub), wh.hub_path(hub))
 
-    hubs = [h for h in telecom.HUBS if any(h in f.hubs for f in feeds)]
     in_parallel([lambda hub=hub: hub_task(hub) for hub in hubs], workers)
 
 
+def load_keys(wh: Warehouse, feed_years: Mapping[str, Iterable[int]], workers: int = 8) -> None:
+    """Append unseen key combinations to the links of the given feed-years (concurrently),
+    then unseen keys to their hubs."""
+    feed_years = {n: sorted(set(ys)) for n, ys in feed_years.items()}
+    feeds = [telecom.FEEDS[n] for n in feed_years]
+    in_parallel([lambda feed=feed: load_link(wh, feed, feed_years[feed.name]) for feed in feeds], workers)
+    load_hubs(wh, [h for h in telecom.HUBS if any(h in f.hubs for f in feeds)], workers)
+
+
 def dated_by_load(feed: FeedSpec, sat: SatSpec) -> bool:
     """The satellite's attributes include the column that dates the feed's loads."""
     return feed.year_column in sat.attributes
@@ -180,16 +184,17 @@ def backfill(
     Equal to running ``load_feed`` for every feed and year in ascending year order:
 
     * each feed's source is scanned once and its typed and hashed stores are replaced for
-      all its years in one write each;
-    * hubs and links take every feed-year's keys in one pass, each key dated by the
-      earliest year that carried it, while the satellites load (they read only the
-      hashed stores);
+      all its years in one write each; each feed then loads its link and its satellites
+      side by side, independently of the other feeds;
+    * links take every feed-year's key combinations in one pass, and hubs, once all
+      links are loaded, take their keys from the links, each key dated by the earliest
+      year that carried it;
     * each satellite is loaded year by year, oldest first, every year judged against
       the earlier years only. The satellites do not depend on each other, so their
       year chains run concurrently. A satellite whose attributes include the column
       that dates the load cannot match an earlier load, so all its years load in one job.
 
-    Each finished unit (a feed's stores, the keys, one satellite-year) is recorded in the
+    Each finished unit (a feed's stores, its link, one satellite-year, the hubs) is recorded in the
     ledger under ``run_id`` (written in the background, in batches). Starting the same
     backfill again skips recorded units and redoes any other, including one that stopped
     part-way; every unit replaces or appends idempotently, so no row is doubled.
@@ -219,20 +224,22 @@ def backfill(
             step(f"sat:{sat.name}:{year}", lambda year=year: load_satellite_year(wh, feed, sat, year))
 
     with wh.ledger.flushing():
-        stage_tasks = [
-            lambda name=name, years=years: step(
-                f"stage:{name}", lambda: stage_feed(wh, telecom.FEEDS[name], sources[name], years)
+        # Each feed is a pipeline: its stores, then its link and its satellites side by
+        # side (satellites read only the feed's hashed store). Hubs follow all links.
+        def pipeline(name: str, years: list[int]) -> None:
+            feed = telecom.FEEDS[name]
+            step(f"stage:{name}", lambda: stage_feed(wh, feed, sources[name], years))
+            in_parallel(
+                [
+                    lambda: step(f"link:{name}", lambda: load_link(wh, feed, years)),
+                    *[lambda sat=sat: chain(feed, sat, years) for sat in feed.satellites],
+                ],
+                workers,
             )
-            for name, years in feed_years.items()
-        ]
-        in_parallel(stage_tasks, workers)
-        # Satellites read only the hashed stores, so they load alongside hubs and links.
-        chains = [
-            lambda feed=telecom.FEEDS[name], sat=sat, years=years: chain(feed, sat, years)
-            for name, years in feed_years.items()
-            for sat in telecom.FEEDS[name].satellites
-        ]
-        in_parallel([lambda: step("keys", lambda: load_keys(wh, feed_years, workers)), *chains], workers + 1)
+
+        in_parallel([lambda name=name, years=years: pipeline(name, years) for name, years in feed_years.items()], workers)
+        feeds = [telecom.FEEDS[n] for n in feed_years]
+        step("hubs", lambda: load_hubs(wh, [h for h in telecom.HUBS if any(h in f.hubs for f in feeds)], workers))
     return run_id
 
 
