@@ -175,3 +175,18 @@ def test_ticket_year_filter_reaches_the_scan(spark, tmp_path):
     plan = _plan(typed).replace("\n", " ")
     assert "GreaterThanOrEqual(start_time,2015-01-01T00:00)" in plan and "LessThan(start_time,2016-01-01T00:00)" in plan
     assert [r.user_id for r in typed.collect()] == [1]
+
+
+def test_partition_helpers(spark, tmp_path):
+    from vaultwright.sources.store import newest_partition_below, replace_partitions
+
+    path = str(tmp_path / "t")
+    schema = "k string, load_year int"
+    rows = spark.createDataFrame([("a", 2013), ("b", 2015), ("c", 2016)], schema)
+    replace_partitions(rows, path, [2013, 2015])
+    stored = spark.read.schema(schema).parquet(path)
+    assert sorted((r.k, r.load_year) for r in stored.collect()) == [("a", 2013), ("b", 2015)]
+    assert newest_partition_below(spark, path, stored.schema, 2016) == 2015
+    assert newest_partition_below(spark, path, stored.schema, 2015) == 2013
+    assert newest_partition_below(spark, path, stored.schema, 2013) is None
+    assert newest_partition_below(spark, str(tmp_path / "missing"), stored.schema, 2020) is None
