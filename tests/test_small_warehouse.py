@@ -86,3 +86,28 @@ def test_mart_ids_are_stable(small):
     assert len(facts) == 2
     resolved = mart.resolved_facts(wh)
     assert_same_rows(resolved, [tuple(r) for r in report.yearly_report(wh, 2013).collect()], REPORT)
+
+
+def test_load_without_state_falls_back_to_history(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from vaultwright.operators.vault import new_satellite_rows
+    from vaultwright.sources.store import replace_partitions
+
+    folder = write_feeds(spark, str(tmp_path / "feeds"))
+    feeds = read_feeds(spark, telecom.FEEDS, folder)
+    with_state = Warehouse(spark, str(tmp_path / "a"))
+    load.backfill(with_state, {"payment": feeds["payment"]}, {"payment": [2013, 2014]})
+
+    without_state = Warehouse(spark, str(tmp_path / "b"))
+    load.stage_feed(without_state, telecom.PAYMENT, feeds["payment"], [2013, 2014])
+    sat = telecom.SAT_USER
+    batch = without_state.hashed(telecom.PAYMENT).where(F.col("load_year") == 2013)
+    first = new_satellite_rows(batch, without_state.sat(sat), sat, 2013)
+    replace_partitions(first, without_state.sat_path(sat), [2013])
+    load.load_satellite_year(without_state, telecom.PAYMENT, sat, 2014)
+
+    def rows(wh):
+        return sorted(map(tuple, wh.sat(sat).collect()), key=repr)
+
+    assert rows(without_state) == rows(with_state)
