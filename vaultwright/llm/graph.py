@@ -32,7 +32,8 @@ def components(edges: DataFrame) -> DataFrame:
     degree is combined before it is shuffled, and rounds grow with the logarithm of the
     longest path. Each round is a scratch table, so a lost executor costs one round.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = written(edges.distinct())
     before = None
     while True:
         edges = written(_linked_to_least(_linked_to_least(edges, True), False))

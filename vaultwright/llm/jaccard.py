@@ -6,10 +6,11 @@ over the corpus leaves only such documents. Of those, two similar ones also shar
 their |x| - T + 1 rarest shingles; these keys gather them into neighbourhoods.
 
 A neighbourhood is searched with inverted lists from shingle to documents. For each document
-the short lists of its shingles are merged with a heap; what occurs often enough is looked up
-in the long lists by binary search (DivideSkip). Documents with equal shingle sets are
-searched once. Neighbourhoods larger than a part are split: each part holds the lists of its
-own documents and is searched for the documents of its own and of earlier parts.
+the short lists of its shingles are merged; what occurs often enough is looked up in the long
+lists by binary search (DivideSkip). Documents with equal shingle sets are searched once, and
+documents already connected with the first need no search of their own: whatever lies outside
+searches for them. A larger neighbourhood is cut into parts, and every two parts are searched
+together, so no task holds more than two.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from vaultwright.llm.scratch import written
 from vaultwright.llm.shingles import shingle_sets
 
 PART_SHINGLES = 1 << 20
+HEAP_ENTRIES = 1000  # beyond this, counting merges lists faster than a heap
 
 
 class InvertedLists:
@@ -61,31 +63,37 @@ class InvertedLists:
         # More long lists mean less merging and more probing; the constant balances both.
         n_long = min(need - 1, int(need / (0.0085 * np.log2(len(lists[-1]) + 1) + 1)))
         short, long = lists[: len(lists) - n_long], lists[len(lists) - n_long :]
-        found = []
-        for candidate, hits in groupby(heapq.merge(*(x.tolist() for x in short))):
-            count = sum(1 for _ in hits)
-            if count < need - n_long:
-                continue
-            for left, holders in zip(range(len(long), 0, -1), long, strict=True):
-                if count + left < need:
-                    break
-                at = holders.searchsorted(candidate)
-                count += at < len(holders) and holders[at] == candidate
-            union = len(query) + self.sizes[candidate] - count
-            if count >= need and count * similarity.denominator >= union * similarity.numerator:
-                found.append(candidate)
-        return found
+        candidates, counts = self._merged(short)
+        often = counts >= need - n_long
+        candidates, counts = candidates[often], counts[often]
+        for left, holders in zip(range(len(long), 0, -1), long, strict=True):
+            hopeful = counts + left >= need
+            candidates, counts = candidates[hopeful], counts[hopeful]
+            if not len(candidates):
+                return []
+            at = np.minimum(holders.searchsorted(candidates), len(holders) - 1)
+            counts = counts + (holders[at] == candidates)
+        unions = len(query) + self.sizes[candidates] - counts
+        return candidates[counts * similarity.denominator >= unions * similarity.numerator].tolist()
+
+    def _merged(self, lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The sets on any of the lists, ascending, and on how many each is."""
+        if sum(map(len, lists)) <= HEAP_ENTRIES:
+            runs = [(key, sum(1 for _ in run)) for key, run in groupby(heapq.merge(*(x.tolist() for x in lists)))]
+            return np.array([x for x, _ in runs], np.int64), np.array([n for _, n in runs], np.int64)
+        counts = np.bincount(np.concatenate(lists), minlength=len(self.sizes))
+        found = np.flatnonzero(counts)
+        return found, counts[found]
 
 
 def _links(similarity: Fraction):
-    """Searches one part of a neighbourhood; links each document found to the least it is
-    connected with there."""
+    """Searches some documents for similar ones among them; links each to the least it is
+    connected with."""
 
     def search(rows: pa.Table) -> pa.Table:
         ids = rows["id"].to_numpy()
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["shingles"]]
-        own = np.flatnonzero(rows["own"].to_numpy())
-        index = InvertedLists([sets[i] for i in own])
+        index = InvertedLists(sets)
         least = list(range(len(ids)))
 
         def root(i: int) -> int:
@@ -94,8 +102,10 @@ def _links(similarity: Fraction):
             return i
 
         for i, query in enumerate(sets):
+            if i and root(i) == root(0):
+                continue
             for j in index.similar(query, similarity):
-                a, b = root(i), root(int(own[j]))
+                a, b = root(i), root(j)
                 least[a] = least[b] = a if ids[a] <= ids[b] else b
         roots = [root(i) for i in range(len(ids))]
         return pa.table({"a": ids, "b": ids[roots]})
@@ -160,14 +170,16 @@ def similar_documents(
     least = keys.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     nearby = components(keys.join(least, "key").select(F.col("id").alias("a"), F.col("least").alias("b")))
 
-    # Parts of a neighbourhood, and each document sent to its own part and all later ones.
+    # Each document goes to every pair of parts that has its own.
     nearby = nearby.unionByName(nearby.select(F.col("component").alias("node"), "component").distinct())
     placed = nearby.join(searched.withColumn("size", F.length("shingles") / 8), F.col("node") == F.col("id"))
     parts = placed.groupBy("component").agg(F.ceil(F.sum("size") / PART_SHINGLES).cast("int").alias("parts"))
     placed = placed.join(parts, "component").withColumn("home", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    placed = placed.select("component", "id", "shingles", "home", F.explode(F.sequence("home", F.col("parts") - 1)).alias("part"))
-    placed = placed.withColumn("own", F.col("part") == F.col("home"))
-    links = placed.groupBy("component", "part").applyInArrow(_links(similarity), "a long, b long")
+    others = F.sequence(F.when(F.col("parts") > 1, 1).otherwise(0), F.col("parts") - 1)
+    placed = placed.select("component", "id", "shingles", "home", "parts", F.explode(others).alias("step"))
+    placed = placed.withColumn("other", F.pmod(F.col("home") + F.col("step"), F.col("parts")).cast("int"))
+    placed = placed.select("component", F.least("home", "other").alias("low"), F.greatest("home", "other").alias("high"), "id", "shingles")
+    links = placed.groupBy("component", "low", "high").applyInArrow(_links(similarity), "a long, b long")
 
     same = profiles.where("n_shingles > 0").join(equal, "digest").select(F.col("id").alias("a"), F.col("first").alias("b"))
     found = components(links.unionByName(same))
