@@ -24,7 +24,7 @@ from vaultwright.llm import exchange
 from vaultwright.llm.hashing import Words, mixed, slices, translated, word_hashes
 
 ENDINGS = 128
-FREQUENT = 255
+FREQUENT = 127
 CONTEXT = 8
 POSITIONS = 300_000
 _LOWER = bytes(range(256)).lower()
