@@ -8,7 +8,7 @@ Each raw row is tagged with every problem it has:
 * ``repeated``: it is a copy of an earlier identical row (every copy beyond the first).
 
 Offending rows are written to a quarantine folder, tagged with feed and problem, and the
-counts are read back from what was written, so the raw feed is scanned once.
+counts are read back from what was written.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from vaultwright.functions.casts import epoch_millis_to_seconds_ntz
+from vaultwright.functions.casts import epoch_millis_to_seconds_ntz, try_date, try_int, try_money, try_timestamp
 from vaultwright.plans.concurrency import in_parallel
 
 # Loaded years per feed: the yearly schedule's range.
@@ -35,16 +35,13 @@ def _checks(feed: str) -> tuple[Column, Column, Column]:
     """(uncastable condition, raw year column, typed year) for a raw feed, never raising."""
     c = F.col
     if feed == "billing":
-        money = F.trim(c("sum")).try_cast("decimal(10,2)")
-        created = c("created_at").try_cast("timestamp_ntz")
+        money, created = try_money(c("sum")), try_timestamp(c("created_at"))
         return _bad_cast(c("sum"), money) | _bad_cast(c("created_at"), created), c("created_at"), F.year(created)
     if feed == "payment":
-        paid = c("pay_date").try_cast("date")
+        paid = try_date(c("pay_date"))
         return _bad_cast(c("pay_date"), paid), c("pay_date"), F.year(paid)
     if feed == "issue":
-        trimmed = F.trim(c("user_id"))
-        bad_user = trimmed.isNotNull() & ~(trimmed.rlike(r"^[+-]?[0-9]+$") & trimmed.try_cast("int").isNotNull())
-        return bad_user, c("start_time"), F.year(c("start_time"))
+        return _bad_cast(c("user_id"), try_int(c("user_id"))), c("start_time"), F.year(c("start_time"))
     if feed == "traffic":
         return F.lit(False), c("timestamp"), F.year(epoch_millis_to_seconds_ntz(c("timestamp")))
     if feed == "mdm":

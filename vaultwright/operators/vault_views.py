@@ -145,9 +145,10 @@ def vault_orphan_check(wh: Warehouse) -> DataFrame:
     for sat in telecom.SATELLITES:
         parent = sat.parent
         parent_rows = wh.hub(parent) if isinstance(parent, HubSpec) else wh.link(parent)
-        orphans = wh.sat(sat).select(sat.parent_pk).join(parent_rows.select(sat.parent_pk), sat.parent_pk, "left_anti")
+        rows = wh.sat(sat).groupBy(sat.parent_pk).agg(F.count(F.lit(1)).alias("n"))
+        orphans = rows.join(parent_rows.select(sat.parent_pk), sat.parent_pk, "left_anti")
         checks.append(
-            orphans.agg(F.count(F.lit(1)).alias("orphan_rows")).select(
+            orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("orphan_rows")).select(
                 F.lit(sat.table).alias("table_name"), "orphan_rows", F.lit(0).cast("long").alias("duplicate_keys")
             )
         )

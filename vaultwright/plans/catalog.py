@@ -28,7 +28,7 @@ from vaultwright.plans import mart as mart_jobs
 from vaultwright.plans.warehouse import Warehouse
 from vaultwright.session import apply_settings
 from vaultwright.sources.feeds import read_feed, read_feeds
-from vaultwright.sources.store import PARTITION
+from vaultwright.sources.store import PARTITION, files_version
 from vaultwright.specs import HubSpec, SatSpec
 
 # The yearly schedule: master data from 2010, the other feeds from 2013, through 2017.
@@ -72,16 +72,19 @@ def code_fingerprint() -> str:
     h = hashlib.sha256()
     package = Path(__file__).resolve().parent.parent
     for path in sorted(package.rglob("*")):
-        if path.suffix in (".py", ".sql"):
+        if path.suffix == ".py":
             h.update(path.relative_to(package).as_posix().encode())
             h.update(path.read_bytes())
     return h.hexdigest()[:12]
 
 
 def warehouse_for(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse that holds the vault and mart built from ``folder`` by this code."""
+    """The warehouse that holds the vault and mart built by this code from the feeds that
+    ``folder`` now has; a replaced or added feed file leads to a new one."""
     apply_settings(spark)
-    name = hashlib.sha256(f"{folder.rstrip('/')}|{code_fingerprint()}".encode()).hexdigest()[:16]
+    tables = "|".join(sorted(spec.source_table for spec in telecom.FEEDS.values()))
+    feeds = files_version(spark, folder, rf"/({tables})[.]parquet")
+    name = hashlib.sha256(f"{folder.rstrip('/')}|{feeds}|{code_fingerprint()}".encode()).hexdigest()[:16]
     return Warehouse(spark, f"{warehouse_root(spark)}/wh-{name}")
 
 

@@ -33,7 +33,7 @@ from vaultwright.operators.vault import (
 )
 from vaultwright.plans.concurrency import in_parallel
 from vaultwright.plans.warehouse import Warehouse
-from vaultwright.sources.store import PARTITION, append_rows, newest_partition_below, replace_partitions
+from vaultwright.sources.store import PARTITION, append_rows, files_version, newest_partition_below, replace_partitions
 from vaultwright.specs import FeedSpec, SatSpec
 
 
@@ -116,11 +116,12 @@ def current_before(wh: Warehouse, sat: SatSpec, year: int) -> DataFrame:
     """Each key's current fingerprints before load ``year``.
 
     Read from the state the newest earlier load wrote (one row per key and current
-    fingerprint), so a load never rescans the satellite's history; computed from the
-    history only when no earlier state exists.
+    fingerprint), so a load need not rescan the satellite's history; computed from the
+    history when that load wrote none, as when it stopped before its end.
     """
     newest = newest_partition_below(wh.spark, wh.state_path(sat), wh.state_schema(sat), year)
-    if newest is not None:
+    stored = newest_partition_below(wh.spark, wh.sat_path(sat), wh.sat(sat).schema, year)
+    if newest is not None and (stored is None or newest >= stored):
         return wh.state(sat).where(F.col(PARTITION) == newest).select(sat.parent_pk, sat.hashdiff)
     history = wh.sat(sat).select(sat.parent_pk, sat.hashdiff, "load_date", PARTITION)
     return current_fingerprints(history, sat, year)
@@ -163,11 +164,13 @@ def load_feed(wh: Warehouse, feed: FeedSpec, source: DataFrame, year: int, worke
 
 
 def run_id_of(sources: Mapping[str, DataFrame], feed_years: Mapping[str, Iterable[int]]) -> str:
-    """A stable name for a backfill: the feeds, their years and the source files."""
+    """A stable name for a backfill: the feeds, their years and the state of the source
+    files, so that a feed replaced under its old name is loaded anew."""
     h = hashlib.sha256()
     for name in sorted(feed_years):
         h.update(f"{name}:{sorted(set(feed_years[name]))}:".encode())
-        h.update("|".join(sorted(sources[name].inputFiles())).encode())
+        files = sorted(sources[name].inputFiles())
+        h.update(files_version(sources[name].sparkSession, files).encode() if files else b"")
     return h.hexdigest()[:24]
 
 

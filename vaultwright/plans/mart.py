@@ -20,7 +20,7 @@ from vaultwright.operators.mart import (
 from vaultwright.operators.report import yearly_report, yearly_reports
 from vaultwright.plans.concurrency import in_parallel
 from vaultwright.plans.warehouse import Warehouse
-from vaultwright.sources.store import append_rows, read_table, replace_partitions, with_partition
+from vaultwright.sources.store import append_rows, files_version, read_table, replace_partitions, with_partition
 
 REPORT_YEAR = "report_year"
 
@@ -63,15 +63,17 @@ def build_mart_year(wh: Warehouse, year: int, workers: int = 8) -> None:
         report.unpersist()
 
 
-def backfill_mart(wh: Warehouse, years: Iterable[int], run_id: str = "mart", workers: int = 8) -> None:
+def backfill_mart(wh: Warehouse, years: Iterable[int], run_id: str | None = None, workers: int = 8) -> None:
     """Build the mart for ``years`` as building them one by one in ascending order would,
-    skipping years the ledger records as built under ``run_id``.
+    skipping years the ledger records as built under ``run_id``: by default, as built from
+    the vault in its present state.
 
     The reports of all pending years are computed in one pass and kept for the rest of
     the job; each dimension takes all their unseen values in one append, numbered by the
     first year holding them and then by value (the ids a year-by-year build gives); the
     facts of all pending years are written in one job.
     """
+    run_id = run_id or f"mart-{files_version(wh.spark, wh.root, '/(hub|link|sat)/')}"
     done = wh.ledger.done(run_id)
     pending = [y for y in sorted(set(int(y) for y in years)) if f"mart:{y}" not in done]
     if not pending:

@@ -63,6 +63,15 @@ def _partition_files(spark: SparkSession, path: str, schema: StructType, column:
     return files
 
 
+def files_version(spark: SparkSession, paths: str | list[str], pattern: str = "") -> str:
+    """A short name for the present state of all files below ``paths`` whose path matches:
+    it changes when a file is added, removed or replaced, also under its old name."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    row = files.where(F.col("path").rlike(pattern)).agg(F.count(F.lit(1)).alias("n"), F.sum(state).alias("state")).first()
+    return f"{row.n}:{row.state}"
+
+
 def newest_partition_below(spark: SparkSession, path: str, schema: StructType, bound: int, column: str = PARTITION) -> int | None:
     """The greatest partition value below ``bound`` that holds files, from a listing of
     the table's partition folders (meant for small tables)."""
