@@ -180,7 +180,7 @@ def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col:
             rows = rows.filter(rows["training"])
             keys, _, places = _sequence(rows["text"])
             lot = mixed(np.arange(len(keys), dtype=np.uint64) + mixed(np.array([block + 1], np.uint64)))
-            drawn = np.flatnonzero(lot < np.uint64(int(share * ((1 << 64) - 1))))
+            drawn = np.flatnonzero(lot <= np.uint64(min(int(share * 2**64), 2**64 - 1)))
             before = [_context(keys, places, k, _END)[drawn] for k in range(1, CONTEXT + 1)]
             total = np.append(held, 0)[np.searchsorted(known, keys[drawn])].astype(np.uint64)
             yield pa.RecordBatch.from_pydict({"block": [block], "sample": [np.stack([total, keys[drawn], *before], axis=1).tobytes()]})
