@@ -6,6 +6,7 @@ and a Bloom filter on the document id let a look-up skip stripes by their metada
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -34,7 +35,8 @@ class WordEncoder:
     """Encodes texts by encoding each distinct word once.
 
     Exact for tokenizers that split at white space and drop it. The words' token ids lie end
-    to end in one array; when it holds ``CACHED_WORDS`` words, it is begun anew.
+    to end in one array. The first ``CACHED_WORDS`` words are remembered, which takes in the
+    frequent ones; later ones are encoded wherever they occur.
     """
 
     def __init__(self, tokenizer: str) -> None:
@@ -42,42 +44,57 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._forget()
-
-    def _forget(self) -> None:
         self._known: dict[int, int] = {}
         self._ids, self._starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
-    def _places(self, hashes: np.ndarray, words: list[tuple[int, int]], data: bytes) -> np.ndarray:
-        """Where each of these distinct words lies in the array, after adding the new ones."""
-        if len(self._known) > CACHED_WORDS:
-            self._forget()
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids end to end, and how many each has."""
+        if not words:
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
+        # One text of all words costs a fraction of as many texts; offsets tell the words apart.
+        found = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = np.cumsum([0, *(len(word) + 1 for word in words[:-1])])
+        places = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+        owners = np.searchsorted(starts, places, side="right") - 1
+        return np.array(found.ids, np.int32), np.bincount(owners, minlength=len(words))
+
+    def _distinct(self, hashes: np.ndarray, spans: np.ndarray, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and where in it each of these distinct words starts and ends."""
         keys = hashes.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self._known]
-        if new:
-            found = self._tokenizer.encode_batch_fast([data[slice(*words[i])].decode() for i in new], add_special_tokens=False)
-            found = [x.ids for x in found]
-            self._known.update(zip((keys[i] for i in new), range(len(self._known), len(self._known) + len(new)), strict=True))
-            self._ids = np.concatenate([self._ids, np.fromiter((i for x in found for i in x), np.int32)])
-            self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum([len(x) for x in found])])
-        return np.array([self._known[key] for key in keys], np.int64)
+        places = np.array([self._known.get(key, -1) for key in keys], np.int64)
+        new = np.flatnonzero(places < 0)
+        ids, lengths = self._encoded([data[a:b].decode() for a, b in spans[new].tolist()])
+        ends = self._starts[-1] + np.cumsum(lengths)
+        all_ids, all_starts = np.concatenate([self._ids, ids]), np.concatenate([self._starts, ends])
+        places[new] = len(self._starts) - 1 + np.arange(len(new))
+        if len(self._known) < CACHED_WORDS:
+            self._known.update((keys[i], int(places[i])) for i in new)
+            self._ids, self._starts = all_ids, all_starts
+        return all_ids, all_starts[places], all_starts[places + 1]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' token ids end to end, each followed by ``end_id``, and where each starts."""
         words = word_hashes(texts)
         hashes, first, at = np.unique(words.hashes, return_index=True, return_inverse=True)
-        places = self._places(hashes, list(zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)), words.data.tobytes())[at]
-        starts, lengths = self._starts[places], (self._starts[1:] - self._starts[:-1])[places]
+        spans = np.stack([words.starts[first], words.ends[first]], axis=1)
+        known, starts, stops = self._distinct(hashes, spans, words.data.tobytes())
+        starts, lengths = starts[at], (stops - starts)[at]
         # Word by word, plus one place at the end of each text.
         ends = np.cumsum(np.append(0, lengths))
         offsets = ends[words.offsets] + np.arange(len(words.offsets))
         ids = np.full(offsets[-1], end_id, np.int32)
         target = np.repeat(ends[:-1] + words.text_of_word() - starts, lengths)
         source = np.arange(ends[-1]) - np.repeat(ends[:-1] - starts, lengths)
-        ids[source + target] = self._ids[source]
+        ids[source + target] = known[source]
         return ids, offsets
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return WordEncoder(tokenizer)
+
+
 def write_tokens(
     docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text", order: Column | None = None
 ) -> None:
@@ -93,7 +110,7 @@ def write_tokens(
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), place.alias("place"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ahead = WordEncoder(definition), 0
+        encoder, ahead = _encoder(definition), 0
         for batch in batches:
             for rows in slices(batch, "text"):
                 ids, offsets = encoder.encode(rows["text"], end_id)
