@@ -59,7 +59,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mix = curriculum.mixed_sources(table(spark, folder, "documents"))
     mix = mix.withColumn("first_position", F.get("positions", F.lit(0)))
     mix = mix.select("doc_id", "size", "source_size", "target", "taken", "first_position")
-    return mix.repartitionByRange("first_position").sortWithinPartitions("first_position")
+    return mix.repartitionByRange("first_position", "doc_id").sortWithinPartitions("first_position", "doc_id")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
