@@ -177,8 +177,8 @@ def test_ticket_year_filter_reaches_the_scan(spark, tmp_path):
     assert [r.user_id for r in typed.collect()] == [1]
 
 
-def test_partition_helpers(spark, tmp_path):
-    from vaultwright.sources.store import newest_partition_below, replace_partitions
+def test_other_partitions_stay(spark, tmp_path):
+    from vaultwright.sources.store import replace_partitions
 
     path = str(tmp_path / "t")
     schema = "k string, load_year int"
@@ -186,7 +186,3 @@ def test_partition_helpers(spark, tmp_path):
     replace_partitions(rows, path, [2013, 2015])
     stored = spark.read.schema(schema).parquet(path)
     assert sorted((r.k, r.load_year) for r in stored.collect()) == [("a", 2013), ("b", 2015)]
-    assert newest_partition_below(spark, path, stored.schema, 2016) == 2015
-    assert newest_partition_below(spark, path, stored.schema, 2015) == 2013
-    assert newest_partition_below(spark, path, stored.schema, 2013) is None
-    assert newest_partition_below(spark, str(tmp_path / "missing"), stored.schema, 2020) is None

@@ -88,26 +88,44 @@ def test_mart_ids_are_stable(small):
     assert_same_rows(resolved, [tuple(r) for r in report.yearly_report(wh, 2013).collect()], REPORT)
 
 
-def test_load_without_state_falls_back_to_history(spark, tmp_path):
-    from pyspark.sql import functions as F
-
-    from vaultwright.operators.vault import new_satellite_rows
-    from vaultwright.sources.store import replace_partitions
-
-    folder = write_feeds(spark, str(tmp_path / "feeds"))
-    feeds = read_feeds(spark, telecom.FEEDS, folder)
-    with_state = Warehouse(spark, str(tmp_path / "a"))
-    load.backfill(with_state, {"payment": feeds["payment"]}, {"payment": [2013, 2014]})
+def test_hubs_take_their_keys_from_new_link_rows(small):
+    wh, _ = small
+    brought = load.first_loaded(wh, telecom.LINK_ISSUE, [2014])
+    assert [(r.user_key, r.load_year) for r in brought.collect()] == [("3", 2014)]
+    plan = brought._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(load_date,2014-01-01T00:00)" in plan
 
-    without_state = Warehouse(spark, str(tmp_path / "b"))
-    load.stage_feed(without_state, telecom.PAYMENT, feeds["payment"], [2013, 2014])
-    sat = telecom.SAT_USER
-    batch = without_state.hashed(telecom.PAYMENT).where(F.col("load_year") == 2013)
-    first = new_satellite_rows(batch, without_state.sat(sat), sat, 2013)
-    replace_partitions(first, without_state.sat_path(sat), [2013])
-    load.load_satellite_year(without_state, telecom.PAYMENT, sat, 2014)
 
-    def rows(wh):
-        return sorted(map(tuple, wh.sat(sat).collect()), key=repr)
+def test_orphans_and_repeated_links_are_counted(small, spark, tmp_path):
+    """A vault damaged on purpose: a hub key is left out, and a link row is stored twice."""
+    from vaultwright.operators.vault_views import vault_orphan_check
+    from vaultwright.sources.store import append_rows
 
-    assert rows(without_state) == rows(with_state)
+    wh, folder = small
+    assert {(r.orphan_rows, r.duplicate_keys) for r in vault_orphan_check(wh).collect()} == {(0, 0)}
+    damaged = Warehouse(spark, str(tmp_path / "damaged"))
+    for hub in telecom.HUBS:
+        rows = wh.hub(hub)
+        append_rows(rows.where("device_key <> 'd1'") if hub is telecom.DEVICE else rows, damaged.hub_path(hub))
+    for link in telecom.LINKS:
+        rows = wh.link(link)
+        append_rows(rows.union(rows.where("user_key = '3'")) if link is telecom.LINK_ISSUE else rows, damaged.link_path(link))
+    for sat in telecom.SATELLITES:
+        wh.sat(sat).write.partitionBy("load_year").parquet(damaged.sat_path(sat))
+    found = {r.table_name: (r.orphan_rows, r.duplicate_keys) for r in vault_orphan_check(damaged).collect()}
+    assert {k: v for k, v in found.items() if v != (0, 0)} == {
+        "link_traffic": (1, 0), "link_issue": (0, 1), "sat_device_details": (2, 0),
+    }
+
+
+def test_dimension_members(small):
+    wh, _ = small
+    mart.build_mart_year(wh, 2013)
+    members = {c: {r[1] for r in mart.dimension(wh, c).collect()} for c, _ in mart.DIMENSIONS}
+    assert members == {
+        "billing_year": {2013}, "legal_type": {"company", "person"}, "district": {"north", "south"},
+        "billing_mode": {"postpaid", "prepaid"}, "registration_year": {2010, 2012},
+    }
+    for column, _ in mart.DIMENSIONS:
+        ids = [r[0] for r in mart.dimension(wh, column).collect()]
+        assert sorted(ids) == list(range(1, len(ids) + 1))

@@ -48,33 +48,27 @@ def new_link_rows(staged: DataFrame, existing: DataFrame, link: LinkSpec) -> Dat
     return first.join(existing.select(link.pk), link.pk, "left_anti").select(*link.columns)
 
 
-def current_fingerprints(history: DataFrame, sat: SatSpec, year: int) -> DataFrame:
-    """(parent key, fingerprint) pairs stored at each key's newest load before ``year``.
+def current_fingerprints(history: DataFrame, keys: DataFrame, sat: SatSpec, year: int) -> DataFrame:
+    """(parent key, fingerprint) pairs stored at the newest load before ``year`` of each of ``keys``.
 
-    Built from history alone: one row per (key, fingerprint) with its newest load (a
-    partial aggregation), each key's newest load from those, and the pairs whose newest
-    load is the key's. The key-only join meets one row per key on its small side;
-    adaptive execution broadcasts it when it is small and splits a hot key otherwise.
+    Three narrow columns of the earlier years are read: one row per (key, fingerprint) with
+    its newest load (a partial aggregation), of which only those of ``keys`` go on; each
+    key's newest load from those, and the pairs whose newest load is the key's.
     """
     pk, hd = sat.parent_pk, sat.hashdiff
     earlier = history.where(F.col(PARTITION) < year)
-    pairs = earlier.groupBy(pk, hd).agg(F.max("load_date").alias("_pair_latest"))
+    pairs = earlier.groupBy(pk, hd).agg(F.max("load_date").alias("_pair_latest")).join(keys, pk, "left_semi")
     latest = pairs.groupBy(pk).agg(F.max("_pair_latest").alias("_key_latest"))
     return pairs.join(latest, pk).where(F.col("_pair_latest") == F.col("_key_latest")).select(pk, hd)
 
 
-def next_fingerprints(current: DataFrame, added: DataFrame, sat: SatSpec) -> DataFrame:
-    """Current fingerprints after a load: a key the load added rows to now holds the
-    fingerprints of those rows; every other key keeps its set."""
-    pk, hd = sat.parent_pk, sat.hashdiff
-    touched = added.select(pk).distinct()
-    kept = current.select(pk, hd).join(touched, pk, "left_anti")
-    return kept.unionByName(added.select(pk, hd)).distinct()
-
+def new_satellite_rows(batch: DataFrame, history: DataFrame, sat: SatSpec, year: int) -> DataFrame:
+    """Rows load ``year`` adds to ``sat``.
 
-def rows_outside(batch: DataFrame, current: DataFrame, sat: SatSpec, year: int) -> DataFrame:
-    """Distinct batch rows whose fingerprint is not among their key's current
-    fingerprints, as the rows of load ``year``.
+    ``batch`` holds the load's hashed rows; ``history`` the satellite's stored rows. For
+    each parent key the current set is every fingerprint stored at the key's newest earlier
+    load date (ties all count). Each distinct batch row whose fingerprint is outside its
+    key's current set is added; a key never stored before adds all of its distinct rows.
 
     The batch is de-duplicated first (partitioned by whole rows, exact repeats combined
     before the shuffle) and then meets the current set on (key, fingerprint). A hot pair,
@@ -83,24 +77,9 @@ def rows_outside(batch: DataFrame, current: DataFrame, sat: SatSpec, year: int)
     split it.
     """
     pk, hd = sat.parent_pk, sat.hashdiff
-    return (
-        batch.select(*sat.columns)
-        .distinct()
-        .join(current.select(pk, hd), [pk, hd], "left_anti")
-        .withColumn(PARTITION, F.lit(int(year)))
-    )
-
-
-def new_satellite_rows(batch: DataFrame, history: DataFrame, sat: SatSpec, year: int) -> DataFrame:
-    """Rows load ``year`` adds to ``sat``.
-
-    ``batch`` holds the load's hashed rows; ``history`` the satellite's stored rows of
-    earlier loads. For each parent key the current set is every fingerprint stored at the
-    key's newest earlier load date (ties all count). Each distinct batch row whose
-    fingerprint is outside its key's current set is added; a key never stored before adds
-    all of its distinct rows (see ``rows_outside``).
-    """
-    return rows_outside(batch, current_fingerprints(history, sat, year), sat, year)
+    current = current_fingerprints(history, batch.select(pk).distinct(), sat, year)
+    added = batch.select(*sat.columns).distinct().join(current, [pk, hd], "left_anti")
+    return added.withColumn(PARTITION, F.lit(int(year)))
 
 
 def dated_satellite_rows(batch: DataFrame, sat: SatSpec) -> DataFrame:

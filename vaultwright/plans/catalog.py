@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultwright import telecom
-from vaultwright.operators import approx, audits, conform, measures, vault_views
+from vaultwright.operators import approx, audits, conform, customers, measures, vault_views
 from vaultwright.operators import report as report_ops
 from vaultwright.operators.measures import with_user_id
 from vaultwright.operators.validation import validate_feeds as validate
@@ -202,8 +202,9 @@ def _business(hub: HubSpec):
     return key.alias(_business_name(hub))
 
 
-def sat_with_keys(wh: Warehouse, sat: SatSpec, year: int | None = None) -> DataFrame:
-    """Satellite rows with their parent's business values."""
+def sat_with_keys(wh: Warehouse, sat: SatSpec, year: int | None = None, as_of: int | None = None) -> DataFrame:
+    """Satellite rows with their parent's business values: all, those of load ``year``, or
+    those of the loads up to ``as_of``."""
     parent = sat.parent
     if isinstance(parent, HubSpec):
         keys = wh.hub(parent).select(parent.pk, _business(parent))
@@ -211,7 +212,7 @@ def sat_with_keys(wh: Warehouse, sat: SatSpec, year: int | None = None) -> DataF
     else:
         keys = wh.link(parent).select(parent.pk, *[_business(h) for h in parent.hubs])
         business = [_business_name(h) for h in parent.hubs]
-    rows = wh.sat(sat)
+    rows = wh.sat(sat, as_of)
     if year is not None:
         rows = rows.where(F.col(PARTITION) == year)
     return rows.join(keys, sat.parent_pk).select(
@@ -273,6 +274,15 @@ sat_issue_details = _sat(telecom.SAT_ISSUE)
 sat_mdm_details = _sat(telecom.SAT_MDM)
 
 
+def satellite_as_of(spark: SparkSession, folder: str, sat: SatSpec = telecom.SAT_USER, cutoff: int = AS_OF_YEAR) -> DataFrame:
+    """Any satellite as it stood after the loads up to ``cutoff``; ``latest`` is 'Y' for all
+    rows that their parent's newest load until then stored, else 'N'."""
+    rows = sat_with_keys(vault(spark, folder), sat, as_of=cutoff)
+    newest = rows.groupBy(sat.parent_pk).agg(F.max("load_date").alias("newest"))
+    latest = F.when(F.col("load_date") == F.col("newest"), "Y").otherwise("N")
+    return rows.join(newest, sat.parent_pk).select(*rows.columns, latest.alias("latest"))
+
+
 def _load_year(spec, sat: SatSpec, year: int):
     def job(spark: SparkSession, folder: str) -> DataFrame:
         wh = vault(spark, folder)
@@ -459,6 +469,11 @@ def device_address_changes(spark: SparkSession, folder: str) -> DataFrame:
     return vault_views.device_address_changes(vault(spark, folder))
 
 
+def payment_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's payments allocated to their bills, oldest first, and what stays unpaid."""
+    return customers.payment_allocation(vault(spark, folder))
+
+
 def top_traffic_users(spark: SparkSession, folder: str) -> DataFrame:
     """The ten customers with the most traffic per year."""
     return audits.top_traffic_users(with_user_id(measures.traffic_by_user_year(vault(spark, folder))))
@@ -512,6 +527,16 @@ def monthly_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return audits.monthly_active_users(conform_traffic(spark, folder))
 
 
+def billing_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers are still billed in each month after their first bill, to measure churn."""
+    return customers.billing_retention(feed(spark, folder, telecom.BILLING))
+
+
+def address_holders(spark: SparkSession, folder: str) -> DataFrame:
+    """Which customer held each IP address from when to when, to answer abuse reports."""
+    return customers.address_holders(conform_traffic(spark, folder))
+
+
 def approx_monthly_active(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers and devices per month (HyperLogLog++, 1% deviation)."""
     return approx.approx_monthly_active(conform_traffic(spark, folder))

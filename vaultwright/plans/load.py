@@ -22,19 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright import telecom
+from vaultwright.functions.periods import year_range
 from vaultwright.operators.stage import hash_stage
 from vaultwright.operators.vault import (
-    current_fingerprints,
     dated_satellite_rows,
     new_hub_rows,
     new_link_rows,
-    next_fingerprints,
-    rows_outside,
+    new_satellite_rows,
 )
 from vaultwright.plans.concurrency import in_parallel
 from vaultwright.plans.warehouse import Warehouse
-from vaultwright.sources.store import PARTITION, append_rows, files_version, newest_partition_below, replace_partitions
-from vaultwright.specs import FeedSpec, SatSpec
+from vaultwright.sources.store import PARTITION, append_rows, files_version, replace_partitions
+from vaultwright.specs import FeedSpec, HubSpec, LinkSpec, SatSpec
 
 
 def typed_years(source: DataFrame, feed: FeedSpec, years: Iterable[int]) -> DataFrame:
@@ -78,24 +77,31 @@ def load_link(wh: Warehouse, feed: FeedSpec, years: Iterable[int]) -> None:
     append_rows(rows, wh.link_path(link))
 
 
-def load_hubs(wh: Warehouse, hubs, workers: int = 8) -> None:
-    """Append unseen keys to ``hubs`` from the link tables.
+def first_loaded(wh: Warehouse, link: LinkSpec, years: Iterable[int]) -> DataFrame:
+    """The rows that the loads of ``years`` brought to a link, with their ``load_year``. Every
+    load appends files of its own, so the range on the load date skips the other loads' rows."""
+    years = sorted(set(years))
+    year = F.year("load_date").cast("int")
+    rows = wh.link(link).where(year_range(F.col("load_date"), years[0], years[-1]))
+    return rows.withColumn(PARTITION, year).where(F.col(PARTITION).isin(years))
+
+
+def load_hubs(wh: Warehouse, feed_years: Mapping[str, Iterable[int]], workers: int = 8) -> None:
+    """Append unseen keys to the hubs of the given feed-years, from the links' rows of those years.
 
     Links carry every member key with the first load of its combination: a key first
     appears in the year of its earliest combination, so a hub never rescans the hashed
-    stores. Reading whole links (not only one load's new rows) also repairs a hub append
-    that stopped part-way. Hubs are independent and load concurrently.
+    stores. A repeated load finds its link rows again, which repairs a hub append that
+    stopped part-way. Hubs are independent and load concurrently.
     """
 
-    def hub_task(hub) -> None:
-        carriers = [link for link in telecom.LINKS if hub in link.hubs]
-        first_loads = [
-            wh.link(link).select(hub.pk, hub.key, F.year("load_date").cast("int").alias(PARTITION), "record_source")
-            for link in carriers
-        ]
-        append_rows(new_hub_rows(first_loads, wh.hub(hub), hub), wh.hub_path(hub))
+    def hub_task(hub: HubSpec) -> None:
+        carriers = [(telecom.FEEDS[n].link, years) for n, years in feed_years.items() if years and hub in telecom.FEEDS[n].hubs]
+        if carriers:
+            brought = [first_loaded(wh, link, years) for link, years in carriers]
+            append_rows(new_hub_rows(brought, wh.hub(hub), hub), wh.hub_path(hub))
 
-    in_parallel([lambda hub=hub: hub_task(hub) for hub in hubs], workers)
+    in_parallel([lambda hub=hub: hub_task(hub) for hub in telecom.HUBS], workers)
 
 
 def load_keys(wh: Warehouse, feed_years: Mapping[str, Iterable[int]], workers: int = 8) -> None:
@@ -104,7 +110,7 @@ def load_keys(wh: Warehouse, feed_years: Mapping[str, Iterable[int]], workers: i
     feed_years = {n: sorted(set(ys)) for n, ys in feed_years.items()}
     feeds = [telecom.FEEDS[n] for n in feed_years]
     in_parallel([lambda feed=feed: load_link(wh, feed, feed_years[feed.name]) for feed in feeds], workers)
-    load_hubs(wh, [h for h in telecom.HUBS if any(h in f.hubs for f in feeds)], workers)
+    load_hubs(wh, feed_years, workers)
 
 
 def dated_by_load(feed: FeedSpec, sat: SatSpec) -> bool:
@@ -112,35 +118,18 @@ def dated_by_load(feed: FeedSpec, sat: SatSpec) -> bool:
     return feed.year_column in sat.attributes
 
 
-def current_before(wh: Warehouse, sat: SatSpec, year: int) -> DataFrame:
-    """Each key's current fingerprints before load ``year``.
-
-    Read from the state the newest earlier load wrote (one row per key and current
-    fingerprint), so a load need not rescan the satellite's history; computed from the
-    history when that load wrote none, as when it stopped before its end.
-    """
-    newest = newest_partition_below(wh.spark, wh.state_path(sat), wh.state_schema(sat), year)
-    stored = newest_partition_below(wh.spark, wh.sat_path(sat), wh.sat(sat).schema, year)
-    if newest is not None and (stored is None or newest >= stored):
-        return wh.state(sat).where(F.col(PARTITION) == newest).select(sat.parent_pk, sat.hashdiff)
-    history = wh.sat(sat).select(sat.parent_pk, sat.hashdiff, "load_date", PARTITION)
-    return current_fingerprints(history, sat, year)
-
-
 def load_satellite_year(wh: Warehouse, feed: FeedSpec, sat: SatSpec, year: int) -> None:
     """Replace year ``year`` of ``sat`` with the rows load ``year`` adds.
 
-    A satellite judged against earlier loads also writes its state after the load: each
-    key's current fingerprints, which the next load reads instead of the history.
+    The satellite's own earlier years are all that a load is judged against, so this one
+    write is the whole load: nothing else can be left behind half done.
     """
     batch = _staged(wh, feed, [year])
     if dated_by_load(feed, sat):
-        replace_partitions(dated_satellite_rows(batch, sat), wh.sat_path(sat), [year])
-        return
-    replace_partitions(rows_outside(batch, current_before(wh, sat, year), sat, year), wh.sat_path(sat), [year])
-    added = wh.sat(sat).where(F.col(PARTITION) == year)
-    state = next_fingerprints(current_before(wh, sat, year), added, sat).withColumn(PARTITION, F.lit(int(year)))
-    replace_partitions(state, wh.state_path(sat), [year])
+        rows = dated_satellite_rows(batch, sat)
+    else:
+        rows = new_satellite_rows(batch, wh.sat(sat), sat, year)
+    replace_partitions(rows, wh.sat_path(sat), [year])
 
 
 def load_dated_satellite_years(wh: Warehouse, feed: FeedSpec, sat: SatSpec, years: Iterable[int]) -> None:
@@ -241,8 +230,7 @@ def backfill(
             )
 
         in_parallel([lambda name=name, years=years: pipeline(name, years) for name, years in feed_years.items()], workers)
-        feeds = [telecom.FEEDS[n] for n in feed_years]
-        step("hubs", lambda: load_hubs(wh, [h for h in telecom.HUBS if any(h in f.hubs for f in feeds)], workers))
+        step("hubs", lambda: load_hubs(wh, feed_years, workers))
     return run_id
 
 

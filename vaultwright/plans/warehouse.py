@@ -7,7 +7,6 @@
     <root>/hub/<hub>/                    append-only
     <root>/link/<link>/                  append-only
     <root>/sat/<sat>/load_year=Y/        rows added by load Y
-    <root>/state/<sat>/load_year=Y/      each key's current fingerprints after load Y
     <root>/mart/dim_<name>/              append-only dimensions
     <root>/mart/fact/report_year=Y/      facts of report year Y
     <root>/_ledger/                      finished units of work
@@ -54,9 +53,6 @@ class Warehouse:
     def sat_path(self, sat: SatSpec) -> str:
         return f"{self.root}/sat/{sat.table}"
 
-    def state_path(self, sat: SatSpec) -> str:
-        return f"{self.root}/state/{sat.table}"
-
     def mart_path(self, name: str) -> str:
         return f"{self.root}/mart/{name}"
 
@@ -86,9 +82,6 @@ class Warehouse:
         hashed = {f.name: f for feed in telecom.FEEDS.values() for f in self.hashed_schema(feed).fields}
         return with_partition(StructType([StructField(c, hashed[c].dataType) for c in sat.columns]))
 
-    def state_schema(self, sat: SatSpec) -> StructType:
-        return with_partition(StructType([StructField(sat.parent_pk, _STR), StructField(sat.hashdiff, _STR)]))
-
     # readers
     def ods(self, feed: FeedSpec) -> DataFrame:
         return read_table(self.spark, self.ods_path(feed), with_partition(feed.conformed_schema))
@@ -104,9 +97,6 @@ class Warehouse:
         df = read_table(self.spark, self.link_path(link), self.link_schema(link))
         return _as_of(df, as_of)
 
-    def state(self, sat: SatSpec) -> DataFrame:
-        return read_table(self.spark, self.state_path(sat), self.state_schema(sat))
-
     def sat(self, sat: SatSpec, as_of: int | None = None) -> DataFrame:
         df = read_table(self.spark, self.sat_path(sat), self.sat_schema(sat))
         return df if as_of is None else df.where(F.col(PARTITION) <= as_of)

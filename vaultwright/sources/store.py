@@ -72,16 +72,6 @@ def files_version(spark: SparkSession, paths: str | list[str], pattern: str = ""
     return f"{row.n}:{row.state}"
 
 
-def newest_partition_below(spark: SparkSession, path: str, schema: StructType, bound: int, column: str = PARTITION) -> int | None:
-    """The greatest partition value below ``bound`` that holds files, from a listing of
-    the table's partition folders (meant for small tables)."""
-    data_schema = StructType([f for f in schema.fields if f.name != column])
-    folder = re.compile(rf"/{re.escape(column)}=(-?\d+)/")
-    found = {int(m.group(1)) for f in read_table(spark, f"{path}/{column}=*", data_schema).inputFiles() if (m := folder.search(f))}
-    below = [v for v in found if v < bound]
-    return max(below) if below else None
-
-
 def replace_partitions(
     df: DataFrame, path: str, values: list[int] | tuple[int, ...], column: str = PARTITION
 ) -> None:
