@@ -10,6 +10,7 @@ import functools
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from vaultwright.llm.hashing import slices, word_hashes
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000  # some 40 bytes each
+JOINED_WORDS = 10_000  # encoded as one text
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -35,8 +37,8 @@ class WordEncoder:
     """Encodes texts by encoding each distinct word once.
 
     Exact for tokenizers that split at white space and drop it. The words' token ids lie end
-    to end in one array. The first ``CACHED_WORDS`` words are remembered, which takes in the
-    frequent ones; later ones are encoded wherever they occur.
+    to end in one array. The first ``CACHED_WORDS`` words are remembered by their hashes, in
+    ascending order, which takes in the frequent ones; later ones are encoded wherever they occur.
     """
 
     def __init__(self, tokenizer: str) -> None:
@@ -44,7 +46,7 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._known: dict[int, int] = {}
+        self._known, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self._ids, self._starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -54,21 +56,25 @@ class WordEncoder:
         # One text of all words costs a fraction of as many texts; offsets tell the words apart.
         found = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
         starts = np.cumsum([0, *(len(word) + 1 for word in words[:-1])])
-        places = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+        places = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(found.ids))[::2]
         owners = np.searchsorted(starts, places, side="right") - 1
         return np.array(found.ids, np.int32), np.bincount(owners, minlength=len(words))
 
     def _distinct(self, hashes: np.ndarray, spans: np.ndarray, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """An array of ids, and where in it each of these distinct words starts and ends."""
-        keys = hashes.tolist()
-        places = np.array([self._known.get(key, -1) for key in keys], np.int64)
-        new = np.flatnonzero(places < 0)
-        ids, lengths = self._encoded([data[a:b].decode() for a, b in spans[new].tolist()])
+        """An array of ids, and where in it each of these words, distinct and in order of hash,
+        starts and ends."""
+        at = self._known.searchsorted(hashes)
+        places = np.append(self._places, -1)[at]
+        new = np.flatnonzero((places < 0) | (np.append(self._known, np.uint64(0))[at] != hashes))
+        parts = [spans[new[i : i + JOINED_WORDS]].tolist() for i in range(0, max(len(new), 1), JOINED_WORDS)]
+        encoded = [self._encoded([data[a:b].decode() for a, b in part]) for part in parts]
+        ids, lengths = (np.concatenate(arrays) for arrays in zip(*encoded, strict=True))
         ends = self._starts[-1] + np.cumsum(lengths)
         all_ids, all_starts = np.concatenate([self._ids, ids]), np.concatenate([self._starts, ends])
         places[new] = len(self._starts) - 1 + np.arange(len(new))
         if len(self._known) < CACHED_WORDS:
-            self._known.update((keys[i], int(places[i])) for i in new)
+            self._known = np.insert(self._known, at[new], hashes[new])
+            self._places = np.insert(self._places, at[new], places[new])
             self._ids, self._starts = all_ids, all_starts
         return all_ids, all_starts[places], all_starts[places + 1]
 
