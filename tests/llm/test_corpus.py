@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vaultwright.llm import archives, curriculum, decontamination, jaccard, language, logbilinear, repetition, rules, substrings, tokens
+from vaultwright.llm import archives, curriculum, decontamination, exchange, jaccard, language, logbilinear, repetition, rules, substrings, tokens
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -163,11 +163,20 @@ def test_models_on_held_out_rows(spark):
 
 def test_language_model_is_normalised(docs, empty):
     random = np.random.default_rng(1)
-    samples = random.integers(1, 1 << 60, 50).astype(np.uint64)[random.integers(0, 50, (2000, logbilinear.CONTEXT + 1))]
-    model = logbilinear.fitted(samples, epochs=1)
-    places = np.full(len(model.outputs), 0)
-    assert np.exp(model.log_odds(np.arange(len(model.outputs)), places)).sum() == pytest.approx(1, abs=1e-4)
+    keys = np.unique(random.integers(1, 1 << 60, 900).astype(np.uint64))
+    model = logbilinear.untrained(keys, random.integers(1, 50, len(keys)), np.ones(logbilinear.ENDINGS), 9)
+    size, end = model.firsts[-1], model.firsts[-1] - 1
+    model.learn(np.append([end] * logbilinear.CONTEXT, random.integers(0, size, 2000)), np.arange(2000) + logbilinear.CONTEXT)
+    every = np.column_stack([np.tile(random.integers(0, size, logbilinear.CONTEXT), (size, 1)), np.arange(size)])
+    places = np.arange(size) * every.shape[1] + logbilinear.CONTEXT
+    assert np.exp(model.log_odds(every.ravel(), places)).sum() == pytest.approx(1, abs=1e-4)
     found = {r.doc_id: r for r in logbilinear.scored(docs, F.col("doc_id") != 2).collect()}
     assert found[14].n_tokens == found[15].n_tokens == 1 and found[14].n_known == 1
     assert found[1].train_tokens == sum(len(split(t)) + 1 for i, t in texts() if i != 2)
     assert logbilinear.scored(empty, F.lit(True)).count() == 0
+
+
+def test_language_model_learns_from_every_position(spark):
+    rows = spark.range(2000).select(F.repeat(F.lit("a b c d "), 50).alias("text"), (F.col("id") % 4 > 0).alias("training"))
+    model = logbilinear.untrained(np.zeros(0, np.uint64), np.zeros(0, int), np.ones(logbilinear.ENDINGS), 1)
+    assert logbilinear.taught(model, exchange.written_blocks(rows, "text")).learned == 1500 * 201

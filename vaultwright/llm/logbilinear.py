@@ -1,13 +1,15 @@
 """Language-model scores from a log-bilinear neural model.
 
 The words before a token predict a vector: the sum of their embeddings, each weighed by its
-distance. Its product with every output vector, put through a softmax, gives the odds of the
-next class. The most frequent words are a class each; all others share classes by their
-ending, within which a word's odds follow its count. So every word has a probability, unseen
-ones included, and all of them sum to one.
-
-Counts cover the whole training text. The vectors are trained in numpy by noise-contrastive
-estimation on positions drawn evenly from it, which spares the softmax until scoring.
+distance. Its product with the output vectors, put through a softmax, gives first the odds of
+the next word's class, then those of the word within its class. The most frequent words are a
+class each; all others share classes by their ending. Words too rare for vectors of their own
+have common ones for each ending, within which a word's odds follow its count. So every word
+has a probability, unseen ones included, and all of them sum to one.
+
+Counts and vectors come from the whole training text. Tasks start from the same vectors, learn
+from every position of their share of the text in numpy, and the mean of what they learned,
+weighed by positions, is the model.
 """
 
 from __future__ import annotations
@@ -26,7 +28,13 @@ from vaultwright.llm.hashing import Words, mixed, slices, translated, word_hashe
 ENDINGS = 128
 FREQUENT = 127
 CONTEXT = 8
-POSITIONS = 300_000
+DIMENSIONS = 16
+LEAST = 16  # occurrences that a word needs for vectors of its own; more in a large corpus
+CLASS_WORDS = 256
+BATCH = 1 << 15
+START_BLOCKS = 8
+PIECE = 1 << 16
+_CACHED = 1 << 17  # odds worked on at a time
 _LOWER = bytes(range(256)).lower()
 _END = np.uint64(0)  # stands for the end of a text, and for what precedes its start
 
@@ -40,108 +48,195 @@ def word_keys(words: Words) -> np.ndarray:
     return words.hashes & ~np.uint64(ENDINGS - 1) | ending
 
 
-def _sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The keys of all texts, each followed by an end, where each text starts, and for every
-    token its place in its text."""
-    words = word_hashes(texts, fold_case=True)
-    offsets = words.offsets + np.arange(len(words.offsets))
-    keys = np.full(offsets[-1], _END)
-    keys[np.arange(len(words.hashes)) + words.text_of_word()] = word_keys(words)
-    return keys, offsets, np.arange(len(keys)) - np.repeat(offsets[:-1], np.diff(offsets))
+def endings(keys: np.ndarray) -> np.ndarray:
+    return (keys % np.uint64(ENDINGS)).astype(np.int64)
 
 
-def _context(tokens: np.ndarray, places: np.ndarray, distance: int, end: int) -> np.ndarray:
-    """The token ``distance`` before each, or ``end`` before the start of its text."""
-    return np.where(places >= distance, np.roll(tokens, distance), end)
+def _sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of all texts with ``CONTEXT`` ends before, between and behind them, where each
+    text's tokens start, and the places of all tokens: the words and one end for each text."""
+    words = word_hashes(texts, fold_case=True)
+    number = np.arange(len(words.offsets))
+    keys = np.full(words.offsets[-1] + CONTEXT * len(number), _END)
+    is_token = np.zeros(len(keys), bool)
+    places = np.arange(len(words.hashes)) + CONTEXT * (words.text_of_word() + 1)
+    keys[places] = word_keys(words)
+    is_token[places] = True
+    is_token[(words.offsets + CONTEXT * number)[1:]] = True
+    return keys, words.offsets + number, np.flatnonzero(is_token)
 
 
 @dataclass
 class LogBilinear:
-    """``frequent``: keys of the words that are a class each, ascending. Classes: these, then
-    endings, then the end. ``inputs``, ``outputs``: a vector per class; ``distances``: weights
-    per distance."""
-
-    frequent: np.ndarray
-    inputs: np.ndarray
-    distances: np.ndarray
-    outputs: np.ndarray
-    bias: np.ndarray
-
-    def classes(self, keys: np.ndarray) -> np.ndarray:
-        found = (keys % np.uint64(ENDINGS)).astype(np.int64) + len(self.frequent)
-        if len(self.frequent):
-            at = np.minimum(np.searchsorted(self.frequent, keys), len(self.frequent) - 1)
-            found = np.where(self.frequent[at] == keys, at, found)
-        return np.where(keys == _END, len(self.frequent) + ENDINGS, found)
-
-    def log_odds(self, classes: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each class's probability after the ones before it."""
-        end = len(self.outputs) - 1
-        found = np.empty(len(classes))
-        expected = np.zeros((len(classes), self.inputs.shape[1]), np.float32)
-        for distance in range(1, CONTEXT + 1):
-            expected += (self.inputs * self.distances[distance - 1])[_context(classes, places, distance, end)]
-        for i in range(0, len(classes), 2048):
-            logits = expected[i : i + 2048] @ self.outputs.T
-            logits += self.bias
-            own = logits[np.arange(len(logits)), classes[i : i + 2048]]
-            top = logits.max(axis=1, keepdims=True)
-            logits -= top
-            np.exp(logits, out=logits)
-            found[i : i + 2048] = own - top[:, 0] - np.log(logits.sum(axis=1))
+    """``keys``: the words with vectors of their own, ascending, and ``ids``, their numbers.
+    ``rare``: the number of each ending's other words; the end has the last. A class is a run of
+    numbers from one of ``firsts`` to the next. ``state``: all weights, then the sums of their
+    squared slopes. ``learned``: the positions that the last pass learned from."""
+
+    keys: np.ndarray
+    ids: np.ndarray
+    rare: np.ndarray
+    firsts: np.ndarray
+    state: np.ndarray
+    learned: int = 0
+
+    def parts(self, row: int) -> list[np.ndarray]:
+        """Views of the state: a vector per number, weights per distance, then a vector for each
+        class and each number, whose last place is a bias."""
+        size = self.firsts[-1]
+        shapes = [(size, DIMENSIONS), (CONTEXT, DIMENSIONS), (len(self.firsts) - 1 + size, DIMENSIONS + 1)]
+        cuts = np.cumsum([np.prod(shape) for shape in shapes])[:-1]
+        return [part.reshape(shape) for part, shape in zip(np.split(self.state[row], cuts), shapes, strict=True)]
+
+    def numbers(self, keys: np.ndarray) -> np.ndarray:
+        found = self.rare[endings(keys)]
+        if len(self.keys):
+            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            found = np.where(self.keys[at] == keys, self.ids[at], found)
+        return np.where(keys == _END, self.firsts[-1] - 1, found)
+
+    def _choices(self, tokens: np.ndarray) -> Iterator[tuple[slice | np.ndarray, slice, np.ndarray]]:
+        """The choices that lead to some tokens: which tokens, among what, and the one made."""
+        n_classes = len(self.firsts) - 1
+        classes = np.repeat(np.arange(n_classes), np.diff(self.firsts))[tokens]
+        step = max(_CACHED // n_classes, 1)
+        for i in range(0, len(tokens), step):
+            yield slice(i, i + step), slice(0, n_classes), classes[i : i + step]
+        order = np.argsort(classes, kind="stable")
+        edges = np.searchsorted(classes[order], np.arange(n_classes + 1))
+        for c in np.flatnonzero((np.diff(edges) > 0) & (np.diff(self.firsts) > 1)):
+            step = _CACHED // CLASS_WORDS
+            for i in range(edges[c], edges[c + 1], step):
+                rows = order[i : min(i + step, edges[c + 1])]
+                yield rows, slice(n_classes + self.firsts[c], n_classes + self.firsts[c + 1]), tokens[rows] - self.firsts[c]
+
+    def _batches(self, numbers: np.ndarray, places: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Runs of tokens, with the numbers from ``CONTEXT`` before the first on and the places
+        of the tokens behind those."""
+        for i in range(0, len(places), BATCH):
+            run = places[i : i + BATCH]
+            yield slice(i, i + BATCH), numbers[run[0] - CONTEXT : run[-1] + 1], run - run[0]
+
+    def log_odds(self, numbers: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The natural logarithm of the probability of the tokens at ``places``, each after the
+        ``CONTEXT`` numbers before it."""
+        inputs, distances, outputs = self.parts(0)
+        found = np.zeros(len(places))
+        for run, near, at in self._batches(numbers, places):
+            expected = _with_one(_expected(inputs[near], distances)[at])
+            for rows, among, own in self._choices(near[at + CONTEXT]):
+                _, total, chosen = _softmax(expected[rows], outputs[among], own)
+                found[run][rows] += chosen - np.log(total)
         return found
 
-
-def _added(size: int, places: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The sum of the rows for each of ``size`` places."""
-    chosen = np.zeros((size, len(places)), np.float32)
-    chosen[places, np.arange(len(places))] = 1
-    return chosen @ rows
+    def learn(self, numbers: np.ndarray, places: np.ndarray, rate: float = 0.1) -> None:
+        """Moves the weights towards the tokens at ``places``, a step (AdaGrad) per batch."""
+        weights, squares = self.parts(0), self.parts(1)
+        inputs, distances, outputs = weights
+        for _, near, at in self._batches(numbers, places):
+            seen = inputs[near]
+            expected = _expected(seen, distances)
+            asked = _with_one(expected[at])
+            back, to_outputs = np.zeros_like(asked), np.zeros_like(outputs)
+            for rows, among, own in self._choices(near[at + CONTEXT]):
+                odds, total, _ = _softmax(asked[rows], outputs[among], own)
+                odds[np.arange(len(own)), own] -= total
+                to_outputs[among] += odds.T @ (asked[rows] / total[:, None])
+                back[rows] += odds @ outputs[among] / total[:, None]
+            slope = np.zeros_like(expected)
+            slope[at] = back[:, :-1]
+            to_seen, to_distances = np.zeros_like(seen), np.zeros_like(distances)
+            for k in range(1, CONTEXT + 1):
+                before = slice(CONTEXT - k, len(seen) - k)
+                to_seen[before] += slope * distances[k - 1]
+                to_distances[k - 1] = np.einsum("td,td->d", seen[before], slope)
+            order = np.argsort(near)
+            used, first = np.unique(near[order], return_index=True)
+            slopes = [np.add.reduceat(to_seen[order], first), to_distances, to_outputs]
+            for x, square, step, where in zip(weights, squares, slopes, [used, ..., ...], strict=True):
+                step /= len(at)
+                square[where] += step**2
+                x[where] -= rate * step / np.sqrt(square[where] + 1e-12)
+
+
+def _expected(seen: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    """The vector predicted for every place but the first ``CONTEXT``."""
+    found = np.zeros((len(seen) - CONTEXT, seen.shape[1]), np.float32)
+    for k in range(1, CONTEXT + 1):
+        found += seen[CONTEXT - k : len(seen) - k] * distances[k - 1]
+    return found
+
+
+def _with_one(rows: np.ndarray) -> np.ndarray:
+    """The rows with a 1 behind, which the biases are multiplied with."""
+    return np.concatenate([rows, np.ones((len(rows), 1), np.float32)], axis=1)
+
+
+def _softmax(expected: np.ndarray, outputs: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The odds of all choices, their sum, and the logarithm of each row's own."""
+    odds = expected @ outputs.T
+    odds -= odds.max(axis=1, keepdims=True)
+    chosen = odds[np.arange(len(own)), own]
+    np.exp(odds, out=odds)
+    return odds, odds.sum(axis=1), chosen
+
+
+def untrained(keys: np.ndarray, counts: np.ndarray, rare_tokens: np.ndarray, n_texts: int, seed: int = 1) -> LogBilinear:
+    """A model that knows only counts: of the words with vectors of their own (``keys``
+    ascending), of each ending's other words, and of texts."""
+    order = np.lexsort((keys, -counts))
+    frequent, others = order[:FREQUENT], order[FREQUENT:]
+    others = others[np.argsort(endings(keys[others]), kind="stable")]
+    # An ending's words, the most frequent first, fill classes of CLASS_WORDS.
+    ending = endings(keys[others])
+    rank = np.arange(len(others)) - np.searchsorted(ending, ending)
+    starts = np.flatnonzero(rank % CLASS_WORDS == 0) + len(frequent)
+    firsts = np.concatenate([np.arange(len(frequent)), starts, np.arange(ENDINGS + 2) + len(keys)])
+    order = np.concatenate([frequent, others])
+    ids = np.empty(len(keys), np.int64)
+    ids[order] = np.arange(len(keys))
+    size = firsts[-1] * (2 * DIMENSIONS + 1) + (len(firsts) - 1) * (DIMENSIONS + 1) + CONTEXT * DIMENSIONS
+    model = LogBilinear(keys, ids, np.arange(ENDINGS) + len(keys), firsts, np.zeros((2, size), np.float32))
+    inputs, distances, outputs = model.parts(0)
+    random = np.random.default_rng(seed)
+    inputs[:], outputs[:] = random.normal(0, 0.1, inputs.shape), random.normal(0, 0.1, outputs.shape)
+    distances[:] = 0.5
+    shares = np.concatenate([counts[order], rare_tokens, [n_texts]]) + 0.5
+    sums = np.add.reduceat(shares, firsts[:-1])
+    outputs[:, -1] = np.log(np.concatenate([sums / sums.sum(), shares / np.repeat(sums, np.diff(firsts))]))
+    return model
 
 
-def fitted(samples: np.ndarray, dimensions: int = 16, noise: int = 64, epochs: int = 4, seed: int = 1) -> LogBilinear:
-    """A model from sampled positions: rows of a key and the ``CONTEXT`` keys before it."""
-    random = np.random.default_rng(seed)
-    words, counts = np.unique(samples[:, 0][samples[:, 0] != _END], return_counts=True)
-    frequent = np.sort(words[np.lexsort((words, -counts))[:FREQUENT]])
-    size = len(frequent) + ENDINGS + 1
-    inputs, outputs = random.normal(0, 0.1, (2, size, dimensions)).astype(np.float32)
-    model = LogBilinear(frequent, inputs, np.full((CONTEXT, dimensions), 0.5, np.float32), outputs, np.zeros(size, np.float32))
-    if not len(samples):
+def taught(model: LogBilinear, blocks: DataFrame) -> LogBilinear:
+    """The model after one pass over the training texts of all blocks: the mean of what the
+    tasks made of it, weighed by their positions. The mean is taken in pieces on the executors."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = LogBilinear(model.keys, model.ids, model.rare, model.firsts, model.state.copy())
+        n, name = 0, -1
+        for block, rows, _ in exchange.opened(batches):
+            for part in slices(rows.filter(rows["training"]), "text"):
+                keys, _, places = _sequence(part["text"])
+                own.learn(own.numbers(keys), places)
+                n, name = n + len(places), block
+        if n:
+            state = own.state.ravel()
+            for i in range(0, len(state), PIECE):
+                yield pa.RecordBatch.from_pydict({"piece": [i // PIECE], "task": [name], "n": [n], "state": [state[i : i + PIECE].tobytes()]})
+
+    def mean(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("task")
+        total, n = 0.0, 0
+        for weight, state in zip(rows["n"].to_pylist(), rows["state"], strict=True):
+            total, n = total + weight * np.frombuffer(state.as_buffer(), np.float32).astype(float), n + weight
+        return pa.table({"piece": rows["piece"][:1], "n": [n], "state": [(total / n).astype(np.float32).tobytes()]})
+
+    pieces = blocks.mapInArrow(learn, "piece long, task long, n long, state binary")
+    pieces = pieces.groupBy("piece").applyInArrow(mean, "piece long, n long, state binary").collect()
+    if not pieces:
         return model
-    classes = model.classes(samples.ravel()).reshape(samples.shape)
-    shares = np.bincount(classes[:, 0], minlength=size) + 0.5
-    shares = shares / shares.sum()
-    model.bias = np.log(shares).astype(np.float32)
-    weights = [model.inputs, model.distances, model.outputs, model.bias]
-    means, squares = [np.zeros_like(x) for x in weights], [np.zeros_like(x) for x in weights]
-    batches = max(1, len(classes) // 512)
-    total, step = epochs * batches, 0
-    for _ in range(epochs):
-        for rows in np.array_split(random.permutation(len(classes)), batches):
-            target, context = classes[rows, 0], classes[rows, 1:]
-            others = random.choice(size, noise, p=shares)
-            seen = model.inputs[context]
-            expected = (seen * model.distances).sum(axis=1)
-            # How far the model thinks a class comes from the text rather than from the noise.
-            right = (expected * model.outputs[target]).sum(axis=1) + model.bias[target] - np.log(noise * shares[target]).astype(np.float32)
-            wrong = expected @ model.outputs[others].T + model.bias[others] - np.log(noise * shares[others]).astype(np.float32)
-            right, wrong = 1 / (1 + np.exp(-right)) - 1, 1 / (1 + np.exp(-wrong))
-            back = right[:, None] * model.outputs[target] + wrong @ model.outputs[others]
-            slopes = [
-                sum(_added(size, context[:, k], back * model.distances[k]) for k in range(CONTEXT)),
-                np.einsum("bcd,bd->cd", seen, back),
-                _added(size, target, right[:, None] * expected) + _added(size, others, wrong.T @ expected),
-                _added(size, target, right) + _added(size, others, wrong.sum(axis=0)),
-            ]
-            step += 1
-            rate = 0.02 * (1 - step / (total + 1))
-            for x, slope, mean, square in zip(weights, slopes, means, squares, strict=True):
-                slope = slope / len(rows)
-                mean += 0.1 * (slope - mean)
-                square += 0.01 * (slope**2 - square)
-                x -= (rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
-    return model
+    state = np.frombuffer(b"".join(bytes(row.state) for row in sorted(pieces, key=lambda row: row.piece)), np.float32)
+    return LogBilinear(model.keys, model.ids, model.rare, model.firsts, state.reshape(model.state.shape), pieces[0].n)
 
 
 def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -161,55 +256,58 @@ def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col:
         keys, at = np.unique(word_keys(words), return_inverse=True)
         return keys, np.bincount(at[counted], minlength=len(keys))
 
-    def by_ending(keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        """Distinct training words and their total for each ending."""
-        ending = (keys % np.uint64(ENDINGS)).astype(np.int64)
-        return np.concatenate([np.bincount(ending, w, ENDINGS) for w in (totals > 0, totals)]).astype(np.int64)
-
-    blocks = exchange.written_blocks(docs, "text")
-    blocks = exchange.totals(blocks, count, "held", lambda n: n, summary=by_ending)
-    facts = np.array(exchange.summed(blocks, "held") or [0] * (2 * ENDINGS), np.int64)
-    distinct, tokens = facts[:ENDINGS], facts[ENDINGS:]
+    def facts(keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """Distinct training words and their total for each ending, then the words that may get
+        vectors of their own, then their totals."""
+        sums = [np.bincount(endings(keys), w, ENDINGS).astype(np.int64) for w in (totals > 0, totals)]
+        often = totals >= LEAST
+        return np.concatenate([*sums, keys[often].view(np.int64), totals[often]])
+
+    stored = exchange.written_blocks(docs, "text")
+    blocks = exchange.totals(stored, count, "held", lambda n: n, summary=facts)
+    sums = blocks.withColumn("held_summary", F.transform("held_summary", lambda x: F.slice(x, 1, 2 * ENDINGS)))
+    sums = np.array(exchange.summed(sums, "held") or [0] * (2 * ENDINGS), np.int64)
+    distinct, tokens = sums[:ENDINGS], sums[ENDINGS:]
     n_texts = docs.where("training").count()
     n_tokens, n_distinct = int(tokens.sum()) + n_texts, int(distinct.sum()) + (n_texts > 0)
-    share = min(1.0, POSITIONS / max(n_tokens, 1))
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, rows, (held,) in exchange.opened(batches, ("held", np.int64)):
-            known = np.unique(word_keys(word_hashes(rows["text"], fold_case=True)))
-            rows = rows.filter(rows["training"])
-            keys, _, places = _sequence(rows["text"])
-            lot = mixed(np.arange(len(keys), dtype=np.uint64) + mixed(np.array([block + 1], np.uint64)))
-            drawn = np.flatnonzero(lot <= np.uint64(min(int(share * 2**64), 2**64 - 1)))
-            before = [_context(keys, places, k, _END)[drawn] for k in range(1, CONTEXT + 1)]
-            total = np.append(held, 0)[np.searchsorted(known, keys[drawn])].astype(np.uint64)
-            yield pa.RecordBatch.from_pydict({"block": [block], "sample": [np.stack([total, keys[drawn], *before], axis=1).tobytes()]})
-
-    samples = blocks.mapInArrow(draw, "block long, sample binary").collect()
-    samples = b"".join(bytes(row["sample"]) for row in sorted(samples, key=lambda row: row.block))
-    samples = np.frombuffer(samples, np.uint64).reshape(-1, CONTEXT + 2)
-    model = fitted(samples[:, 1:])
-
-    # What the frequent words leave for the other words of their endings.
-    drawn, first = np.unique(samples[:, 1], return_index=True)
-    frequent = samples[first[np.searchsorted(drawn, model.frequent)], 0].astype(np.int64)
-    ending = (model.frequent % np.uint64(ENDINGS)).astype(np.int64)
-    rare_tokens = tokens - np.bincount(ending, frequent, ENDINGS).astype(np.int64)
-    rare_distinct = distinct - np.bincount(ending, minlength=ENDINGS)
+    # The number of words with vectors grows about with the root of the corpus.
+    least = max(LEAST, int(n_tokens**0.5 / 100))
+
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch["facts"]:
+                keys, totals = row.values.to_numpy()[2 * ENDINGS :].reshape(2, -1)
+                yield pa.RecordBatch.from_pydict({"key": keys[totals >= least], "n": totals[totals >= least]})
+
+    words = blocks.select(F.explode("held_summary").alias("facts")).mapInArrow(common, "key long, n long").toArrow()
+    keys, counts = words["key"].to_numpy().view(np.uint64), words["n"].to_numpy()
+    order = np.lexsort((keys, -counts))[:FREQUENT]
+    order = order[np.argsort(keys[order])]
+    keys, counts = keys[order], counts[order]
+    rare_tokens = tokens - np.bincount(endings(keys), counts, ENDINGS).astype(np.int64)
+    rare_distinct = distinct - np.bincount(endings(keys), minlength=ENDINGS)
+
+    # A few blocks in one task give all tasks a common start, without which a mean says little.
+    model = untrained(keys, counts, rare_tokens, n_texts)
+    model = taught(model, stored.orderBy(F.xxhash64("block")).limit(START_BLOCKS))
+    model = taught(model, stored)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows, (held,) in exchange.opened(batches, ("held", np.int64)):
             known = np.unique(word_keys(word_hashes(rows["text"], fold_case=True)))
             for part in slices(rows, "text"):
                 keys, offsets, places = _sequence(part["text"])
+                numbers = model.numbers(keys)
+                found = model.log_odds(numbers, places) / np.log(10)
+                keys, numbers = keys[places], numbers[places]
                 is_end = keys == _END
                 counts = np.full(len(keys), n_texts)
                 counts[~is_end] = held[np.searchsorted(known, keys[~is_end])]
                 base = np.log10((counts + 0.5) / (n_tokens + 0.5 * (n_distinct + 1)))
-                classes = model.classes(keys)
-                found = model.log_odds(classes, places) / np.log(10)
-                rare = np.flatnonzero((classes >= len(model.frequent)) & ~is_end)
-                ending = (keys[rare] % np.uint64(ENDINGS)).astype(np.int64)
+                ending = endings(keys)
+                rare = np.flatnonzero((numbers == model.rare[ending]) & ~is_end)
+                ending = ending[rare]
                 found[rare] += np.log10((counts[rare] + 0.5) / (rare_tokens[ending] + 0.5 * (rare_distinct[ending] + 1)))
                 yield pa.RecordBatch.from_pydict(
                     {
