@@ -149,6 +149,19 @@ def test_mix_meets_targets(spark, empty):
     assert curriculum.mixed_sources(empty.withColumn("source", F.lit("a"))).count() == 0
 
 
+def test_mix_fills_targets_around_long_documents(spark):
+    sizes = [100] * 400 + [30_000] * 3 + [7, 5, 3, 2, 1] * 4
+    rows = [(i, "w " * n, source) for source in "ab" for i, n in enumerate(sizes, 1000 * (source == "b"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = curriculum.mixed_sources(docs, lambda place, time: np.full(len(time), [1.0, 3.0][place])).collect()
+    for part in ([r for r in mix if r.doc_id < 1000], [r for r in mix if r.doc_id >= 1000]):
+        gap = part[0].target - sum(r.taken for r in part)
+        least = min(r.copies for r in part)
+        assert 0 <= gap < min((r.size for r in part if r.copies == least), default=1)
+        last = sorted(r.positions[-1] for r in part if r.copies > least)
+        assert len(set(last)) == len(last)
+
+
 def test_models_on_held_out_rows(spark):
     folder = Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
     docs, labels = (spark.read.parquet(str(folder / f"{name}.parquet")) for name in ("documents", "labels"))

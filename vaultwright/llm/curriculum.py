@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultwright.llm.scratch import written
@@ -52,6 +52,53 @@ def word_count(text: str):
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")
 
 
+def with_words_ahead(docs: DataFrame, name: str, words: Column, *order: str) -> DataFrame:
+    """``docs`` with the sum of ``words`` over those before each in its source's queue: totals of
+    runs, then within runs."""
+    before = Window.partitionBy("source").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    totals = docs.groupBy("source", "run").agg(F.sum(words).alias("words"))
+    totals = totals.select(F.col("source").alias("s"), F.col("run").alias("r"), F.coalesce(F.sum("words").over(before), F.lit(0)).alias("ahead"))
+    within = Window.partitionBy("source", "run").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    docs = docs.withColumn(name, F.coalesce(F.sum(words).over(within), F.lit(0)))
+    docs = docs.join(totals, F.col("source").eqNullSafe(F.col("s")) & (F.col("run") == F.col("r")))
+    return docs.withColumn(name, F.col(name) + F.col("ahead")).drop("s", "r", "ahead")
+
+
+def filled(queue: DataFrame, rests: dict[str | None, float]) -> DataFrame:
+    """``queue`` with ``extra``: whether a document is taken once more to fill its source's rest.
+
+    Each document in turn is taken if it fits what is left, so in the end no other one fits.
+    All up to the first that does not fit are found at once; the search goes on behind it among
+    those that still fit, which needs few rounds, as what is left shrinks with each.
+    """
+    spark = queue.sparkSession
+    stretches: list[tuple] = []
+    left = {source: (0, rest) for source, rest in rests.items() if rest >= 1}
+    while left:
+        gaps = spark.createDataFrame([(source, start, gap) for source, (start, gap) in left.items()], "g string, start long, gap double")
+        fits = queue.join(F.broadcast(gaps), F.col("source").eqNullSafe(F.col("g")))
+        fits = fits.where((F.col("queued") >= F.col("start")) & (F.col("size") > 0) & (F.col("size") <= F.col("gap")))
+        fits = with_words_ahead(fits, "before", F.col("size"), "queued")
+        taken = F.col("before") + F.col("size") <= F.col("gap")
+        found = fits.groupBy("source").agg(F.sum(F.when(taken, F.col("size"))).alias("words"), F.min(F.when(~taken, F.col("queued"))).alias("stop")).collect()
+        after = {}
+        for row in found:
+            start, gap = left[row.source]
+            stretches.append((row.source, start, row.stop, gap))
+            if row.stop is not None and gap - row.words >= 1:
+                after[row.source] = (row.stop, gap - row.words)
+        left = after
+    taken = spark.createDataFrame(stretches, "g string, start long, stop long, gap double")
+    taken = taken.groupBy("g").agg(F.collect_list(F.struct("start", "stop", "gap")).alias("stretches"))
+    queue = queue.join(F.broadcast(taken), F.col("source").eqNullSafe(F.col("g")), "left")
+
+    def fits_in(x: Column) -> Column:
+        return (F.col("queued") >= x.start) & (F.col("queued") < F.coalesce(x.stop, F.lit(2**63 - 1))) & (F.col("size") <= x.gap)
+
+    extra = F.when(F.col("size") > 0, F.coalesce(F.exists("stretches", fits_in), F.lit(False))).otherwise(F.col("queued") < F.col("rest"))
+    return queue.withColumn("extra", extra).drop("g", "stretches")
+
+
 def mixed_sources(
     docs: DataFrame,
     schedule: Schedule = rising_and_falling,
@@ -65,9 +112,8 @@ def mixed_sources(
     Sources take their places by code point, NULL last. Returns a row per row of ``docs``:
     the id, ``size`` in words, ``source_size``, the source's ``target``, ``copies`` (at most
     ``repeats``), ``taken`` (``copies`` * ``size``) and ``positions``, a number from 0 to 1 for
-    each copy. Only whole documents are taken; what the random order leaves short of a target
-    is filled with the largest documents that fit. The same input gives the same mix. One row
-    per source reaches the driver.
+    each copy. Only whole documents are taken, as long as an unused one fits the target. The same
+    input gives the same mix. One row per source reaches the driver at a time.
     """
     sized = written(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
@@ -86,39 +132,19 @@ def mixed_sources(
         "source string, source_size long, target double, whole int, demand array<double>",
     ).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
 
-    # Words queued before each document, in random order: totals of runs, then within runs.
+    # The queue of each source in random order, with the words before each document.
     runs = max((row.n for row in sources), default=0) // RUN_ROWS + 1
     queue = sized.withColumn("key", F.xxhash64("id", "size")).withColumn("run", (F.col("key") / 2.0**64 + 0.5) * runs)
-    queue = queue.withColumn("run", F.col("run").cast("long"))
-    before = Window.partitionBy("source").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    totals = queue.groupBy("source", "run").agg(F.sum("size").alias("run_size"))
-    totals = totals.select(F.col("source").alias("s"), F.col("run").alias("r"), F.coalesce(F.sum("run_size").over(before), F.lit(0)).alias("ahead"))
-    within = Window.partitionBy("source", "run").orderBy("key", "size", "id").rowsBetween(Window.unboundedPreceding, -1)
-    queue = queue.withColumn("queued", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    queue = queue.join(totals, F.col("source").eqNullSafe(F.col("s")) & (F.col("run") == F.col("r"))).withColumn("queued", F.col("queued") + F.col("ahead"))
-    queue = queue.join(plan.withColumnRenamed("source", "t"), F.col("source").eqNullSafe(F.col("t")))
-    queue = written(queue.withColumn("extra", F.col("queued") + F.col("size") <= F.col("rest")).drop("s", "r", "t", "run", "ahead"))
-
-    # The largest documents that still fit, one at a time for each source.
-    added: list[tuple] = []
-    gaps = {row.source: row.gap for row in queue.groupBy("source").agg((F.max("rest") - F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0))).alias("gap")).collect()}
-    for _ in range(4):
-        gap = spark.createDataFrame([(k, float(v), [x[1] for x in added if x[0] == k]) for k, v in gaps.items()], "g string, gap double, used array<long>")
-        fits = queue.where(~F.col("extra") & (F.col("size") > 0)).join(F.broadcast(gap), F.col("source").eqNullSafe(F.col("g")))
-        fits = fits.where((F.col("size") <= F.col("gap")) & ~F.array_contains("used", F.col("key")))
-        best = fits.groupBy("source").agg(F.max(F.struct("size", "key")).alias("best")).collect()
-        if not best:
-            break
-        for row in best:
-            added.append((row.source, row.best["key"]))
-            gaps[row.source] -= row.best["size"]
-    more = spark.createDataFrame(added, "a string, added long")
-    queue = queue.join(F.broadcast(more), F.col("source").eqNullSafe(F.col("a")) & (F.col("key") == F.col("added")), "left")
-    queue = queue.withColumn("copies", F.col("whole") + (F.col("extra") | F.col("added").isNotNull()).cast("int"))
+    queue = with_words_ahead(queue.withColumn("run", F.col("run").cast("long")), "queued", F.col("size"), "key", "size", "id")
+    queue = written(queue.join(F.broadcast(plan.withColumnRenamed("source", "t")), F.col("source").eqNullSafe(F.col("t"))).drop("t"))
+    queue = filled(queue, {row.source: row.rest for row in plan.select("source", "rest").collect()})
+    queue = with_words_ahead(queue, "queued_extra", F.when(F.col("extra"), F.col("size")).otherwise(0), "queued")
+    queue = queue.withColumn("copies", F.col("whole") + F.col("extra").cast("int"))
 
     def due(copy):
         """When a copy's middle word is asked for, between two steps of the demand."""
-        share = F.least((copy * F.col("source_size") + F.col("queued") + F.col("size") / 2) / F.greatest("target", F.lit(1.0)), F.lit(1.0))
+        queued = F.when(copy < F.col("whole"), F.col("queued")).otherwise(F.col("queued_extra"))
+        share = F.least((copy * F.col("source_size") + queued + F.col("size") / 2) / F.greatest("target", F.lit(1.0)), F.lit(1.0))
         step = F.greatest(F.size(F.filter("demand", lambda x: x < share)), F.lit(1))
         low, high = F.element_at("demand", step), F.element_at("demand", step + 1)
         return (step - 1 + (share - low) / F.greatest(high - low, F.lit(1e-300))) / STEPS
