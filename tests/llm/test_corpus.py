@@ -193,3 +193,17 @@ def test_language_model_learns_from_every_position(spark):
     rows = spark.range(2000).select(F.repeat(F.lit("a b c d "), 50).alias("text"), (F.col("id") % 4 > 0).alias("training"))
     model = logbilinear.untrained(np.zeros(0, np.uint64), np.zeros(0, int), np.ones(logbilinear.ENDINGS), 1)
     assert logbilinear.taught(model, exchange.written_blocks(rows, "text")).learned == 1500 * 201
+
+
+def test_rare_words_depend_on_context():
+    """Made-up words: two share an ending and follow a different word each."""
+    random = np.random.default_rng(2)
+    keys = np.arange(1, 401, dtype=np.uint64) * np.uint64(logbilinear.ENDINGS)
+    model = logbilinear.untrained(keys, np.append(np.full(396, 90), [9, 9, 9, 9]), np.zeros(logbilinear.ENDINGS), 1)
+    pairs = np.array([[396, 397], [398, 399]])[random.integers(0, 2, 3000)]
+    tokens = model.ids[np.column_stack([random.integers(0, 396, (3000, 3)), pairs]).ravel()]
+    for _ in range(60):
+        model.learn(tokens, np.arange(logbilinear.CONTEXT, len(tokens)))
+    before = model.ids[[*range(7), 396]]
+    right, wrong = (model.log_odds(np.append(before, model.ids[word]), np.array([logbilinear.CONTEXT]))[0] for word in (397, 399))
+    assert right > wrong + 1

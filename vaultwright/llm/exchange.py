@@ -70,9 +70,9 @@ def totals(
     ``short_keys`` sends half of each key. About one key in some thousands then shares its
     total with another, which suits filters whose survivors are checked later.
 
-    ``summary`` makes numbers of fixed length from the distinct keys of a range and their
-    sums. A column ``<name>_summary`` has each range's numbers at one of the blocks, so that
-    added up by place they are corpus-wide.
+    ``summary`` makes numbers from the distinct keys of a range and their sums. A column
+    ``<name>_summary`` has each range's numbers at one of the blocks, so that those of fixed
+    places, added up, are corpus-wide.
     """
     spark = blocks.sparkSession
     size = blocks.agg(F.sum("size")).first()[0] or 0

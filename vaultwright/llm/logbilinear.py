@@ -26,7 +26,7 @@ from vaultwright.llm import exchange
 from vaultwright.llm.hashing import Words, mixed, slices, translated, word_hashes
 
 ENDINGS = 128
-FREQUENT = 127
+FREQUENT = 255
 CONTEXT = 8
 DIMENSIONS = 16
 LEAST = 16  # occurrences that a word needs for vectors of its own; more in a large corpus
@@ -282,8 +282,7 @@ def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col:
 
     words = blocks.select(F.explode("held_summary").alias("facts")).mapInArrow(common, "key long, n long").toArrow()
     keys, counts = words["key"].to_numpy().view(np.uint64), words["n"].to_numpy()
-    order = np.lexsort((keys, -counts))[:FREQUENT]
-    order = order[np.argsort(keys[order])]
+    order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     rare_tokens = tokens - np.bincount(endings(keys), counts, ENDINGS).astype(np.int64)
     rare_distinct = distinct - np.bincount(endings(keys), minlength=ENDINGS)
