@@ -1,8 +1,8 @@
 """Removal of long passages that occur more than once, found by recompression.
 
-Recompression rewrites a sequence of words in rounds. A round first names every run of one
-repeated symbol, then every pair of a left and a right symbol; a hash deals the symbols out
-to the two sides anew each round. A name is a hash of what it stands for, so every task
+Recompression rewrites a sequence of words in rounds. Runs of one repeated word are named
+once, before the first round. Each round then names every pair of a left and a right symbol; a
+hash deals the symbols out to the two sides anew each time. A name is a hash of what it stands for, so every task
 gives equal passages equal symbols without asking others. What a symbol looks like depends
 only on its own words and a few next to it; these are tracked as its context. Two equal
 passages therefore hold the same symbols wherever the whole context lies inside.
