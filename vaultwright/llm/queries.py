@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultwright.llm import curriculum, decontamination, jaccard, language, logbilinear, repetition, rules, substrings, tokens
+from vaultwright.llm import curriculum, decontamination, jaccard, language, logbilinear, repetition, rules, secrets, substrings, tokens
 from vaultwright.llm.scratch import scratch_folder, written
 
 
@@ -89,3 +89,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Finds the documents that contain a benchmark item, with the item and the similarity."""
     return decontamination.benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Finds credentials in every document, by patterns and by the formats learned from them."""
+    docs = table(spark, folder, "documents")
+    found = secrets.secrets(docs, secrets.learned_formats(docs))
+    known = F.filter("spans", lambda x: x["known"])
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(known, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    digest = F.sha2(joined(known), 256).alias("base_sha256")
+    return found.select("doc_id", *map(counted, secrets.KINDS), digest, joined("spans").alias("spans"))
