@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultwright.llm import curriculum, decontamination, jaccard, language, logbilinear, repetition, rules, secrets, substrings, tokens
+from vaultwright.llm import curriculum, decontamination, jaccard, language, logbilinear, phrases, repetition, rules, secrets, substrings, tokens
 from vaultwright.llm.scratch import scratch_folder, written
 
 
@@ -105,3 +105,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
     digest = F.sha2(joined(known), 256).alias("base_sha256")
     return found.select("doc_id", *map(counted, secrets.KINDS), digest, joined("spans").alias("spans"))
+
+
+def fixed_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return phrases.collocations(table(spark, folder, "documents"))
