@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.llm.hashing import slices
+from vaultwright.llm.memory import release, released
 from vaultwright.llm.scratch import written
 
 BLOCK_BYTES = 4 << 20
@@ -36,6 +37,7 @@ def _packed(rows: pa.RecordBatch) -> bytes:
 def written_blocks(docs: DataFrame, text: str) -> DataFrame:
     """``docs`` as a scratch table of blocks: ``block``, ``size`` (bytes of text), ``rows``."""
 
+    @released
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in slices(batch, text, BLOCK_BYTES):
@@ -53,6 +55,7 @@ def opened(blocks: Iterator[pa.RecordBatch], *answers: tuple[str, type]) -> Iter
             rows = pa.ipc.open_stream(batch.column("rows")[i].as_buffer()).read_next_batch()
             found = [np.frombuffer(b"".join(batch.column(name)[i].as_py() or []), kind) for name, kind in answers]
             yield batch.column("block")[i].as_py(), rows, found
+            release()
 
 
 def totals(
@@ -62,6 +65,7 @@ def totals(
     answer: Callable[[np.ndarray], np.ndarray],
     *answers: tuple[str, type],
     short_keys: bool = False,
+    keeper: int = 0,
     summary: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
     """``blocks`` with a column ``name`` added: for each key of the block's ``question``, in
@@ -70,6 +74,9 @@ def totals(
     ``short_keys`` sends half of each key. About one key in some thousands then shares its
     total with another, which suits filters whose survivors are checked later.
 
+    ``keeper`` is added to the answer of one of the blocks that hold a key, so that what goes
+    with the key can be taken from there alone.
+
     ``summary`` makes numbers from the distinct keys of a range and their sums. A column
     ``<name>_summary`` has each range's numbers at one of the blocks, so that those of fixed
     places, added up, are corpus-wide.
@@ -80,6 +87,7 @@ def totals(
     bits = (ranges - 1).bit_length()
     sent = np.uint32 if short_keys else np.uint64
 
+    @released
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows, found in opened(batches, *answers):
             keys, counts = question(rows, found)
@@ -97,12 +105,17 @@ def totals(
                 )
 
     def total(rows: pa.Table) -> pa.Table:
+        release()  # what the last range left
         keys = [np.frombuffer(x.as_buffer(), sent) for x in rows["keys"]]
         counts = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in rows["counts"]])
         distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
         sums = np.bincount(at, weights=counts).astype(np.int64)
         facts = [summary(distinct, sums).tolist() if summary else None] + [None] * (len(keys) - 1)
         sums = answer(sums)[at]
+        if keeper:
+            one = np.zeros(len(distinct), np.int64)
+            one[at] = np.arange(len(at))
+            sums[one] += keeper
         cuts = np.cumsum([0, *map(len, keys)])
         found = [sums[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
         columns = {"part": rows["part"], "block": rows["block"], "found": pa.array(found, pa.binary())}

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from vaultwright.llm import exchange
 from vaultwright.llm.graph import components
 from vaultwright.llm.hashing import mixed
+from vaultwright.llm.memory import release, released
 from vaultwright.llm.scratch import written
 from vaultwright.llm.shingles import shingle_sets
 
@@ -91,6 +92,8 @@ def _links(similarity: Fraction):
     connected with."""
 
     def search(rows: pa.Table) -> pa.Table:
+        if rows.nbytes > PART_SHINGLES:  # most neighbourhoods are small
+            release()
         ids = rows["id"].to_numpy()
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["shingles"]]
         index = InvertedLists(sets)
@@ -130,6 +133,7 @@ def similar_documents(
     def shingles(rows: pa.RecordBatch, _: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(shingle_sets(rows["text"], width).hashes, return_counts=True)
 
+    @released
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows, (held,) in exchange.opened(batches, ("held", np.uint32)):
             sets = shingle_sets(rows["text"], width)

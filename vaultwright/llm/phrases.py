@@ -11,7 +11,7 @@ that ends a phrase is counted. The counts of all tasks are added up.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import reduce
 
 import numpy as np
@@ -20,13 +20,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultwright.llm import exchange
-from vaultwright.llm.hashing import Spans, mixed, text_bytes, translated
+from vaultwright.llm.hashing import Spans, mixed, slices, text_bytes, translated
+from vaultwright.llm.memory import released
 from vaultwright.llm.scratch import written
 from vaultwright.llm.tries import DoubleArray, double_array
 
 TRIE_PHRASES = 500_000  # some 20 MB
 BLANKS, STOPS = b" \t", b".,;:!?\n\v\f\r"
 NO_LANGUAGE = "und"
+_FREQUENT, _KEPT_HERE = 1, 2
 
 _KIND = bytes(1 if byte in BLANKS else 2 if byte in STOPS else 0 for byte in range(256))
 _LOWER = bytes(range(256)).lower()
@@ -61,7 +63,7 @@ class PieceWords:
         return keys
 
 
-def piece_words(rows: pa.RecordBatch) -> PieceWords:
+def _slice_words(rows: pa.RecordBatch) -> PieceWords:
     data, offsets = text_bytes(rows["text"])
     kind, data = translated(data, _KIND), translated(data, _LOWER)
     inside = np.zeros(len(data) + 2, bool)
@@ -80,6 +82,19 @@ def piece_words(rows: pa.RecordBatch) -> PieceWords:
     return PieceWords(data, starts, ends, Spans(data).hashes(starts, ends), language[text], goes_on, text)
 
 
+def piece_words(rows: pa.RecordBatch) -> PieceWords:
+    """The words of all rows, found in slices to keep what is needed per byte small."""
+    found, n_bytes, n_texts = [], 0, 0
+    for part in slices(rows, "text"):
+        words = _slice_words(part)
+        words.starts += n_bytes
+        words.ends += n_bytes
+        words.text += n_texts
+        n_bytes, n_texts = n_bytes + len(words.data), n_texts + part.num_rows
+        found.append(words)
+    return PieceWords(*(np.concatenate([getattr(x, field.name) for x in found]) for field in fields(PieceWords)))
+
+
 def _frequent(words: PieceWords, width: int, held: list[np.ndarray]) -> np.ndarray:
     """First words of the phrases that may be frequent by the totals ``held`` of the phrases
     of 2, 3, ... words; those beyond the last total count if both of their parts may."""
@@ -91,10 +106,18 @@ def _frequent(words: PieceWords, width: int, held: list[np.ndarray]) -> np.ndarr
             starts = np.intersect1d(starts[fits[starts + 1]], words.windows(size), assume_unique=True)
         if size - 2 < len(held):
             at = np.unique(words.keys(starts, size), return_inverse=True)[1]
-            starts = starts[held[size - 2][at] > 0]
+            starts = starts[held[size - 2][at] & _FREQUENT > 0]
     return starts
 
 
+def _kept(words: PieceWords, width: int, held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and first words of those phrases that may be frequent and are kept in this block."""
+    starts = _frequent(words, width, held[: width - 2])
+    keys, first = np.unique(words.keys(starts, width), return_index=True)
+    here = held[width - 2] == _FREQUENT + _KEPT_HERE
+    return keys[here], starts[first[here]]
+
+
 def candidates(blocks: DataFrame, longest: int, min_count: int) -> tuple[DataFrame, DataFrame]:
     """All phrases of 2 to ``longest`` words that may occur ``min_count`` times and all words
     in them: ``id``, ``lang``, ``phrase``, ``words`` (hashes, the language first). And the
@@ -107,8 +130,9 @@ def candidates(blocks: DataFrame, longest: int, min_count: int) -> tuple[DataFra
             return np.unique(words.keys(_frequent(words, size, held), size), return_counts=True)
 
         known = [(before, np.uint8) for before in names[:i]]
-        blocks = exchange.totals(blocks, question, name, lambda n: (n >= min_count).astype(np.uint8), *known, short_keys=True)
+        blocks = exchange.totals(blocks, question, name, lambda n: (n >= min_count).astype(np.uint8), *known, keeper=_KEPT_HERE)
 
+    @released
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows, held in exchange.opened(batches, *[(name, np.uint8) for name in names]):
             words, langs = piece_words(rows), rows["lang"].to_pylist()
@@ -120,11 +144,14 @@ def candidates(blocks: DataFrame, longest: int, min_count: int) -> tuple[DataFra
             )
             single = np.zeros(len(words.hashes), bool)
             for size in [*range(2, longest + 1), 1]:
-                starts = np.flatnonzero(single) if size == 1 else _frequent(words, size, held)
+                if size == 1:
+                    starts = np.flatnonzero(single)
+                    keys, first = np.unique(words.keys(starts, 1), return_index=True)
+                    starts = starts[first]
+                else:
+                    keys, starts = _kept(words, size, held)
                 if size == 2:
                     single[starts] = single[starts + 1] = True
-                keys, first = np.unique(words.keys(starts, size), return_index=True)
-                starts = starts[first]
                 spans = [zip(words.starts[starts + i].tolist(), words.ends[starts + i].tolist(), strict=True) for i in range(size)]
                 phrases = [b" ".join([data[a:b] for a, b in phrase]) for phrase in zip(*spans, strict=True)]
                 hashes = np.stack([words.language[starts], *(words.hashes[starts + i] for i in range(size))], axis=1)
@@ -154,6 +181,7 @@ def _counted(blocks: DataFrame, trie: DoubleArray, ids: np.ndarray, longest: int
     """``id`` and ``n`` of a trie's phrases, a row per task that has them."""
     shared = blocks.sparkSession.sparkContext.broadcast((trie, ids))
 
+    @released
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, ids = shared.value
         totals = np.zeros(len(ids), np.int64)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultwright.llm.hashing import slices, word_hashes
+from vaultwright.llm.memory import released
 
 CACHED_WORDS = 600_000  # some 40 bytes each
 JOINED_WORDS = 10_000  # encoded as one text
@@ -115,6 +116,7 @@ def write_tokens(
     place = F.col(id_col) if order is None else order
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), place.alias("place"))
 
+    @released
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, ahead = _encoder(definition), 0
         for batch in batches:
@@ -151,6 +153,7 @@ def checksums(tokens: DataFrame) -> DataFrame:
     """``tokens`` replaced by ``ids_crc32``, the CRC-32 of the ids as little-endian 32-bit
     integers."""
 
+    @released
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch["tokens"]
