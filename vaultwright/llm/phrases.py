@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from vaultwright.llm import exchange
 from vaultwright.llm.hashing import Spans, mixed, slices, text_bytes, translated
-from vaultwright.llm.memory import released
+from vaultwright.llm.memory import release, released
 from vaultwright.llm.scratch import written
 from vaultwright.llm.tries import DoubleArray, double_array
 
-TRIE_PHRASES = 500_000  # some 20 MB
+TRIE_PHRASES = 250_000  # some 20 MB
 BLANKS, STOPS = b" \t", b".,;:!?\n\v\f\r"
 NO_LANGUAGE = "und"
 _FREQUENT, _KEPT_HERE = 1, 2
@@ -221,6 +221,8 @@ def phrase_counts(docs: DataFrame, longest: int, min_count: int) -> tuple[DataFr
             arrays = [np.frombuffer(row[name], np.int32) for name in ("base", "check", "phrase")]
             trie = DoubleArray(np.frombuffer(row["words"], np.uint64), *arrays)
             counts.append(written(_counted(blocks, trie, np.frombuffer(row["ids"], np.int64), longest)))
+            del row, trie
+            release()
     if not counts:
         return found.select("lang", F.split("phrase", " ").alias("phrase"), F.lit(None).cast("long").alias("n")), sizes
     totals = reduce(DataFrame.unionByName, counts).groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
