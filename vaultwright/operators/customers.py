@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultwright import telecom
+from vaultwright.operators.graph import components
 from vaultwright.operators.measures import MONEY_TOTAL, latest_bills
 from vaultwright.plans.warehouse import Warehouse
 
@@ -115,3 +119,25 @@ def address_holders(sessions: DataFrame) -> DataFrame:
         .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.count_distinct("device_id").alias("devices"))
         .drop("holding")
     )
+
+
+def linked_customers(traffic: DataFrame, payments: DataFrame, stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Groups of customers that a shared device, phone or account connects, over any number
+    of steps: ``user_id``, ``group_id`` (the group's smallest customer) and ``group_size``.
+
+    Values compare exactly; NULL values and customers link nobody, and customers without a
+    link are left out. Each value links its customers to the smallest of them, so a value of
+    many customers needs no pairs, and a customer of many values is combined before it is
+    shuffled. ``stored`` writes a table and reads it back.
+    """
+    held = [
+        df.select(F.lit(column).alias("kind"), F.col(column).alias("value"), "user_id")
+        for df, column in [(traffic, "device_id"), (payments, "phone"), (payments, "account")]
+    ]
+    held = stored(reduce(DataFrame.unionByName, held).where("value is not null and user_id is not null").distinct())
+    shared = held.groupBy("kind", "value").agg(F.min("user_id").alias("b"), F.max("user_id").alias("most")).where("b < most")
+    edges = held.join(shared, ["kind", "value"]).select(F.col("user_id").alias("a"), "b")
+    linked = components(edges, stored)
+    groups = linked.unionByName(linked.select(F.col("component").alias("node"), "component").distinct())
+    sizes = groups.groupBy("component").agg(F.count("*").alias("group_size"))
+    return groups.join(sizes, "component").select(F.col("node").alias("user_id"), F.col("component").alias("group_id"), "group_size")

@@ -51,13 +51,13 @@ def new_link_rows(staged: DataFrame, existing: DataFrame, link: LinkSpec) -> Dat
 def current_fingerprints(history: DataFrame, keys: DataFrame, sat: SatSpec, year: int) -> DataFrame:
     """(parent key, fingerprint) pairs stored at the newest load before ``year`` of each of ``keys``.
 
-    Three narrow columns of the earlier years are read: one row per (key, fingerprint) with
-    its newest load (a partial aggregation), of which only those of ``keys`` go on; each
-    key's newest load from those, and the pairs whose newest load is the key's.
+    Three narrow columns of the earlier years are read and cut to ``keys`` first, so that a
+    small batch shuffles only its own keys' history; then one row per (key, fingerprint) with
+    its newest load, each key's newest load, and the pairs whose newest load is the key's.
     """
     pk, hd = sat.parent_pk, sat.hashdiff
-    earlier = history.where(F.col(PARTITION) < year)
-    pairs = earlier.groupBy(pk, hd).agg(F.max("load_date").alias("_pair_latest")).join(keys, pk, "left_semi")
+    earlier = history.where(F.col(PARTITION) < year).join(keys, pk, "left_semi")
+    pairs = earlier.groupBy(pk, hd).agg(F.max("load_date").alias("_pair_latest"))
     latest = pairs.groupBy(pk).agg(F.max("_pair_latest").alias("_key_latest"))
     return pairs.join(latest, pk).where(F.col("_pair_latest") == F.col("_key_latest")).select(pk, hd)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultwright import telecom
-from vaultwright.operators import approx, audits, conform, customers, measures, vault_views
+from vaultwright.operators import approx, audits, bridge, conform, customers, measures, vault_views
 from vaultwright.operators import report as report_ops
 from vaultwright.operators.measures import with_user_id
 from vaultwright.operators.validation import validate_feeds as validate
@@ -28,7 +28,7 @@ from vaultwright.plans import mart as mart_jobs
 from vaultwright.plans.warehouse import Warehouse
 from vaultwright.session import apply_settings
 from vaultwright.sources.feeds import read_feed, read_feeds
-from vaultwright.sources.store import PARTITION, files_version
+from vaultwright.sources.store import PARTITION, files_version, stored
 from vaultwright.specs import HubSpec, SatSpec
 
 # The yearly schedule: master data from 2010, the other feeds from 2013, through 2017.
@@ -50,16 +50,11 @@ _ready: set[tuple[int, str]] = set()
 
 def warehouse_root(spark: SparkSession) -> str:
     """Where the jobs keep their warehouses: the ``spark.vaultwright.warehouse.root``
-    setting, else a folder in the checkpoint directory, else in Spark's warehouse
-    directory (all shared, cluster-visible folders)."""
+    setting, else a folder in the checkpoint directory (both shared by all executors)."""
     root = spark.conf.get("spark.vaultwright.warehouse.root", None)
     if root:
         return root.rstrip("/")
-    shared = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir", None)
-    )
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         raise RuntimeError("set spark.checkpoint.dir or spark.vaultwright.warehouse.root to a shared folder")
     return f"{shared.rstrip('/')}/vaultwright"
@@ -363,7 +358,6 @@ def build_mart_year(spark: SparkSession, folder: str, year: int = REPORT_YEAR) -
     """Build report year ``year`` of the mart (after the earlier years) and return its facts."""
     wh = mart(spark, folder, [y for y in MART_YEARS if y < year])
     mart_jobs.build_mart_year(wh, year)
-    wh.ledger.mark("mart", f"mart:{year}")
     return mart_jobs.facts(wh).where(F.col(mart_jobs.REPORT_YEAR) == year).drop(mart_jobs.REPORT_YEAR)
 
 
@@ -527,6 +521,19 @@ def monthly_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return audits.monthly_active_users(conform_traffic(spark, folder))
 
 
+def linked_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of customers that shared devices, phones or accounts connect, such as households
+    and debtors who return as new customers."""
+    work = f"{warehouse_root(spark)}/work"
+    traffic, payments = feed(spark, folder, telecom.TRAFFIC), feed(spark, folder, telecom.PAYMENT)
+    return customers.linked_customers(traffic, payments, lambda df: stored(df, work))
+
+
+def feed_report_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """How each measure's raw feed total becomes the yearly report's total."""
+    return bridge.feed_report_bridge(vault(spark, folder), read_feeds(spark, telecom.FEEDS, folder), VAULT_YEARS)
+
+
 def billing_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers are still billed in each month after their first bill, to measure churn."""
     return customers.billing_retention(feed(spark, folder, telecom.BILLING))

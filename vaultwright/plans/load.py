@@ -52,10 +52,11 @@ def reload_period(wh: Warehouse, feed: FeedSpec, source: DataFrame, years: Itera
     """Replace ``years`` of the feed's typed store with the source's rows of those years.
 
     A year with no rows in ``source`` becomes empty; other years are untouched. Text
-    that does not cast fails the job before the store changes.
+    that does not cast fails the job before the store changes. Rows of erased customers
+    are left out.
     """
     years = sorted(set(int(y) for y in years))
-    replace_partitions(typed_years(source, feed, years), wh.ods_path(feed), years)
+    replace_partitions(wh.without_erased(typed_years(source, feed, years)), wh.ods_path(feed), years)
 
 
 def stage_feed(wh: Warehouse, feed: FeedSpec, source: DataFrame, years: Iterable[int]) -> None:
@@ -234,8 +235,28 @@ def backfill(
     return run_id
 
 
+def replay_satellites(
+    wh: Warehouse, feed: FeedSpec, years: Iterable[int], workers: int = 8, satellites: Iterable[SatSpec] | None = None
+) -> None:
+    """Load the rows of ``years`` of the feed's satellites (or some of them) again from the
+    hashed store, oldest year first."""
+    years = sorted(set(int(y) for y in years))
+
+    def chain(sat: SatSpec) -> None:
+        if dated_by_load(feed, sat):
+            load_dated_satellite_years(wh, feed, sat, years)
+        else:
+            for year in years:
+                load_satellite_year(wh, feed, sat, year)
+
+    in_parallel([lambda sat=sat: chain(sat) for sat in satellites or feed.satellites], workers)
+
+
 def reload_and_replay(wh: Warehouse, feed: FeedSpec, source: DataFrame, year: int, last_year: int) -> None:
     """Reload ``year`` of ``feed`` from a corrected source, then replay the later years
-    up to ``last_year`` so their satellites are judged against the corrected history."""
-    for y in range(int(year), int(last_year) + 1):
-        load_feed(wh, feed, source, y)
+    up to ``last_year`` so their satellites are judged against the corrected history. The
+    source is scanned once for all of them."""
+    years = range(int(year), int(last_year) + 1)
+    stage_feed(wh, feed, source, years)
+    load_keys(wh, {feed.name: years})
+    replay_satellites(wh, feed, years)

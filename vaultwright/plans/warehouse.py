@@ -9,6 +9,8 @@
     <root>/sat/<sat>/load_year=Y/        rows added by load Y
     <root>/mart/dim_<name>/              append-only dimensions
     <root>/mart/fact/report_year=Y/      facts of report year Y
+    <root>/erased/                       hashed numbers of erased customers
+    <root>/work/                         intermediate tables
     <root>/_ledger/                      finished units of work
 """
 
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from vaultwright import telecom
+from vaultwright.functions.hashing import hash_key
 from vaultwright.operators.stage import hash_stage
 from vaultwright.sources.store import PARTITION, Ledger, read_table, with_partition
 from vaultwright.specs import FeedSpec, HubSpec, LinkSpec, SatSpec
@@ -56,6 +59,14 @@ class Warehouse:
     def mart_path(self, name: str) -> str:
         return f"{self.root}/mart/{name}"
 
+    @property
+    def erased_path(self) -> str:
+        return f"{self.root}/erased"
+
+    @property
+    def work_path(self) -> str:
+        return f"{self.root}/work"
+
     # schemas
     @cached_property
     def _hashed_schemas(self) -> dict[str, StructType]:
@@ -101,6 +112,16 @@ class Warehouse:
         df = read_table(self.spark, self.sat_path(sat), self.sat_schema(sat))
         return df if as_of is None else df.where(F.col(PARTITION) <= as_of)
 
+    def erased(self) -> DataFrame:
+        """``user_pk`` of every erased customer."""
+        return read_table(self.spark, self.erased_path, StructType([StructField(telecom.USER.pk, _STR)]))
+
+    def without_erased(self, typed: DataFrame) -> DataFrame:
+        """Typed rows of any feed without those of erased customers. Rows without a customer stay."""
+        key = hash_key(F.col("user_id").cast("string"))
+        erased = self.erased().select(F.col(telecom.USER.pk).alias("_erased"))
+        return typed.join(erased, key == F.col("_erased"), "left_anti")
+
 
 def _as_of(df: DataFrame, as_of: int | None) -> DataFrame:
     if as_of is None:

@@ -14,6 +14,7 @@ import hashlib
 import datetime as dt
 import re
 import threading
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -102,6 +103,20 @@ def replace_partitions(
             spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{column}={v}")
 
 
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` computed once, as a table of its own below ``folder`` that is read back. It
+    stays there until you expire it, since results may still be read from it."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def replace_table(df: DataFrame, path: str, work: str) -> None:
+    """Make the unpartitioned table at ``path`` hold exactly ``df``, which may be read from it.
+    A full copy below ``work`` comes first, and remains should the replacement stop half-way."""
+    stored(df, work).write.mode("overwrite").parquet(path)
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append ``df`` to the table at ``path``."""
     df.write.mode("append").parquet(path)
