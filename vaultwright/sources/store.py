@@ -37,10 +37,12 @@ def with_partition(schema: StructType, column: str = PARTITION) -> StructType:
     return StructType([*schema.fields, StructField(column, IntegerType(), True)])
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a warehouse table with its declared schema; a table never written is empty."""
+def read_table(spark: SparkSession, path: str, schema: StructType, base: str | None = None) -> DataFrame:
+    """Read a warehouse table with its declared schema; a table never written is empty. If
+    ``path`` names some of its partition folders, ``base`` is the table's own folder."""
+    options = {} if base is None else {"basePath": base}
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).options(**options).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)

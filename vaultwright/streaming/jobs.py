@@ -30,29 +30,21 @@ def stream_traffic_ods(spark: SparkSession, folder: str) -> DataFrame:
 def stream_traffic_user_year(spark: SparkSession, folder: str) -> DataFrame:
     """Per-customer yearly traffic totals kept up to date by a stream."""
     base = f"{_streams(spark, folder)}/traffic_user_year"
-    traffic.stream_user_year_totals(spark, folder, f"{base}/result", f"{base}/checkpoint")
-    return traffic.latest_versions(
-        spark, f"{base}/result", ["billing_year", "user_id"], ["traffic_amount"],
-        "billing_year int, user_id int, traffic_amount long",
-    )
+    traffic.stream_traffic(spark, folder, base, traffic.add_to_totals)
+    return traffic.user_year_totals(spark, base)
 
 
 def stream_traffic_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly records and bytes per device from a stream of session records."""
     base = f"{_streams(spark, folder)}/traffic_hourly"
-    traffic.stream_hourly_device_bytes(spark, folder, f"{base}/result", f"{base}/checkpoint", f"{base}/final")
-    return traffic.latest_versions(
-        spark, f"{base}/result", ["device_id", "hour_start"], ["records", "sent", "received"],
-        "device_id string, hour_start timestamp_ntz, records long, sent long, received long",
-    )
+    traffic.stream_traffic(spark, folder, base, traffic.add_to_hours)
+    return traffic.hourly_bytes(spark, base)
 
 
 def final_traffic_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """Hours the hourly stream has closed: each written once, when it could no longer
-    change (run ``stream_traffic_hourly`` first)."""
-    return spark.read.schema(
-        "device_id string, hour_start timestamp_ntz, records long, sent long, received long"
-    ).parquet(f"{_streams(spark, folder)}/traffic_hourly/final")
+    """Hours that the hourly stream has emitted, each once, when the stream was eleven days
+    past it (run ``stream_traffic_hourly`` first)."""
+    return traffic.final_hours(spark, f"{_streams(spark, folder)}/traffic_hourly")
 
 
 def stream_vault_load(spark: SparkSession, folder: str) -> DataFrame:
