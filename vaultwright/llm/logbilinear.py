@@ -7,6 +7,9 @@ class each; all others share classes by their ending. Words too rare for vectors
 have common ones for each ending, within which a word's odds follow its count. So every word
 has a probability, unseen ones included, and all of them sum to one.
 
+Training is by noise-contrastive estimation: the model learns to tell each token from others
+drawn by their counts, and never sums over all choices. Scores are normalised.
+
 Counts and vectors come from the whole training text. Tasks start from the same vectors, learn
 from every position of their share of the text in numpy, and the mean of what they learned,
 weighed by positions, is the model.
@@ -15,7 +18,7 @@ weighed by positions, is the model.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +34,11 @@ CONTEXT = 8
 DIMENSIONS = 16
 LEAST = 16  # occurrences that a word needs for vectors of its own; more in a large corpus
 CLASS_WORDS = 256
-BATCH = 1 << 15
+BATCH = 1 << 10
 START_BLOCKS = 8
 PIECE = 1 << 16
+NOISE = 256  # classes drawn for a batch
+WORD_NOISE = 8  # words of its class drawn for each token
 _CACHED = 1 << 17  # odds worked on at a time
 _LOWER = bytes(range(256)).lower()
 _END = np.uint64(0)  # stands for the end of a text, and for what precedes its start
@@ -71,13 +76,15 @@ class LogBilinear:
     """``keys``: the words with vectors of their own, ascending, and ``ids``, their numbers.
     ``rare``: the number of each ending's other words; the end has the last. A class is a run of
     numbers from one of ``firsts`` to the next. ``state``: all weights, then the sums of their
-    squared slopes. ``learned``: the positions that the last pass learned from."""
+    squared slopes. ``odds``: the logarithms of the shares of all classes, then of all numbers in
+    their class, by count. ``learned``: the positions that the last pass learned from."""
 
     keys: np.ndarray
     ids: np.ndarray
     rare: np.ndarray
     firsts: np.ndarray
     state: np.ndarray
+    odds: np.ndarray
     learned: int = 0
 
     def parts(self, row: int) -> list[np.ndarray]:
@@ -129,20 +136,46 @@ class LogBilinear:
                 found[run][rows] += chosen - np.log(total)
         return found
 
+    def _contrasts(self, tokens: np.ndarray, shares: list[np.ndarray], random: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The choices that lead to some tokens, with noise: which tokens, the rows of the
+        output vectors chosen, and those drawn instead, for all tokens or for each. ``shares``
+        are running sums, of all classes' shares and of all words' shares in their class."""
+        n_classes = len(self.firsts) - 1
+        classes = np.repeat(np.arange(n_classes), np.diff(self.firsts))[tokens]
+        yield np.arange(len(tokens)), classes, np.searchsorted(shares[0], random.random(NOISE)).clip(0, n_classes - 1)
+        rows = np.flatnonzero(np.diff(self.firsts)[classes] > 1)
+        if len(rows):
+            # The shares within each class add up to 1, so class c lies between c and c + 1.
+            own = classes[rows, None]
+            drawn = np.searchsorted(shares[1], own + random.random((len(rows), WORD_NOISE)))
+            yield rows, n_classes + tokens[rows], n_classes + drawn.clip(self.firsts[own], self.firsts[own + 1] - 1)
+
     def learn(self, numbers: np.ndarray, places: np.ndarray, rate: float = 0.1) -> None:
-        """Moves the weights towards the tokens at ``places``, a step (AdaGrad) per batch."""
+        """Moves the weights so that they tell the tokens at ``places`` from noise, a step
+        (AdaGrad) per batch."""
         weights, squares = self.parts(0), self.parts(1)
         inputs, distances, outputs = weights
+        random = np.random.default_rng(len(numbers))
+        shares = [np.cumsum(x) for x in np.split(np.exp(self.odds.astype(float)), [len(self.firsts) - 1])]
         for _, near, at in self._batches(numbers, places):
             seen = inputs[near]
             expected = _expected(seen, distances)
             asked = _with_one(expected[at])
-            back, to_outputs = np.zeros_like(asked), np.zeros_like(outputs)
-            for rows, among, own in self._choices(near[at + CONTEXT]):
-                odds, total, _ = _softmax(asked[rows], outputs[among], own)
-                odds[np.arange(len(own)), own] -= total
-                to_outputs[among] += odds.T @ (asked[rows] / total[:, None])
-                back[rows] += odds @ outputs[among] / total[:, None]
+            back, to_outputs = np.zeros_like(asked), []
+            for rows, own, drawn in self._contrasts(near[at + CONTEXT], shares, random):
+                asking, chosen, noise = asked[rows], outputs[own], outputs[drawn]
+                prior = self.odds + np.float32(np.log(drawn.shape[-1]))
+                missed = _sigmoid(np.einsum("td,td->t", asking, chosen) - prior[own]) - 1
+                back[rows] += missed[:, None] * chosen
+                to_outputs.append((own, missed[:, None] * asking))
+                if drawn.ndim == 1:
+                    fooled = _sigmoid(asking @ noise.T - prior[drawn])
+                    back[rows] += fooled @ noise
+                    to_outputs.append((drawn, fooled.T @ asking))
+                else:
+                    fooled = _sigmoid(np.einsum("td,tkd->tk", asking, noise) - prior[drawn])
+                    back[rows] += np.einsum("tk,tkd->td", fooled, noise)
+                    to_outputs.append((drawn.ravel(), (fooled[:, :, None] * asking[:, None]).reshape(-1, asking.shape[1])))
             slope = np.zeros_like(expected)
             slope[at] = back[:, :-1]
             to_seen, to_distances = np.zeros_like(seen), np.zeros_like(distances)
@@ -150,15 +183,28 @@ class LogBilinear:
                 before = slice(CONTEXT - k, len(seen) - k)
                 to_seen[before] += slope * distances[k - 1]
                 to_distances[k - 1] = np.einsum("td,td->d", seen[before], slope)
-            order = np.argsort(near)
-            used, first = np.unique(near[order], return_index=True)
-            slopes = [np.add.reduceat(to_seen[order], first), to_distances, to_outputs]
-            for x, square, step, where in zip(weights, squares, slopes, [used, ..., ...], strict=True):
+            slopes = [
+                _summed(near, to_seen),
+                (slice(None), to_distances),
+                _summed(*(np.concatenate(x) for x in zip(*to_outputs, strict=True))),
+            ]
+            for x, square, (where, step) in zip(weights, squares, slopes, strict=True):
                 step /= len(at)
                 square[where] += step**2
                 x[where] -= rate * step / np.sqrt(square[where] + 1e-12)
 
 
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-x.clip(-30, 30)))
+
+
+def _summed(places: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct places, and the sum of the rows at each."""
+    order = np.argsort(places, kind="stable")
+    used, first = np.unique(places[order], return_index=True)
+    return used, np.add.reduceat(rows[order], first)
+
+
 def _expected(seen: np.ndarray, distances: np.ndarray) -> np.ndarray:
     """The vector predicted for every place but the first ``CONTEXT``."""
     found = np.zeros((len(seen) - CONTEXT, seen.shape[1]), np.float32)
@@ -196,14 +242,15 @@ def untrained(keys: np.ndarray, counts: np.ndarray, rare_tokens: np.ndarray, n_t
     ids = np.empty(len(keys), np.int64)
     ids[order] = np.arange(len(keys))
     size = firsts[-1] * (2 * DIMENSIONS + 1) + (len(firsts) - 1) * (DIMENSIONS + 1) + CONTEXT * DIMENSIONS
-    model = LogBilinear(keys, ids, np.arange(ENDINGS) + len(keys), firsts, np.zeros((2, size), np.float32))
+    shares = np.concatenate([counts[order], rare_tokens, [n_texts]]) + 0.5
+    sums = np.add.reduceat(shares, firsts[:-1])
+    odds = np.log(np.concatenate([sums / sums.sum(), shares / np.repeat(sums, np.diff(firsts))])).astype(np.float32)
+    model = LogBilinear(keys, ids, np.arange(ENDINGS) + len(keys), firsts, np.zeros((2, size), np.float32), odds)
     inputs, distances, outputs = model.parts(0)
     random = np.random.default_rng(seed)
     inputs[:], outputs[:] = random.normal(0, 0.1, inputs.shape), random.normal(0, 0.1, outputs.shape)
     distances[:] = 0.5
-    shares = np.concatenate([counts[order], rare_tokens, [n_texts]]) + 0.5
-    sums = np.add.reduceat(shares, firsts[:-1])
-    outputs[:, -1] = np.log(np.concatenate([sums / sums.sum(), shares / np.repeat(sums, np.diff(firsts))]))
+    outputs[:, -1] = odds
     return model
 
 
@@ -212,7 +259,7 @@ def taught(model: LogBilinear, blocks: DataFrame) -> LogBilinear:
     tasks made of it, weighed by their positions. The mean is taken in pieces on the executors."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = LogBilinear(model.keys, model.ids, model.rare, model.firsts, model.state.copy())
+        own = replace(model, state=model.state.copy())
         n, name = 0, -1
         for block, rows, _ in exchange.opened(batches):
             for part in slices(rows.filter(rows["training"]), "text"):
@@ -236,7 +283,7 @@ def taught(model: LogBilinear, blocks: DataFrame) -> LogBilinear:
     if not pieces:
         return model
     state = np.frombuffer(b"".join(bytes(row.state) for row in sorted(pieces, key=lambda row: row.piece)), np.float32)
-    return LogBilinear(model.keys, model.ids, model.rare, model.firsts, state.reshape(model.state.shape), pieces[0].n)
+    return replace(model, state=state.reshape(model.state.shape), learned=pieces[0].n)
 
 
 def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -289,7 +336,8 @@ def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col:
 
     # A few blocks in one task give all tasks a common start, without which a mean says little.
     model = untrained(keys, counts, rare_tokens, n_texts)
-    model = taught(model, stored.orderBy(F.xxhash64("block")).limit(START_BLOCKS))
+    first = [row.block for row in stored.select("block").orderBy(F.xxhash64("block")).limit(START_BLOCKS).collect()]
+    model = taught(model, stored.where(F.col("block").isin(first)).coalesce(1))
     model = taught(model, stored)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
