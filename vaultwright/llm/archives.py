@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_HEADERS_END = re.compile(rb"\r?\n\r?\n")  # some archives have bare line feeds
 LEAST_SHARED_BYTES = 100
 FILE_RECORDS = 4000
 _ZONE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the name space for URLs
@@ -52,9 +54,10 @@ def parse_arc(name: str, content: bytes) -> Iterator[dict]:
             # filedesc record: a version line, then the names of the fields of later lines.
             fields = block.decode("utf-8", "replace").splitlines()[1].split(" ")
             continue
-        values = dict(zip(fields, line.split(" "), strict=True))
+        # Only the URL, which comes first, may hold spaces.
+        values = dict(zip(fields, line.rsplit(" ", len(fields) - 1), strict=True))
         http = block.startswith(b"HTTP/")
-        headers, _, payload = block.partition(b"\r\n\r\n") if http else (b"", b"", block)
+        headers, payload = [*_HEADERS_END.split(block, maxsplit=1), b""][:2] if http else (b"", block)
         yield {
             "record_id": uuid.uuid5(_ZONE, f"{name}#{start}").urn,
             "type": "response" if http else "resource",
@@ -105,14 +108,16 @@ def write_warc(archives: DataFrame, folder: str, order: Column | None = None) ->
     """Converts ARC files to compressed WARC files in ``folder``.
 
     Of records with equal payloads of at least 100 bytes, the least by ``order`` (a column
-    over the fields of ``arc_records``; by default the date) keeps the payload.
+    over the fields of ``arc_records``; by default the date) keeps the payload. The records of
+    a repeated archive row are written as often as it comes, alike; NULL content has none, and
+    other columns are ignored.
     """
     records = arc_records(archives)
     keys = records.where(F.col("payload_bytes") >= LEAST_SHARED_BYTES)
     keys = keys.select("digest", F.struct((F.col("date") if order is None else order).alias("rank"), "record_id").alias("key"))
     first = keys.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
     again = keys.join(first, "digest").where("key.record_id <> first.record_id")
-    again = again.select(F.col("key.record_id").alias("record_id"), F.col("first.record_id").alias("refers_to"))
+    again = again.select(F.col("key.record_id").alias("record_id"), F.col("first.record_id").alias("refers_to")).distinct()
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

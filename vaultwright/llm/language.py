@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from vaultwright.llm.hashing import slices, text_bytes, translated
 
+BROADCAST_LANGUAGES = 10_000
 BUCKET_BITS = 14
 LENGTHS = (2, 3, 4)
 UNDETERMINED = "und"
@@ -137,7 +138,10 @@ def trained(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", mos
     docs = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(1 << 30)
     counts = docs.groupBy("lang").agg(F.count("*").alias("n"))
-    each = most / max(counts.count(), 1)
+    n_languages = counts.count()
+    each = most / max(n_languages, 1)
+    if n_languages <= BROADCAST_LANGUAGES:  # else every text would be shuffled by language
+        counts = F.broadcast(counts)
     sample = docs.join(counts, "lang").where(draw * F.col("n") < each).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
