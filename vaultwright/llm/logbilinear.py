@@ -34,7 +34,8 @@ CONTEXT = 8
 DIMENSIONS = 16
 LEAST = 16  # occurrences that a word needs for vectors of its own; more in a large corpus
 CLASS_WORDS = 256
-BATCH = 1 << 10
+STEP_TOKENS = 1 << 10  # learned from at a time
+BATCH = 1 << 15  # scored at a time
 START_BLOCKS = 8
 PIECE = 1 << 16
 NOISE = 256  # classes drawn for a batch
@@ -117,19 +118,19 @@ class LogBilinear:
                 rows = order[i : min(i + step, edges[c + 1])]
                 yield rows, slice(n_classes + self.firsts[c], n_classes + self.firsts[c + 1]), tokens[rows] - self.firsts[c]
 
-    def _batches(self, numbers: np.ndarray, places: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    def _batches(self, numbers: np.ndarray, places: np.ndarray, size: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Runs of tokens, with the numbers from ``CONTEXT`` before the first on and the places
         of the tokens behind those."""
-        for i in range(0, len(places), BATCH):
-            run = places[i : i + BATCH]
-            yield slice(i, i + BATCH), numbers[run[0] - CONTEXT : run[-1] + 1], run - run[0]
+        for i in range(0, len(places), size):
+            run = places[i : i + size]
+            yield slice(i, i + size), numbers[run[0] - CONTEXT : run[-1] + 1], run - run[0]
 
     def log_odds(self, numbers: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of the tokens at ``places``, each after the
         ``CONTEXT`` numbers before it."""
         inputs, distances, outputs = self.parts(0)
         found = np.zeros(len(places))
-        for run, near, at in self._batches(numbers, places):
+        for run, near, at in self._batches(numbers, places, BATCH):
             expected = _with_one(_expected(inputs[near], distances)[at])
             for rows, among, own in self._choices(near[at + CONTEXT]):
                 _, total, chosen = _softmax(expected[rows], outputs[among], own)
@@ -157,7 +158,7 @@ class LogBilinear:
         inputs, distances, outputs = weights
         random = np.random.default_rng(len(numbers))
         shares = [np.cumsum(x) for x in np.split(np.exp(self.odds.astype(float)), [len(self.firsts) - 1])]
-        for _, near, at in self._batches(numbers, places):
+        for _, near, at in self._batches(numbers, places, STEP_TOKENS):
             seen = inputs[near]
             expected = _expected(seen, distances)
             asked = _with_one(expected[at])
