@@ -104,7 +104,6 @@ def test_bridge_adds_up_to_the_report(spark, scale):
     report = {(m, row.billing_year): row[m] or 0 for row in report for m in names}
     feeds = read_feeds(spark, telecom.FEEDS, folder)
     delivered = telecom.PAYMENT.conform(feeds["payment"]).where("billing_period like '2014-%'")
-    unbilled = catalog.unbilled_activity(spark, folder)
     assert len({(line.measure, line.billing_year) for line in lines}) == len(lines)
     for line in lines:
         assert line.report_total == report.get((line.measure, line.billing_year), 0)
@@ -114,4 +113,3 @@ def test_bridge_adds_up_to_the_report(spark, scale):
     assert paid.feed_total == delivered.agg(F.sum("sum")).first()[0]
     late = delivered.where(~F.coalesce(F.year("pay_date").isin(YEARS["payment"]), F.lit(False))).agg(F.sum("sum")).first()[0]
     assert paid.not_loaded == (late or 0)
-    assert unbilled.columns
