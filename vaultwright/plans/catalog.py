@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultwright import telecom
-from vaultwright.operators import approx, audits, bridge, conform, customers, measures, vault_views
+from vaultwright.operators import approx, audits, bridge, conform, customer_months, customers, measures, vault_views
 from vaultwright.operators import report as report_ops
 from vaultwright.operators.measures import with_user_id
 from vaultwright.operators.validation import validate_feeds as validate
@@ -468,6 +468,21 @@ def payment_allocation(spark: SparkSession, folder: str) -> DataFrame:
     return customers.payment_allocation(vault(spark, folder))
 
 
+def receivables_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    """What customers owed at each month's end and how old the debt was, for provisions."""
+    return customer_months.receivables_ageing(vault(spark, folder))
+
+
+def revenue_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change in billed revenue by new, returning, growing, shrinking and lost customers."""
+    return customer_months.revenue_movements(vault(spark, folder))
+
+
+def customer_month_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer at every month's end by what was known then, to train churn and credit models."""
+    return customer_months.customer_month_features(vault(spark, folder))
+
+
 def top_traffic_users(spark: SparkSession, folder: str) -> DataFrame:
     """The ten customers with the most traffic per year."""
     return audits.top_traffic_users(with_user_id(measures.traffic_by_user_year(vault(spark, folder))))
