@@ -20,6 +20,8 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
+    FloatType,
     IntegralType,
     StringType,
     TimestampNTZType,
@@ -40,6 +42,8 @@ def canonical_text(col: Column, data_type: DataType) -> Column:
         return F.date_format(col, DATE_TEXT)
     if isinstance(data_type, (IntegralType, DecimalType, BooleanType)):
         return col.cast("string")
+    if isinstance(data_type, (DoubleType, FloatType)):
+        return (col + F.lit(0.0)).cast("string")  # -0.0 equals 0.0
     raise TypeError(f"no canonical text for {data_type.simpleString()}")
 
 

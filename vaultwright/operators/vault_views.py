@@ -160,9 +160,9 @@ def vault_load_audit(wh: Warehouse) -> DataFrame:
     the year of their first load, satellites by their load partition."""
     parts = []
     for table, df, year in (
-        [(h.table, wh.hub(h), F.year("load_date")) for h in telecom.HUBS]
-        + [(x.table, wh.link(x), F.year("load_date")) for x in telecom.LINKS]
-        + [(s.table, wh.sat(s), F.col("load_year")) for s in telecom.SATELLITES]
+        [(h.table, wh.hub(h), F.year("load_date")) for h in wh.hubs]
+        + [(x.table, wh.link(x), F.year("load_date")) for x in wh.links]
+        + [(s.table, wh.sat(s), F.col("load_year")) for s in wh.satellites]
     ):
         parts.append(
             df.groupBy(year.cast("int").alias("load_year"))

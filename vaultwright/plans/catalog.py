@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import functools
 import hashlib
+from collections.abc import Mapping
 from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultwright import telecom
+from vaultwright import telecom, trade
 from vaultwright.operators import approx, audits, bridge, conform, customer_months, customers, measures, vault_views
 from vaultwright.operators import report as report_ops
 from vaultwright.operators.measures import with_user_id
@@ -29,7 +30,7 @@ from vaultwright.plans.warehouse import Warehouse
 from vaultwright.session import apply_settings
 from vaultwright.sources.feeds import read_feed, read_feeds
 from vaultwright.sources.store import PARTITION, files_version, stored
-from vaultwright.specs import HubSpec, SatSpec
+from vaultwright.specs import FeedSpec, HubSpec, SatSpec
 
 # The yearly schedule: master data from 2010, the other feeds from 2013, through 2017.
 VAULT_YEARS = {
@@ -73,14 +74,14 @@ def code_fingerprint() -> str:
     return h.hexdigest()[:12]
 
 
-def warehouse_for(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse that holds the vault and mart built by this code from the feeds that
+def warehouse_for(spark: SparkSession, folder: str, feeds: Mapping[str, FeedSpec] = telecom.FEEDS) -> Warehouse:
+    """The warehouse that holds the vault and mart built by this code from the ``feeds`` that
     ``folder`` now has; a replaced or added feed file leads to a new one."""
     apply_settings(spark)
-    tables = "|".join(sorted(spec.source_table for spec in telecom.FEEDS.values()))
-    feeds = files_version(spark, folder, rf"/({tables})[.]parquet")
-    name = hashlib.sha256(f"{folder.rstrip('/')}|{feeds}|{code_fingerprint()}".encode()).hexdigest()[:16]
-    return Warehouse(spark, f"{warehouse_root(spark)}/wh-{name}")
+    tables = "|".join(sorted(spec.source_table for spec in feeds.values()))
+    state = files_version(spark, folder, rf"/({tables})[.]parquet")
+    name = hashlib.sha256(f"{folder.rstrip('/')}|{tables}|{state}|{code_fingerprint()}".encode()).hexdigest()[:16]
+    return Warehouse(spark, f"{warehouse_root(spark)}/wh-{name}", feeds)
 
 
 def feed(spark: SparkSession, folder: str, spec) -> DataFrame:
@@ -313,6 +314,15 @@ def backfill_vault(spark: SparkSession, folder: str) -> DataFrame:
     return table_counts(vault(spark, folder))
 
 
+def trade_vault(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the orders and order lines of a trading business into a vault of their own, every
+    year that they have; return the rows that each year added to each table."""
+    wh = warehouse_for(spark, folder, trade.FEEDS)
+    feeds = read_feeds(spark, trade.FEEDS, folder)
+    load.backfill(wh, feeds, {name: load.years_present(feeds[name], spec) for name, spec in trade.FEEDS.items()})
+    return vault_views.vault_load_audit(wh).withColumnRenamed("rows", "row_count")
+
+
 # ---------------------------------------------------------------- report and mart
 
 

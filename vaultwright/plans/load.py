@@ -21,7 +21,6 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright import telecom
 from vaultwright.functions.periods import year_range
 from vaultwright.operators.stage import hash_stage
 from vaultwright.operators.vault import (
@@ -48,6 +47,12 @@ def typed_years(source: DataFrame, feed: FeedSpec, years: Iterable[int]) -> Data
     return typed.withColumn(PARTITION, year).where(F.col(PARTITION).isin(years))
 
 
+def years_present(source: DataFrame, feed: FeedSpec) -> list[int]:
+    """Every calendar year in which ``source`` has a dated row, for feeds without a schedule."""
+    years = feed.conform(source).select(F.year(feed.year_column).alias("year")).where("year is not null").distinct()
+    return sorted(row.year for row in years.collect())
+
+
 def reload_period(wh: Warehouse, feed: FeedSpec, source: DataFrame, years: Iterable[int]) -> None:
     """Replace ``years`` of the feed's typed store with the source's rows of those years.
 
@@ -97,19 +102,19 @@ def load_hubs(wh: Warehouse, feed_years: Mapping[str, Iterable[int]], workers: i
     """
 
     def hub_task(hub: HubSpec) -> None:
-        carriers = [(telecom.FEEDS[n].link, years) for n, years in feed_years.items() if years and hub in telecom.FEEDS[n].hubs]
+        carriers = [(wh.feeds[n].link, years) for n, years in feed_years.items() if years and hub in wh.feeds[n].hubs]
         if carriers:
             brought = [first_loaded(wh, link, years) for link, years in carriers]
             append_rows(new_hub_rows(brought, wh.hub(hub), hub), wh.hub_path(hub))
 
-    in_parallel([lambda hub=hub: hub_task(hub) for hub in telecom.HUBS], workers)
+    in_parallel([lambda hub=hub: hub_task(hub) for hub in wh.hubs], workers)
 
 
 def load_keys(wh: Warehouse, feed_years: Mapping[str, Iterable[int]], workers: int = 8) -> None:
     """Append unseen key combinations to the links of the given feed-years (concurrently),
     then unseen keys to their hubs."""
     feed_years = {n: sorted(set(ys)) for n, ys in feed_years.items()}
-    feeds = [telecom.FEEDS[n] for n in feed_years]
+    feeds = [wh.feeds[n] for n in feed_years]
     in_parallel([lambda feed=feed: load_link(wh, feed, feed_years[feed.name]) for feed in feeds], workers)
     load_hubs(wh, feed_years, workers)
 
@@ -220,7 +225,7 @@ def backfill(
         # Each feed is a pipeline: its stores, then its link and its satellites side by
         # side (satellites read only the feed's hashed store). Hubs follow all links.
         def pipeline(name: str, years: list[int]) -> None:
-            feed = telecom.FEEDS[name]
+            feed = wh.feeds[name]
             step(f"stage:{name}", lambda: stage_feed(wh, feed, sources[name], years))
             in_parallel(
                 [

@@ -16,6 +16,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +34,17 @@ _STR = StringType()
 
 
 class Warehouse:
-    """A warehouse rooted at ``root`` (any Hadoop-compatible URI Spark can write)."""
+    """A warehouse rooted at ``root`` (any Hadoop-compatible URI Spark can write).
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``feeds`` declares what it loads, by feed name; its hubs, links and satellites follow."""
+
+    def __init__(self, spark: SparkSession, root: str, feeds: Mapping[str, FeedSpec] = telecom.FEEDS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.feeds = feeds
+        self.hubs = tuple(dict.fromkeys(hub for feed in feeds.values() for hub in feed.hubs))
+        self.links = tuple(dict.fromkeys(feed.link for feed in feeds.values()))
+        self.satellites = tuple(dict.fromkeys(sat for feed in feeds.values() for sat in feed.satellites))
         self.ledger = Ledger(spark, f"{self.root}/_ledger")
 
     # paths
@@ -71,7 +78,7 @@ class Warehouse:
     @cached_property
     def _hashed_schemas(self) -> dict[str, StructType]:
         out = {}
-        for feed in telecom.FEEDS.values():
+        for feed in self.feeds.values():
             empty = self.spark.createDataFrame([], with_partition(feed.conformed_schema))
             out[feed.name] = hash_stage(empty, feed).schema
         return out
@@ -90,7 +97,7 @@ class Warehouse:
         return StructType([StructField(c, _TS if c == "load_date" else _STR) for c in link.columns])
 
     def sat_schema(self, sat: SatSpec) -> StructType:
-        hashed = {f.name: f for feed in telecom.FEEDS.values() for f in self.hashed_schema(feed).fields}
+        hashed = {f.name: f for feed in self.feeds.values() for f in self.hashed_schema(feed).fields}
         return with_partition(StructType([StructField(c, hashed[c].dataType) for c in sat.columns]))
 
     # readers
@@ -118,6 +125,8 @@ class Warehouse:
 
     def without_erased(self, typed: DataFrame) -> DataFrame:
         """Typed rows of any feed without those of erased customers. Rows without a customer stay."""
+        if telecom.USER not in self.hubs:
+            return typed
         key = hash_key(F.col("user_id").cast("string"))
         erased = self.erased().select(F.col(telecom.USER.pk).alias("_erased"))
         return typed.join(erased, key == F.col("_erased"), "left_anti")

@@ -96,7 +96,6 @@ class FeedSpec:
     link: LinkSpec
     satellites: tuple[SatSpec, ...]
     effective_from: Callable[[], Column]
-    first_year: int
     # Optional filter on raw columns that keeps at least the rows of years
     # [first, last]; it lets the scan skip row groups. The exact year test follows.
     source_years: Callable[[int, int], Column] | None = None

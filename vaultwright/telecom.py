@@ -124,7 +124,6 @@ BILLING = FeedSpec(
     link=LINK_BILLING,
     satellites=(SAT_BILLING,),
     effective_from=lambda: F.col("created_at"),
-    first_year=2013,
 )
 
 ISSUE = FeedSpec(
@@ -138,7 +137,6 @@ ISSUE = FeedSpec(
     link=LINK_ISSUE,
     satellites=(SAT_ISSUE,),
     effective_from=lambda: F.col("start_time"),
-    first_year=2013,
     source_years=_timestamp_years("start_time"),
 )
 
@@ -153,7 +151,6 @@ MDM = FeedSpec(
     link=LINK_MDM,
     satellites=(SAT_MDM,),
     effective_from=lambda: F.col("registered_at"),
-    first_year=2010,
     source_years=_timestamp_years("registered_at"),
 )
 
@@ -173,7 +170,6 @@ PAYMENT = FeedSpec(
     link=LINK_PAYMENT,
     satellites=(SAT_USER, SAT_PAYMENT),
     effective_from=lambda: F.col("pay_date").cast("timestamp_ntz"),
-    first_year=2013,
 )
 
 TRAFFIC = FeedSpec(
@@ -187,7 +183,6 @@ TRAFFIC = FeedSpec(
     link=LINK_TRAFFIC,
     satellites=(SAT_TRAFFIC, SAT_DEVICE),
     effective_from=lambda: F.col("time_stamp"),
-    first_year=2013,
     source_years=_epoch_millis_years("timestamp"),
 )
 
