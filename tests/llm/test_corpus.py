@@ -162,6 +162,21 @@ def test_mix_fills_targets_around_long_documents(spark):
         assert len(set(last)) == len(last)
 
 
+@pytest.mark.parametrize("long", [1, 3])
+def test_mix_repeats_documents_where_unused_ones_are_too_long(spark, long):
+    sizes = {"a": [900] * long + [40, 30, 20, 10, 5, 0], "b": [50] * 100, None: [7]}
+    rows = [(i, "w " * n, source) for source in sizes for i, n in enumerate(sizes[source])]
+    docs = spark.createDataFrame([(i, *row[1:]) for i, row in enumerate(rows)], "doc_id long, text string, source string")
+    source = {i: row[2] for i, row in enumerate(rows)}
+    for weights in ([1.0, 9.0, 1.0], [1.0, 1.0, 1.0], [9.0, 1.0, 5.0]):
+        mix = curriculum.mixed_sources(docs, lambda place, time, weights=weights: np.full(len(time), weights[place])).collect()
+        for name in sizes:
+            part = [r for r in mix if source[r.doc_id] == name]
+            gap = part[0].target - sum(r.taken for r in part)
+            assert -1e-6 <= gap < min((r.size for r in part if r.size and r.copies < 3), default=1)
+            assert all(len(r.positions) == r.copies <= 3 and r.positions == sorted(r.positions) for r in part)
+
+
 def test_models_on_held_out_rows(spark):
     folder = Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
     docs, labels = (spark.read.parquet(str(folder / f"{name}.parquet")) for name in ("documents", "labels"))

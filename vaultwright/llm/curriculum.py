@@ -64,19 +64,21 @@ def with_words_ahead(docs: DataFrame, name: str, words: Column, *order: str) ->
     return docs.withColumn(name, F.col(name) + F.col("ahead")).drop("s", "r", "ahead")
 
 
-def filled(queue: DataFrame, rests: dict[str | None, float]) -> DataFrame:
-    """``queue`` with ``extra``: whether a document is taken once more to fill its source's rest.
-
-    Each document in turn is taken if it fits what is left, so in the end no other one fits.
-    All up to the first that does not fit are found at once; the search goes on behind it among
-    those that still fit, which needs few rounds, as what is left shrinks with each.
+def filled(queue: DataFrame, rests: dict[str | None, float], spare: Column) -> tuple[DataFrame, dict[str | None, float]]:
+    """``queue`` with ``rest``, the words that its source still lacks, and ``extra``: whether a
+    document is taken once more to fill it; and what is then left of ``rests``.
+
+    Each document that has a copy to ``spare`` is taken in turn if it fits what is left, so in
+    the end no other one fits. All up to the first that does not fit are found at once; the
+    search goes on behind it among those that still fit, which needs few rounds, as what is left
+    shrinks with each.
     """
     spark = queue.sparkSession
-    stretches: list[tuple] = []
-    left = {source: (0, rest) for source, rest in rests.items() if rest >= 1}
+    stretches: dict[str | None, list[tuple]] = {source: [] for source in rests}
+    unfilled, left = dict(rests), {source: (0, rest) for source, rest in rests.items() if rest >= 1}
     while left:
         gaps = spark.createDataFrame([(source, start, gap) for source, (start, gap) in left.items()], "g string, start long, gap double")
-        fits = queue.join(F.broadcast(gaps), F.col("source").eqNullSafe(F.col("g")))
+        fits = queue.where(spare).join(F.broadcast(gaps), F.col("source").eqNullSafe(F.col("g")))
         fits = fits.where((F.col("queued") >= F.col("start")) & (F.col("size") > 0) & (F.col("size") <= F.col("gap")))
         fits = with_words_ahead(fits, "before", F.col("size"), "queued")
         taken = F.col("before") + F.col("size") <= F.col("gap")
@@ -84,19 +86,20 @@ def filled(queue: DataFrame, rests: dict[str | None, float]) -> DataFrame:
         after = {}
         for row in found:
             start, gap = left[row.source]
-            stretches.append((row.source, start, row.stop, gap))
+            stretches[row.source].append((start, row.stop, gap))
+            unfilled[row.source] = gap - row.words
             if row.stop is not None and gap - row.words >= 1:
                 after[row.source] = (row.stop, gap - row.words)
         left = after
-    taken = spark.createDataFrame(stretches, "g string, start long, stop long, gap double")
-    taken = taken.groupBy("g").agg(F.collect_list(F.struct("start", "stop", "gap")).alias("stretches"))
-    queue = queue.join(F.broadcast(taken), F.col("source").eqNullSafe(F.col("g")), "left")
+    rows = [(source, rest, stretches[source]) for source, rest in rests.items()]
+    taken = spark.createDataFrame(rows, "g string, rest double, stretches array<struct<start: long, stop: long, gap: double>>")
+    queue = queue.join(F.broadcast(taken), F.col("source").eqNullSafe(F.col("g")))
 
     def fits_in(x: Column) -> Column:
         return (F.col("queued") >= x.start) & (F.col("queued") < F.coalesce(x.stop, F.lit(2**63 - 1))) & (F.col("size") <= x.gap)
 
-    extra = F.when(F.col("size") > 0, F.coalesce(F.exists("stretches", fits_in), F.lit(False))).otherwise(F.col("queued") < F.col("rest"))
-    return queue.withColumn("extra", extra).drop("g", "stretches")
+    extra = spare & F.when(F.col("size") > 0, F.exists("stretches", fits_in)).otherwise((F.size("later") == 0) & (F.col("queued") < F.col("rest")))
+    return queue.withColumn("extra", extra).drop("g", "stretches"), unfilled
 
 
 def mixed_sources(
@@ -112,8 +115,9 @@ def mixed_sources(
     Sources take their places by code point, NULL last. Returns a row per row of ``docs``:
     the id, ``size`` in words, ``source_size``, the source's ``target``, ``copies`` (at most
     ``repeats``), ``taken`` (``copies`` * ``size``) and ``positions``, a number from 0 to 1 for
-    each copy. Only whole documents are taken, as long as an unused one fits the target. The same
-    input gives the same mix. One row per source reaches the driver at a time.
+    each copy. Only whole documents are taken: unused ones first, then others again, as long as one
+    with a copy to spare fits the target. The same input gives the same mix. One row per source
+    reaches the driver at a time.
     """
     sized = written(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
@@ -130,21 +134,32 @@ def mixed_sources(
             for row, target, due in zip(sources, targets, demand, strict=True)
         ],
         "source string, source_size long, target double, whole int, demand array<double>",
-    ).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
+    )
+    rests = plan.select("source", (F.col("target") - F.col("whole") * F.col("source_size")).alias("rest"))
+    rests = {row.source: row.rest for row in rests.collect()}
 
     # The queue of each source in random order, with the words before each document.
     runs = max((row.n for row in sources), default=0) // RUN_ROWS + 1
     queue = sized.withColumn("key", F.xxhash64("id", "size")).withColumn("run", (F.col("key") / 2.0**64 + 0.5) * runs)
     queue = with_words_ahead(queue.withColumn("run", F.col("run").cast("long")), "queued", F.col("size"), "key", "size", "id")
     queue = written(queue.join(F.broadcast(plan.withColumnRenamed("source", "t")), F.col("source").eqNullSafe(F.col("t"))).drop("t"))
-    queue = filled(queue, {row.source: row.rest for row in plan.select("source", "rest").collect()})
-    queue = with_words_ahead(queue, "queued_extra", F.when(F.col("extra"), F.col("size")).otherwise(0), "queued")
-    queue = queue.withColumn("copies", F.col("whole") + F.col("extra").cast("int"))
+
+    # Copies beyond the whole rounds, with the words that the source gives before each.
+    queue, spare = queue.withColumn("later", F.array().cast("array<double>")), F.col("whole") + F.size("later") < repeats
+    for again in range(repeats):
+        extended, left = filled(queue, rests, spare)
+        if again and left == rests:
+            break
+        extended = with_words_ahead(extended, "ahead_extra", F.when(F.col("extra"), F.col("size")).otherwise(0), "queued")
+        start = F.col("target") - F.col("rest") + F.col("ahead_extra")
+        later = F.when(F.col("extra"), F.array_append("later", start)).otherwise(F.col("later"))
+        queue, rests = written(extended.withColumn("later", later).select(queue.columns)), left
+    queue = queue.withColumn("copies", F.col("whole") + F.size("later"))
 
     def due(copy):
         """When a copy's middle word is asked for, between two steps of the demand."""
-        queued = F.when(copy < F.col("whole"), F.col("queued")).otherwise(F.col("queued_extra"))
-        share = F.least((copy * F.col("source_size") + queued + F.col("size") / 2) / F.greatest("target", F.lit(1.0)), F.lit(1.0))
+        start = F.when(copy < F.col("whole"), copy * F.col("source_size") + F.col("queued")).otherwise(F.get("later", copy - F.col("whole")))
+        share = F.least((start + F.col("size") / 2) / F.greatest("target", F.lit(1.0)), F.lit(1.0))
         step = F.greatest(F.size(F.filter("demand", lambda x: x < share)), F.lit(1))
         low, high = F.element_at("demand", step), F.element_at("demand", step + 1)
         return (step - 1 + (share - low) / F.greatest(high - low, F.lit(1e-300))) / STEPS

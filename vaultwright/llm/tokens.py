@@ -143,7 +143,8 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     stored = spark.read.schema("doc_id long, ahead long, n_tokens long, tokens array<int>").orc(folder)
     stored = stored.withColumn("file", F.col("_metadata.file_name"))
     files = stored.groupBy("file").agg(F.max(F.col("ahead") + F.col("n_tokens")).alias("size"))
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # Part numbers have five digits or, beyond 100,000 files, more.
+    before = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
     found = stored.join(files, "file")
     return found.select("doc_id", (F.col("base") + F.col("ahead")).alias("start"), "n_tokens", "tokens")
