@@ -48,7 +48,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Token files in the order of the table that ``docs`` is read from; returns each
     document's place in the token stream, its length and a checksum, read from the files."""
     out = scratch_folder(spark)
-    order = F.struct("_metadata.file_name", "_metadata.row_index")
+    order = F.struct(F.length("_metadata.file_name"), "_metadata.file_name", "_metadata.row_index")
     tokens.write_tokens(docs, out, default_tokenizer(), order=order)
     return tokens.checksums(tokens.read_tokens(spark, out))
 
