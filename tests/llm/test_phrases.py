@@ -62,6 +62,18 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch, longest, min_count, top
     assert len({(row.lang, row.rank) for row in found}) == len(found)
 
 
+def test_more_phrases_take_no_more_passes_over_the_text(spark, monkeypatch):
+    docs = spark.createDataFrame(texts(), "lang string, text string")
+    keep, passes = phrases.written, []
+    monkeypatch.setattr(phrases, "written", lambda df: passes.append(df) or keep(df))
+    monkeypatch.setattr(phrases, "TRIE_PHRASES", 500_000)
+    phrases.phrase_counts(docs, 3, 3)
+    with_one_trie = len(passes)
+    monkeypatch.setattr(phrases, "TRIE_PHRASES", 40)
+    phrases.phrase_counts(docs, 3, 3)
+    assert len(passes) == 2 * with_one_trie
+
+
 def test_no_documents_have_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
