@@ -15,7 +15,8 @@ from vaultwright.functions.hashing import hash_key
 from vaultwright.functions.periods import period_year
 from vaultwright.operators import conform
 from vaultwright.operators.mart import fact_rows, new_dimension_rows
-from vaultwright.operators.vault import new_hub_rows
+from vaultwright.operators.stage import hash_stage
+from vaultwright.operators.vault import new_hub_rows, new_link_rows
 from vaultwright.plans import load
 from vaultwright.plans.warehouse import Warehouse
 
@@ -186,3 +187,22 @@ def test_other_partitions_stay(spark, tmp_path):
     replace_partitions(rows, path, [2013, 2015])
     stored = spark.read.schema(schema).parquet(path)
     assert sorted((r.k, r.load_year) for r in stored.collect()) == [("a", 2013), ("b", 2015)]
+
+
+def test_a_table_never_written_takes_part_in_no_join(spark, scratch):
+    bills = spark.createDataFrame([(1,), (None,)], "user_id int")
+    kept = Warehouse(spark, scratch).without_erased(bills)
+    assert "Join" not in _plan(kept)
+    assert kept.count() == 2
+
+
+def test_link_loads_shuffle_keys_without_their_hashes(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    staged = hash_stage(spark.range(3).selectExpr(
+        "cast(id % 2 as int) user_id", "timestamp_ntz'2015-02-03 00:00:00' start_time", "cast(null as timestamp_ntz) end_time",
+        "'t' title", "'d' description", "'s' service", "2015 load_year"), telecom.ISSUE)
+    rows = new_link_rows(staged, wh.link(telecom.LINK_ISSUE), telecom.LINK_ISSUE)
+    exchanges = [step for step in _plan(rows).split("\n\n") if "hashpartitioning(" in step]
+    assert exchanges and not any("_pk" in step for step in exchanges)
+    expected = staged.select("issue_pk", "user_pk", "service_pk", "user_key", "service_key").distinct().collect()
+    assert sorted(map(tuple, rows.drop("load_date", "record_source").collect())) == sorted(map(tuple, expected))
