@@ -77,6 +77,11 @@ def test_receivables_are_what_each_months_end_left_unpaid(spark, scale):
     assert total == catalog.payment_allocation(spark, data_dir(scale)).agg({"unpaid": "sum"}).first()[0]
 
 
+def test_partitions_that_grow_by_month_are_not_merged(spark):
+    got = catalog.receivables_ageing(spark, data_dir("sf0.001"))
+    assert "REPARTITION_BY_NUM" in got._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_every_customer_has_one_movement_a_month(spark, scale):
     revenue = defaultdict(lambda: defaultdict(Decimal))

@@ -93,7 +93,10 @@ def receivables_ageing(wh: Warehouse) -> DataFrame:
     # Each state of a billed month, and of the fund, lasts until its next change.
     states = Window.partitionBy("user_key", "billed").orderBy("month")
     until = F.coalesce(F.lead("month").over(states) - 1, F.col("last"))
-    rows = rows.repartition("user_key").withColumn("last", _last_month(wh)).select(
+    # A state becomes a row for each month it lasts, so partitions that are small here are not
+    # to be merged: a given number keeps them apart, and what they become fits in memory.
+    partitions = 2 * int(wh.spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(partitions, "user_key").withColumn("last", _last_month(wh)).select(
         "user_key",
         "billed",
         F.sum("charge").over(states.rowsBetween(*_SO_FAR)).alias("charge"),
