@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +17,12 @@ from vaultwright.sources.store import PARTITION, append_rows, replace_partitions
 from vaultwright.specs import FeedSpec, HubSpec, LinkSpec
 
 
-def _drop_rows(rows: DataFrame, gone: DataFrame, key: str, path: str) -> list[int]:
+def _drop_rows(rows: DataFrame, gone: DataFrame, key: str, replace: Callable[[DataFrame, list[int]], None]) -> list[int]:
     """Rewrites the years of a table that hold rows of ``gone``, without these; returns them."""
     years = [r[0] for r in rows.join(gone, key, "left_semi").select(PARTITION).distinct().collect()]
     if years:
         kept = rows.where(F.col(PARTITION).isin(years)).join(gone, key, "left_anti").select(rows.columns)
-        replace_partitions(kept, path, years)
+        replace(kept, years)
     return years
 
 
@@ -49,16 +50,16 @@ def erase_customers(wh: Warehouse, customers: DataFrame, workers: int = 8) -> No
         years = [r[0] for r in numbered.join(gone, pk, "left_semi").select(PARTITION).distinct().collect()]
         if years:
             replace_partitions(wh.without_erased(typed.where(F.col(PARTITION).isin(years))), wh.ods_path(feed), years)
-        changed = _drop_rows(wh.hashed(feed), gone, pk, wh.hashed_path(feed))
+        changed = _drop_rows(wh.hashed(feed), gone, pk, partial(wh.replace_hashed, feed))
 
         # A link's key includes the customer, so its satellites lose rows and gain none.
         link = wh.link(feed.link)
         dropped = stored(link.join(gone, pk, "left_semi").select(feed.link.pk), wh.work_path)
         for sat in feed.satellites:
             if isinstance(sat.parent, LinkSpec):
-                _drop_rows(wh.sat(sat), dropped, feed.link.pk, wh.sat_path(sat))
+                _drop_rows(wh.sat(sat), dropped, feed.link.pk, partial(wh.replace_sat, sat))
             elif sat.parent == telecom.USER:
-                _drop_rows(wh.sat(sat), gone, pk, wh.sat_path(sat))
+                _drop_rows(wh.sat(sat), gone, pk, partial(wh.replace_sat, sat))
         shared = [sat for sat in feed.satellites if isinstance(sat.parent, HubSpec) and sat.parent != telecom.USER]
         if shared and (changed or not dropped.isEmpty()):
             stored_years = [r[0] for r in wh.hashed(feed).select(PARTITION).distinct().collect()]
