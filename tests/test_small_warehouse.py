@@ -118,6 +118,14 @@ def test_orphans_and_repeated_links_are_counted(small, spark, tmp_path):
     }
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_latest_bills_are_found_without_sorting_the_satellite(small):
+    assert "SortAggregate" not in _plan(measures.latest_bills(small[0]))
+
+
 def test_fingerprints_are_read_but_not_stored(small, spark):
     wh, _ = small
     for sat in telecom.SATELLITES:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultwright import telecom
-from vaultwright.operators.measures import MONEY_TOTAL, latest_bills
+from vaultwright.operators.measures import MONEY_TOTAL, bill_versions, latest_bills, link_rows, sat_rows
 from vaultwright.plans.warehouse import Warehouse
 
 _EARLIER = (Window.unboundedPreceding, -1)
@@ -34,16 +34,15 @@ def _billed_month() -> Column:
 
 
 def _customer_bills(wh: Warehouse) -> DataFrame:
-    link = wh.link(telecom.LINK_BILLING).where("user_key is not null")
+    link = link_rows(wh, telecom.LINK_BILLING).where("user_key is not null")
     return link.select("billing_pk", "user_key", _billed_month().alias("billed"))
 
 
 def bill_changes(wh: Warehouse) -> DataFrame:
     """By customer, ``month`` and ``billed`` month: how much the versions issued in that month
     added to the ``charge`` and to the ``credit`` (negative bills) of the customer's bills."""
-    newest = F.max_by("sum", F.struct("effective_from", F.col("sum").isNotNull(), "sum"))
-    versions = wh.sat(telecom.SAT_BILLING).groupBy("billing_pk", month_number(F.col("effective_from")).alias("month"))
-    versions = versions.agg(F.coalesce(newest, F.lit(0)).cast(MONEY_TOTAL).alias("sum"))
+    versions = bill_versions(wh).groupBy("billing_pk", month_number(F.col("effective_from")).alias("month"))
+    versions = versions.agg(F.coalesce(F.max_by("sum", "effective_from"), F.lit(0)).cast(MONEY_TOTAL).alias("sum"))
     zero = F.lit(0).cast(MONEY_TOTAL)
     before = F.lag("sum", 1).over(Window.partitionBy("billing_pk").orderBy("month"))
     versions = versions.withColumn("before", F.coalesce(before, zero))
@@ -55,9 +54,9 @@ def bill_changes(wh: Warehouse) -> DataFrame:
 
 def monthly_payments(wh: Warehouse) -> DataFrame:
     """Payments by customer and month: their total ``paid`` and the last day, ``paid_on``."""
-    rows = wh.sat(telecom.SAT_PAYMENT).groupBy("pay_pk", month_number(F.col("effective_from")).alias("month"))
+    rows = sat_rows(wh, telecom.SAT_PAYMENT).groupBy("pay_pk", month_number(F.col("effective_from")).alias("month"))
     rows = rows.agg(F.sum("sum").alias("paid"), F.max("effective_from").cast("date").alias("paid_on"))
-    link = wh.link(telecom.LINK_PAYMENT).where("user_key is not null").select("pay_pk", "user_key")
+    link = link_rows(wh, telecom.LINK_PAYMENT).where("user_key is not null").select("pay_pk", "user_key")
     rows = rows.join(link, "pay_pk").groupBy("user_key", "month")
     return rows.agg(F.coalesce(F.sum("paid"), F.lit(0)).cast(MONEY_TOTAL).alias("paid"), F.max("paid_on").alias("paid_on"))
 
@@ -66,8 +65,8 @@ def _last_month(wh: Warehouse) -> Column:
     """The last month in which a customer's bill or payment took effect."""
 
     def times(sat, link) -> DataFrame:
-        known = wh.link(link).where("user_key is not null")
-        return wh.sat(sat).join(known, link.pk, "left_semi").select("effective_from")
+        known = link_rows(wh, link).where("user_key is not null")
+        return sat_rows(wh, sat).join(known, link.pk, "left_semi").select("effective_from")
 
     rows = times(telecom.SAT_BILLING, telecom.LINK_BILLING).unionByName(times(telecom.SAT_PAYMENT, telecom.LINK_PAYMENT))
     return rows.agg(month_number(F.max("effective_from"))).scalar()
@@ -162,14 +161,14 @@ def customer_month_features(wh: Warehouse) -> DataFrame:
     spans = spans.select("user_key", F.explode(F.sequence("first", "last")).alias("month")).withColumn("wanted", F.lit(True))
 
     def per_customer(rows: DataFrame, link, total: str) -> DataFrame:
-        known = wh.link(link).where("user_key is not null").select(link.pk, "user_key")
+        known = link_rows(wh, link).where("user_key is not null").select(link.pk, "user_key")
         return rows.join(known, link.pk).groupBy("user_key", "month").agg(F.sum(total).alias(total))
 
-    sessions = wh.sat(telecom.SAT_TRAFFIC).groupBy("traffic_pk", month_number(F.col("effective_from")).alias("month"))
+    sessions = sat_rows(wh, telecom.SAT_TRAFFIC).groupBy("traffic_pk", month_number(F.col("effective_from")).alias("month"))
     sessions = sessions.agg(F.sum(F.col("bytes_sent") + F.col("bytes_received")).alias("bytes"))
     opened = F.struct(month_number(F.col("effective_from")).alias("month"), F.lit(1).alias("tickets"))
     closed = F.struct(month_number(F.greatest("effective_from", "end_time")).alias("month"), F.lit(-1).alias("tickets"))
-    tickets = wh.sat(telecom.SAT_ISSUE).select("issue_pk", F.inline(F.when(F.col("end_time").isNull(), F.array(opened)).otherwise(F.array(opened, closed))))
+    tickets = sat_rows(wh, telecom.SAT_ISSUE).select("issue_pk", F.inline(F.when(F.col("end_time").isNull(), F.array(opened)).otherwise(F.array(opened, closed))))
     tickets = tickets.groupBy("issue_pk", "month").agg(F.sum("tickets").alias("tickets"))
     facts = [
         spans,

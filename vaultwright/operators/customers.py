@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vaultwright import telecom
 from vaultwright.operators.graph import components
-from vaultwright.operators.measures import MONEY_TOTAL, latest_bills
+from vaultwright.operators.measures import MONEY_TOTAL, latest_bills, link_rows, sat_rows
 from vaultwright.plans.warehouse import Warehouse
 
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -29,7 +29,7 @@ def payment_allocation(wh: Warehouse) -> DataFrame:
     first, so that the order of single bills only matters within a customer's month and a
     customer with very many bills is spread over tasks. Bills without a customer are left out.
     """
-    link = wh.link(telecom.LINK_BILLING).where("user_key is not null")
+    link = link_rows(wh, telecom.LINK_BILLING).where("user_key is not null")
     bills = link.join(latest_bills(wh).select("billing_pk", "sum"), "billing_pk").select(
         "user_key",
         F.col("billing_period_key").alias("billing_period"),
@@ -41,8 +41,8 @@ def payment_allocation(wh: Warehouse) -> DataFrame:
     zero = F.lit(0).cast(MONEY_TOTAL)
     charge, credit = F.greatest("billed", zero), F.greatest(-F.col("billed"), zero)
 
-    payments = wh.sat(telecom.SAT_PAYMENT).groupBy("pay_pk").agg(F.sum("sum").alias("sum"))
-    payments = wh.link(telecom.LINK_PAYMENT).where("user_key is not null").join(payments, "pay_pk")
+    payments = sat_rows(wh, telecom.SAT_PAYMENT).groupBy("pay_pk").agg(F.sum("sum").alias("sum"))
+    payments = link_rows(wh, telecom.LINK_PAYMENT).where("user_key is not null").join(payments, "pay_pk")
     payments = payments.groupBy("user_key").agg(F.sum("sum").alias("payments"))
 
     customer = Window.partitionBy("user_key")

@@ -14,6 +14,7 @@ from vaultwright.operators.measures import (
     customer_profiles,
     issues_by_user_year,
     latest_bills,
+    link_rows,
     payments_by_user_year,
     traffic_by_user_year,
 )
@@ -46,7 +47,7 @@ def current_device_addresses(wh: Warehouse) -> DataFrame:
 
 def latest_bill_versions(wh: Warehouse) -> DataFrame:
     """Every bill with its current amount, when it took effect, and its version count."""
-    link = wh.link(telecom.LINK_BILLING)
+    link = link_rows(wh, telecom.LINK_BILLING)
     return link.join(latest_bills(wh), "billing_pk").select(
         F.col("user_key").cast("int").alias("user_id"),
         F.col("billing_period_key").alias("billing_period"),
