@@ -122,6 +122,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_orphans_are_counted_without_joining_whole_tables(small):
+    from vaultwright.operators.vault_views import vault_orphan_check
+
+    plan = _plan(vault_orphan_check(small[0]))
+    assert "SortMergeJoin" not in plan and "HashJoin" not in plan
+
+
 def test_latest_bills_are_found_without_sorting_the_satellite(small):
     assert "SortAggregate" not in _plan(measures.latest_bills(small[0]))
 

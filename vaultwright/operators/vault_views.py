@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright import telecom
@@ -18,8 +18,9 @@ from vaultwright.operators.measures import (
     payments_by_user_year,
     traffic_by_user_year,
 )
+from vaultwright.plans.concurrency import in_parallel
 from vaultwright.plans.warehouse import Warehouse
-from vaultwright.specs import HubSpec, SatSpec
+from vaultwright.specs import HubSpec, LinkSpec, SatSpec
 
 
 def _current_values(wh: Warehouse, sat: SatSpec, hub: HubSpec, attribute: str) -> DataFrame:
@@ -117,42 +118,61 @@ def billed_users_without_profile(wh: Warehouse) -> DataFrame:
     )
 
 
+def _short(pk: str) -> Column:
+    """A hashed key in 16 bytes; any other text keeps all of its bytes."""
+    short = F.unhex(pk)
+    return F.when(F.lower(F.hex(short)) == F.col(pk), short).otherwise(F.col(pk).cast("binary"))
+
+
+def _members_missing(wh: Warehouse, link: LinkSpec) -> DataFrame:
+    """One row with ``orphan_rows``: rows of ``link`` with a member key that its hub lacks.
+
+    Each hub is compared with the link's distinct keys, which are few beside its rows. Only
+    where keys are missing are the link's rows looked at."""
+    rows, missing = wh.link(link), []
+
+    def compare(hub: HubSpec) -> None:
+        absent = rows.select(hub.pk).distinct().join(wh.hub(hub).select(hub.pk), hub.pk, "left_anti")
+        if not absent.isEmpty():
+            missing.append((hub, absent))
+
+    in_parallel([lambda hub=hub: compare(hub) for hub in link.hubs])
+    orphan = F.lit(False)
+    for hub, absent in missing:
+        rows = rows.join(absent.withColumn(f"no_{hub.name}", F.lit(True)), hub.pk, "left")
+        orphan = orphan | F.col(f"no_{hub.name}").isNotNull()
+    if not missing:
+        rows = rows.limit(0)
+    return rows.agg(F.count(F.when(orphan, F.lit(1))).alias("orphan_rows"))
+
+
 def vault_orphan_check(wh: Warehouse) -> DataFrame:
     """Per link and satellite: rows whose hub or parent key is missing, and (links only)
-    key values stored more than once."""
+    key values stored more than once.
+
+    The keys of a hub or link and of all its satellites meet in one aggregation, each once per
+    key and task, so no table is sorted or joined as a whole."""
     checks = []
-    for link in telecom.LINKS:
-        rows = wh.link(link)
-        flagged = rows.select(link.pk, *[h.pk for h in link.hubs])
-        missing = F.lit(False)
-        for hub in link.hubs:
-            present = wh.hub(hub).select(hub.pk).distinct().withColumn(f"_has_{hub.name}", F.lit(True))
-            flagged = flagged.join(present, hub.pk, "left")
-            missing = missing | F.col(f"_has_{hub.name}").isNull()
-        per_key = flagged.groupBy(link.pk).agg(
-            F.count(F.lit(1)).alias("_copies"),
-            F.count(F.when(missing, F.lit(1))).alias("_orphans"),
-        )
-        checks.append(
-            per_key.agg(
-                F.sum("_orphans").cast("long").alias("orphan_rows"),
-                F.count(F.when(F.col("_copies") > 1, F.lit(1))).alias("duplicate_keys"),
-            ).select(
-                F.lit(link.table).alias("table_name"),
-                F.coalesce("orphan_rows", F.lit(0).cast("long")).alias("orphan_rows"),
-                "duplicate_keys",
-            )
-        )
-    for sat in telecom.SATELLITES:
-        parent = sat.parent
-        parent_rows = wh.hub(parent) if isinstance(parent, HubSpec) else wh.link(parent)
-        rows = wh.sat(sat).groupBy(sat.parent_pk).agg(F.count(F.lit(1)).alias("n"))
-        orphans = rows.join(parent_rows.select(sat.parent_pk), sat.parent_pk, "left_anti")
-        checks.append(
-            orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("orphan_rows")).select(
-                F.lit(sat.table).alias("table_name"), "orphan_rows", F.lit(0).cast("long").alias("duplicate_keys")
-            )
+    for parent in dict.fromkeys([*telecom.LINKS, *[sat.parent for sat in telecom.SATELLITES]]):
+        satellites = [sat for sat in telecom.SATELLITES if sat.parent == parent]
+        own = wh.link(parent) if isinstance(parent, LinkSpec) else wh.hub(parent)
+        tables = {"copies": own, **{sat.table: wh.sat(sat) for sat in satellites}}
+        keys = [
+            rows.select(_short(parent.pk).alias("key"), *[F.lit(int(name == table)).cast("long").alias(name) for name in tables])
+            for table, rows in tables.items()
+        ]
+        per_key = reduce(DataFrame.unionByName, keys).groupBy("key").agg(*[F.sum(name).alias(name) for name in tables])
+        found = per_key.agg(
+            F.count(F.when(F.col("copies") > 1, F.lit(1))).alias("duplicate_keys"),
+            *[F.coalesce(F.sum(F.when(F.col("copies") == 0, F.col(sat.table))), F.lit(0)).cast("long").alias(sat.table) for sat in satellites],
         )
+        none = F.lit(0).cast("long")
+        lines = [(F.lit(sat.table), F.col(sat.table), none) for sat in satellites]
+        if isinstance(parent, LinkSpec):
+            found = found.crossJoin(_members_missing(wh, parent))
+            lines.append((F.lit(parent.table), F.col("orphan_rows"), F.col("duplicate_keys")))
+        names = ("table_name", "orphan_rows", "duplicate_keys")
+        checks.append(found.select(F.inline(F.array(*[F.struct(*[c.alias(n) for c, n in zip(line, names)]) for line in lines]))))
     return reduce(DataFrame.unionByName, checks)
 
 
