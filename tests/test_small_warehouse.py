@@ -133,15 +133,16 @@ def test_latest_bills_are_found_without_sorting_the_satellite(small):
     assert "SortAggregate" not in _plan(measures.latest_bills(small[0]))
 
 
-def test_fingerprints_are_read_but_not_stored(small, spark):
+def test_derived_hashes_are_read_but_not_stored(small, spark):
     wh, _ = small
     for sat in telecom.SATELLITES:
         assert sat.hashdiff not in spark.read.parquet(wh.sat_path(sat)).columns
         assert all(len(r[0]) == 32 for r in wh.sat(sat).select(sat.hashdiff).collect())
     for feed in telecom.FEEDS.values():
         stored, read = spark.read.parquet(wh.hashed_path(feed)).columns, wh.hashed(feed).columns
-        assert feed.link.pk in stored and not {sat.hashdiff for sat in feed.satellites} & set(stored)
-        assert {sat.hashdiff for sat in feed.satellites} <= set(read)
+        derived = {*[sat.hashdiff for sat in feed.satellites], *[hub.pk for hub in feed.hubs]}
+        assert feed.link.pk in stored and not derived & set(stored)
+        assert derived <= set(read)
 
 
 def test_dimension_members(small):
