@@ -44,6 +44,17 @@ def test_payments_settle_the_oldest_bills_first(spark, scale):
     assert_same_rows(got, expected, got.columns)
 
 
+def test_the_allocation_shuffles_bills_by_plain_keys(spark):
+    """Keys made up for a join would have the bills shuffled once more for the window."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = catalog.payment_allocation(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning(user_key" in plan and "hashpartitioning(coalesce(" not in plan
+
+
 @pytest.mark.parametrize("sat", telecom.SATELLITES, ids=lambda sat: sat.name)
 def test_satellites_as_of_a_year(spark, sat):
     folder = data_dir("sf0.001")

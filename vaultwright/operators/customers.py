@@ -35,7 +35,8 @@ def payment_allocation(wh: Warehouse) -> DataFrame:
         F.col("billing_period_key").alias("billing_period"),
         F.col("service_key").alias("service"),
         F.col("tariff_key").alias("tariff"),
-        _month("billing_period_key").alias("month"),
+        # Without a month a bill comes first. A plain key lets the join and the window share a shuffle.
+        F.coalesce(_month("billing_period_key"), F.lit("0001-01-01").cast("date")).alias("month"),
         F.coalesce(F.col("sum").cast(MONEY_TOTAL), F.lit(0).cast(MONEY_TOTAL)).alias("billed"),
     )
     zero = F.lit(0).cast(MONEY_TOTAL)
@@ -48,8 +49,8 @@ def payment_allocation(wh: Warehouse) -> DataFrame:
     customer = Window.partitionBy("user_key")
     months = bills.groupBy("user_key", "month").agg(F.sum(charge).alias("month_charge"), F.sum(credit).alias("month_credit"))
     months = months.join(payments, "user_key", "left").select(
-        F.col("user_key").alias("payer"),
-        F.col("month").alias("due"),
+        "user_key",
+        "month",
         "month_charge",
         F.coalesce(F.sum("month_charge").over(customer.orderBy("month").rowsBetween(*_BEFORE)), zero).alias("earlier"),
         F.sum("month_charge").over(customer).alias("charged"),
@@ -60,7 +61,7 @@ def payment_allocation(wh: Warehouse) -> DataFrame:
         """What the fund pays of an amount once everything ahead of it is paid."""
         return F.least(amount, F.greatest(F.col("fund") - ahead, zero))
 
-    bills = bills.join(months, F.col("user_key").eqNullSafe(F.col("payer")) & F.col("month").eqNullSafe(F.col("due")))
+    bills = bills.join(months, ["user_key", "month"])
     within = Window.partitionBy("user_key", "month").orderBy("service", "tariff", "billing_period").rowsBetween(*_BEFORE)
     bills = bills.withColumn("ahead", F.col("earlier") + F.coalesce(F.sum(charge).over(within), zero))
     paid = covered(charge, F.col("ahead")) - credit
