@@ -13,6 +13,7 @@ from vaultwright.operators import measures, report
 from vaultwright.plans import load, mart
 from vaultwright.plans.warehouse import Warehouse
 from vaultwright.sources.feeds import read_feeds
+from vaultwright.streaming.vault import stream_vault
 
 YEARS = {"mdm": range(2010, 2015), **{n: range(2013, 2015) for n in ["billing", "payment", "traffic", "issue"]}}
 REPORT = ["billing_year", "legal_type", "district", "billing_mode", "registration_year", "is_vip",
@@ -156,3 +157,14 @@ def test_dimension_members(small):
     for column, _ in mart.DIMENSIONS:
         ids = [r[0] for r in mart.dimension(wh, column).collect()]
         assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
+def test_a_streamed_batch_writes_each_satellite_once(small, spark, tmp_path, monkeypatch):
+    written = []
+    replace = Warehouse.replace_sat
+    monkeypatch.setattr(Warehouse, "replace_sat", lambda wh, sat, rows, years: (written.append((sat.name, list(years))), replace(wh, sat, rows, years)))
+    wh, folder = small
+    streamed = Warehouse(spark, str(tmp_path / "streamed"))
+    stream_vault(spark, folder, streamed, {"billing": [2013, 2014]})
+    assert written == [("billing_details", [2013, 2014])]
+    assert sorted(map(str, streamed.sat(telecom.SAT_BILLING).collect())) == sorted(map(str, wh.sat(telecom.SAT_BILLING).collect()))

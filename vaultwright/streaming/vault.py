@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultwright import telecom
 from vaultwright.plans import load
-from vaultwright.plans.concurrency import in_parallel
 from vaultwright.plans.warehouse import Warehouse
 from vaultwright.sources.store import PARTITION, read_table
 from vaultwright.specs import FeedSpec
@@ -37,12 +36,7 @@ def _micro_batch_load(wh: Warehouse, feed: FeedSpec, landing: str, years: list[i
         later = [y for y in years if y >= first]
         load.stage_feed(wh, feed, landed, later)
         load.load_keys(wh, {feed.name: later})
-
-        def chain(sat) -> None:
-            for year in later:
-                load.load_satellite_year(wh, feed, sat, year)
-
-        in_parallel([lambda sat=sat: chain(sat) for sat in feed.satellites])
+        load.replay_satellites(wh, feed, later)
 
     return load_batch
 
