@@ -159,6 +159,13 @@ def test_dimension_members(small):
         assert sorted(ids) == list(range(1, len(ids) + 1))
 
 
+def test_links_are_stored_without_hashes(small, spark):
+    wh, _ = small
+    for link in telecom.LINKS:
+        assert not [c for c in spark.read.parquet(wh.link_path(link)).columns if c.endswith("_pk")]
+        assert wh.link(link).columns == link.columns
+
+
 def test_a_streamed_batch_writes_each_satellite_once(small, spark, tmp_path, monkeypatch):
     written = []
     replace = Warehouse.replace_sat

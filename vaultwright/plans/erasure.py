@@ -65,7 +65,7 @@ def erase_customers(wh: Warehouse, customers: DataFrame, workers: int = 8) -> No
             stored_years = [r[0] for r in wh.hashed(feed).select(PARTITION).distinct().collect()]
             replay_satellites(wh, feed, {*changed, *stored_years}, workers, shared)
         if not dropped.isEmpty():  # last, since it tells a repeated run what is left to do
-            replace_table(link.join(gone, pk, "left_anti").select(link.columns), wh.link_path(feed.link), wh.work_path)
+            wh.replace_link(feed.link, link.join(gone, pk, "left_anti"))
 
     def erase_unused(hub: HubSpec) -> None:
         links = [wh.link(feed.link).select(hub.pk) for feed in telecom.HUB_FEEDS[hub.name]]

@@ -66,7 +66,8 @@ def update_vault(wh: Warehouse, sources: Mapping[str, DataFrame], feed_years: Ma
                 stage_feed(wh, feed, sources[name], changed)
             replay_satellites(wh, feed, [year for year in years if year >= first], workers)
             empty = wh.spark.createDataFrame([], wh.link_schema(feed.link))
-            _replace_if_changed(new_link_rows(wh.hashed(feed), empty, feed.link), wh.link(feed.link), wh.link_path(feed.link), wh.work_path)
+            old = wh.link(feed.link).select(wh.link_files(feed.link).names)
+            _replace_if_changed(new_link_rows(wh.hashed(feed), empty, feed.link), old, wh.link_path(feed.link), wh.work_path)
         return name, changed
 
     found: dict[str, list[int]] = {}
