@@ -206,3 +206,13 @@ def test_link_loads_shuffle_keys_without_their_hashes(spark, scratch):
     assert exchanges and not any("_pk" in step for step in exchanges)
     expected = staged.select("issue_pk", "user_pk", "service_pk", "user_key", "service_key").distinct().collect()
     assert sorted(map(tuple, rows.drop("load_date", "record_source").collect())) == sorted(map(tuple, expected))
+
+
+def test_hub_loads_shuffle_keys_without_their_hashes(spark):
+    staged = spark.createDataFrame([("1", 2013, "billing")], "user_key string, load_year int, record_source string")
+    staged = staged.withColumn("user_pk", hash_key(F.col("user_key")))
+    empty = spark.createDataFrame([], "user_pk string, user_key string, load_date timestamp_ntz, record_source string").limit(0)
+    rows = new_hub_rows([staged], empty, telecom.USER)
+    exchanges = [step for step in _plan(rows).split("\n\n") if "hashpartitioning(" in step]
+    assert exchanges and not any("_pk" in step for step in exchanges)
+    assert [r.user_pk for r in rows.collect()] == [r.user_pk for r in staged.collect()]
