@@ -166,6 +166,13 @@ def test_links_are_stored_without_hashes(small, spark):
         assert wh.link(link).columns == link.columns
 
 
+def test_an_effective_time_that_is_an_attribute_is_stored_once(small, spark):
+    wh, _ = small
+    assert "effective_from" not in spark.read.parquet(wh.sat_path(telecom.SAT_TRAFFIC)).columns
+    rows = wh.sat(telecom.SAT_TRAFFIC).collect()
+    assert rows and all(r.effective_from == r.time_stamp for r in rows)
+
+
 def test_a_streamed_batch_writes_each_satellite_once(small, spark, tmp_path, monkeypatch):
     written = []
     replace = Warehouse.replace_sat
