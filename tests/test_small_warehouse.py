@@ -173,6 +173,19 @@ def test_an_effective_time_that_is_an_attribute_is_stored_once(small, spark):
     assert rows and all(r.effective_from == r.time_stamp for r in rows)
 
 
+def test_a_satellite_loads_some_parents_and_leaves_the_others(small, spark, tmp_path):
+    wh, folder = small
+    copy, sat, years = Warehouse(spark, str(tmp_path / "copy")), telecom.SAT_DEVICE, [2013, 2014]
+    load.stage_feed(copy, telecom.TRAFFIC, read_feeds(spark, telecom.FEEDS, folder)["traffic"], years)
+    expected = wh.sat(sat).collect()
+    devices = sorted({r.device_pk for r in expected})
+    load.load_satellite_years(copy, telecom.TRAFFIC, sat, years, spark.createDataFrame([(devices[0],)], "device_pk string"))
+    assert {r.device_pk for r in copy.sat(sat).collect()} == {devices[0]}
+    rest = spark.createDataFrame([(d,) for d in devices[1:]], "device_pk string")
+    load.load_satellite_years(copy, telecom.TRAFFIC, sat, years, rest)
+    assert len(devices) > 1 and sorted(map(str, copy.sat(sat).collect())) == sorted(map(str, expected))
+
+
 def test_a_streamed_batch_writes_each_satellite_once(small, spark, tmp_path, monkeypatch):
     written = []
     replace = Warehouse.replace_sat
